@@ -187,3 +187,39 @@ def duplicate_beacons(lines: DataFrame) -> DataFrame:
                  F.min("received_at").alias("first_received"),
                  F.max("received_at").alias("last_received"))
             .where(F.col("copies") >= 2))
+
+
+def line_event_stats(lines: DataFrame) -> DataFrame:
+    """Per line: the number of events ingest accepts from it and the largest
+    event time, computed with array functions on the line itself (no
+    explode and no regrouping), so it also runs as a stateless step of a
+    stream.  Columns: the input columns plus ``events`` and
+    ``max_event_ts``; empty and refused lines have 0 events."""
+    value = F.col("value")
+    j = F.from_json(value, BEACON_SCHEMA)
+    parsed = lines.select("*", j.alias("_j"))
+    line_ok = (_json_type("_j.appid") == "STRING") & (_json_type("_j.mid") == "STRING")
+
+    def session_times(s):
+        sid_ok = _json_type(s["sid"]).isin("", "VOID") == F.lit(False)
+        pa = s["pa"]
+        pa_ok = (F.size(pa) > 0) & F.get(pa, 0).startswith("{")
+        actions = F.transform(F.filter(pa, lambda x: x.startswith("{")),
+                              lambda x: F.from_json(x, ACTION_SCHEMA))
+
+        def ok(a):
+            t_type = _json_type(a["t"])
+            t_text = _as_text(a["t"])
+            t_ok = t_type.isin(*INTEGER_TYPES) | ((t_type == "STRING")
+                                                  & t_text.rlike(r"^[0-9]+\z"))
+            return t_ok & F.coalesce(a["v"].startswith("{"), F.lit(False))
+
+        times = F.transform(F.filter(actions, ok), lambda a: _as_text(a["t"])
+                            .try_cast("bigint"))
+        return F.when(sid_ok & F.coalesce(pa_ok, F.lit(False)), times) \
+            .otherwise(F.array().cast("array<bigint>"))
+
+    times = F.when(line_ok, F.flatten(F.transform(F.col("_j.sessions"), session_times)))
+    stats = parsed.select("*", F.coalesce(times, F.array().cast("array<bigint>")).alias("_t"))
+    return stats.select(*lines.columns, F.size("_t").cast("bigint").alias("events"),
+                        F.array_max("_t").alias("max_event_ts"))

@@ -23,42 +23,60 @@ FIXED_COLUMNS = ["appid", "mid", "sid", "page", "timestamp", "other"]
 
 
 def merge_attrs(entries: F.Column) -> F.Column:
-    """Merge an array of ``struct(k, o, v)`` into a map, largest ``o`` winning
-    per key."""
+    """Keep, per key, the entry with the largest ``o`` from an array of
+    ``struct(k, o, v)``."""
     ordered = F.array_sort(entries)
-    kept = F.filter(ordered, lambda x, i: F.coalesce(
+    return F.filter(ordered, lambda x, i: F.coalesce(
         F.get(ordered, i + 1)["k"] != x["k"], F.lit(True)))
-    return F.map_from_entries(F.transform(kept, lambda x: F.struct(x["k"], x["v"])))
 
 
 def merge_events(events: DataFrame) -> DataFrame:
     """One row per ``row_key`` from events ordered by their ``ord`` column.
 
-    Input columns: ``row_key``, the fixed columns, ``attrs`` and ``ord``
-    (and optionally ``written_at``).  Output: ``row_key``, the fixed columns
-    of the latest event, merged ``attrs``, ``e``/``bv``/``ctpmenu`` taken
-    from them, ``events`` (number merged) and ``written_at`` (latest write).
+    Input columns: ``row_key``, the fixed columns, ``attrs`` and ``ord``;
+    optionally ``attr_ord`` (the order that set each attribute, for rows
+    that are themselves merges) and ``written_at``.  Output: ``row_key``,
+    the fixed columns of the latest event, merged ``attrs``,
+    ``e``/``bv``/``ctpmenu`` taken from them, ``events`` (number merged),
+    ``ord`` (the latest order), ``attr_ord`` and ``written_at``.  Because
+    every attribute keeps the order that set it, merging is associative:
+    merging stored rows with new events gives the same result whatever
+    order the inputs arrive in.
     """
-    entries = F.transform(F.map_entries("attrs"), lambda e: F.struct(
-        e["key"].alias("k"), F.col("ord").alias("o"), e["value"].alias("v")))
+    has_attr_ord = "attr_ord" in events.columns
+
+    def entry(e):
+        o = F.col("ord")
+        if has_attr_ord:
+            o = F.coalesce(F.try_element_at(F.col("attr_ord"), e["key"]), o)
+        return F.struct(e["key"].alias("k"), o.alias("o"), e["value"].alias("v"))
+
+    n_events = F.sum("events") if "events" in events.columns else F.count(F.lit(1))
     aggs = [F.max_by(F.struct(*FIXED_COLUMNS), F.col("ord")).alias("latest"),
-            F.flatten(F.collect_list(entries)).alias("entries"),
-            F.count(F.lit(1)).alias("events")]
+            F.max("ord").alias("latest_ord"),
+            F.flatten(F.collect_list(F.transform(F.map_entries("attrs"), entry)))
+            .alias("entries"),
+            n_events.alias("events")]
     has_written = "written_at" in events.columns
     if has_written:
         aggs.append(F.max("written_at").alias("written_at"))
     merged = events.groupBy("row_key").agg(*aggs)
-    attrs = merge_attrs(F.col("entries"))
-    out = merged.select("row_key", *[F.col("latest")[c].alias(c) for c in FIXED_COLUMNS],
-                        attrs.alias("attrs"), "events",
-                        *(["written_at"] if has_written else []))
+    kept = merge_attrs(F.col("entries"))
+    out = merged.select(
+        "row_key", *[F.col("latest")[c].alias(c) for c in FIXED_COLUMNS],
+        F.map_from_entries(F.transform(kept, lambda x: F.struct(x["k"], x["v"]))).alias("attrs"),
+        F.map_from_entries(F.transform(kept, lambda x: F.struct(x["k"], x["o"])))
+        .alias("attr_ord"),
+        F.col("latest_ord").alias("ord"), "events", *(["written_at"] if has_written else []))
     return out.select("*", F.try_element_at("attrs", F.lit("e")).alias("e"),
                       F.try_element_at("attrs", F.lit("bv")).alias("bv"),
                       F.try_element_at("attrs", F.lit("ctpmenu")).alias("ctpmenu"))
 
 
 def beacon_order() -> F.Column:
-    """Arrival order of flattened beacon events (stored rows come first)."""
+    """Arrival order of flattened beacon events: received time, file, line,
+    session and action position.  ``src`` 1 marks events of the logs; rows
+    of a store built from an earlier table carry ``src`` 0 and sort first."""
     return F.struct(F.lit(1).alias("src"), F.col("received_at").alias("received_at"),
                     F.col("log_file").alias("log_file"), F.col("line_no").alias("line_no"),
                     F.col("session_pos").alias("session_pos"),
@@ -66,7 +84,7 @@ def beacon_order() -> F.Column:
 
 
 def stored_order() -> F.Column:
-    """Order of rows already in the store: before every new event."""
+    """Order of rows loaded from an earlier table: before every logged event."""
     return F.struct(F.lit(0).alias("src"), F.lit(None).cast("timestamp").alias("received_at"),
                     F.lit(None).cast("string").alias("log_file"),
                     F.lit(None).cast("bigint").alias("line_no"),

@@ -77,3 +77,39 @@ def ingest_event_lines(spark: SparkSession, lines: DataFrame, store_path: str,
         "attrs", event_line_order().alias("ord"),
         F.lit(run_time).cast("timestamp").alias("written_at"))
     upsert_events(spark, events, store_path, f"{work_dir}/merged")
+
+
+LEDGER_SCHEMA = "log_file string, ingested_at timestamp"
+
+
+def ingest_new_log_files(spark: SparkSession, lines: DataFrame, store_path: str,
+                         ledger_path: str, rejects_path: str, work_dir: str,
+                         already_ingested: tuple[str, ...] = (),
+                         run_time: _dt.datetime | None = None) -> int:
+    """Ingest the lines of log files not yet in the ledger, then record them.
+
+    The set of files is fixed first (written to the run's work folder), its
+    lines are upserted, and only then are the files appended to the ledger.
+    A run stopped anywhere can simply be run again: files not yet recorded
+    are ingested again, and re-applying events already stored changes
+    nothing because the store keeps every value's arrival order.  Returns
+    the number of files this run recorded.
+    """
+    from pagetrail.plans.archive import read_or_empty
+    run_time = run_time or run_timestamp()
+    done = read_or_empty(spark, ledger_path, LEDGER_SCHEMA).select("log_file")
+    if already_ingested:
+        done = done.unionByName(spark.createDataFrame(
+            [(f,) for f in already_ingested], "log_file string"))
+    files_path = f"{work_dir}/files"
+    (lines.select("log_file").distinct().join(done, "log_file", "left_anti")
+     .write.mode("errorifexists").parquet(files_path))
+    files = spark.read.parquet(files_path)
+    n_files = files.count()
+    if n_files == 0:
+        return 0
+    todo = lines.join(files, "log_file", "left_semi")
+    ingest_beacon_lines(spark, todo, store_path, rejects_path, work_dir, run_time)
+    (files.select("log_file", F.lit(run_time).cast("timestamp").alias("ingested_at"))
+     .write.mode("append").parquet(ledger_path))
+    return n_files

@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagetrail.operators import (apps as app_ops, beacons, event_lines, merge, modules,
-                                 payloads, visitors)
+from pagetrail.operators import (apps as app_ops, approx, beacons, event_lines, graph,
+                                 merge, models, modules, payloads, sessions, traffic,
+                                 visitors)
 from pagetrail.plans import archive, ingest, reports, store
 from pagetrail.session import new_work_dir
 from pagetrail.sources.tables import Tables
@@ -268,3 +269,222 @@ def ingest_event_lines(spark: SparkSession, base: str) -> DataFrame:
     ingest.ingest_event_lines(spark, ingest.with_table_order(t.event_lines()), path,
                               f"{work}/rejects", work)
     return store.read_store(spark, path).select(*store.EVENT_COLUMNS)
+
+
+def ingest_new_log_files(spark: SparkSession, base: str,
+                         already_ingested: tuple[str, ...] = ()) -> DataFrame:
+    """The event store after a scheduled run over files not yet ingested."""
+    t = Tables(spark, base)
+    work = new_work_dir(spark, "ingest_new_log_files")
+    path = _store_from_events(spark, t, work)
+    ingest.ingest_new_log_files(spark, t.beacon_lines(), path, f"{work}/ledger",
+                                f"{work}/rejects", f"{work}/run-1", already_ingested)
+    return store.read_store(spark, path).select(*store.EVENT_COLUMNS)
+
+
+# ----------------------------------------------------------- archives
+
+
+def explode_archived_blobs(spark: SparkSession, base: str) -> DataFrame:
+    """Archived module documents as rows; unreadable ones are written aside."""
+    from pagetrail.operators import archives
+    t = Tables(spark, base)
+    work = new_work_dir(spark, "explode_archived_blobs")
+    rows, bad = archives.explode_archived_blobs(t.archive_blob())
+    bad.write.parquet(f"{work}/unreadable")
+    return rows
+
+
+def archive_drift(spark: SparkSession, base: str) -> DataFrame:
+    from pagetrail.operators import archives
+    t = Tables(spark, base)
+    return archives.archive_drift(t.archive_numeric(), t.page_events(), t.apps())
+
+
+# ------------------------------------------------------------ sessions
+
+
+def session_summary(spark: SparkSession, base: str) -> DataFrame:
+    return sessions.session_summary(*_events_apps(spark, base))
+
+
+def bounce_rate_daily(spark: SparkSession, base: str) -> DataFrame:
+    return sessions.bounce_rate_daily(*_events_apps(spark, base))
+
+
+def time_on_page(spark: SparkSession, base: str) -> DataFrame:
+    return sessions.time_on_page(*_events_apps(spark, base))
+
+
+def entry_exit_pages(spark: SparkSession, base: str) -> DataFrame:
+    return sessions.entry_exit_pages(*_events_apps(spark, base))
+
+
+def page_transitions(spark: SparkSession, base: str) -> DataFrame:
+    return sessions.page_transitions(*_events_apps(spark, base))
+
+
+def cross_midnight_sessions(spark: SparkSession, base: str) -> DataFrame:
+    return sessions.cross_midnight_sessions(*_events_apps(spark, base))
+
+
+def shared_session_ids(spark: SparkSession, base: str) -> DataFrame:
+    return sessions.shared_session_ids(Tables(spark, base).page_events())
+
+
+def events_per_session_histogram(spark: SparkSession, base: str) -> DataFrame:
+    return sessions.events_per_session_histogram(*_events_apps(spark, base))
+
+
+def inactivity_sessions(spark: SparkSession, base: str, gap_ms: int = 1_800_000) -> DataFrame:
+    return sessions.inactivity_sessions(*_events_apps(spark, base), gap_ms=gap_ms)
+
+
+def funnel_conversion(spark: SparkSession, base: str, app_id: int | None = None,
+                      steps: list[str] | None = None) -> DataFrame:
+    """Funnel over the given steps; by default the busiest app's three most
+    loaded pages."""
+    events, apps = _events_apps(spark, base)
+    if app_id is None or not steps:
+        default_app, default_steps = sessions.funnel_defaults(events, apps)
+        app_id = default_app if app_id is None else app_id
+        steps = steps or default_steps
+    if app_id is None or not steps:
+        return spark.createDataFrame([], "step int, page string, sessions bigint, rate double")
+    return sessions.funnel_conversion(events, app_id, steps, apps)
+
+
+# ------------------------------------------------------------- traffic
+
+
+def app_daily_summary(spark: SparkSession, base: str) -> DataFrame:
+    return traffic.app_daily_summary(*_events_apps(spark, base))
+
+
+def department_daily_traffic(spark: SparkSession, base: str) -> DataFrame:
+    return traffic.department_daily_traffic(*_events_apps(spark, base))
+
+
+def top_pages_per_app_day(spark: SparkSession, base: str) -> DataFrame:
+    return traffic.top_pages_per_app_day(*_events_apps(spark, base))
+
+
+def page_daily_views(spark: SparkSession, base: str) -> DataFrame:
+    return traffic.page_daily_views(*_events_apps(spark, base))
+
+
+def visitor_daily_activity(spark: SparkSession, base: str) -> DataFrame:
+    return traffic.visitor_daily_activity(*_events_apps(spark, base))
+
+
+def late_rows_per_day(spark: SparkSession, base: str) -> DataFrame:
+    return traffic.late_rows_per_day(*_events_apps(spark, base))
+
+
+def new_pages_discovered(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return traffic.new_pages_discovered(t.page_events(), t.apps(), t.page_catalog())
+
+
+def stale_catalog_pages(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return traffic.stale_catalog_pages(t.page_events(), t.apps(), t.page_catalog())
+
+
+def new_vs_returning_visitors(spark: SparkSession, base: str) -> DataFrame:
+    return traffic.new_vs_returning_visitors(*_events_apps(spark, base))
+
+
+def visitor_retention_cohorts(spark: SparkSession, base: str) -> DataFrame:
+    return traffic.visitor_retention_cohorts(*_events_apps(spark, base))
+
+
+def rolling_7day_unique_visitors(spark: SparkSession, base: str) -> DataFrame:
+    return traffic.rolling_7day_unique_visitors(*_events_apps(spark, base))
+
+
+def hourly_traffic_profile(spark: SparkSession, base: str,
+                           tz: str = "Asia/Shanghai") -> DataFrame:
+    return traffic.hourly_traffic_profile(*_events_apps(spark, base), tz=tz)
+
+
+def browser_share_weekly(spark: SparkSession, base: str) -> DataFrame:
+    return traffic.browser_share_weekly(Tables(spark, base).page_events())
+
+
+def visitor_app_overlap(spark: SparkSession, base: str) -> DataFrame:
+    return traffic.visitor_app_overlap(*_events_apps(spark, base))
+
+
+def top_visitors_per_app(spark: SparkSession, base: str) -> DataFrame:
+    return traffic.top_visitors_per_app(*_events_apps(spark, base))
+
+
+def viewport_distribution(spark: SparkSession, base: str) -> DataFrame:
+    return traffic.viewport_distribution(*_events_apps(spark, base))
+
+
+def keyboard_activity(spark: SparkSession, base: str) -> DataFrame:
+    return traffic.keyboard_activity(*_events_apps(spark, base))
+
+
+def scroll_depth(spark: SparkSession, base: str) -> DataFrame:
+    return traffic.scroll_depth(*_events_apps(spark, base))
+
+
+# -------------------------------------------------------------- approx
+
+
+def approx_daily_unique_visitors(spark: SparkSession, base: str) -> DataFrame:
+    return approx.approx_daily_unique_visitors(*_events_apps(spark, base))
+
+
+def approx_distinct_pages_per_app(spark: SparkSession, base: str) -> DataFrame:
+    return approx.approx_distinct_pages_per_app(*_events_apps(spark, base))
+
+
+def approx_dwell_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    return approx.approx_dwell_quantiles(*_events_apps(spark, base))
+
+
+def heavy_hitter_pages(spark: SparkSession, base: str) -> DataFrame:
+    return approx.heavy_hitter_pages(*_events_apps(spark, base))
+
+
+# ------------------------------------------------------- graphs, models
+
+
+def page_rank_per_app(spark: SparkSession, base: str) -> DataFrame:
+    """PageRank of each application's pages over its navigation graph."""
+    events, apps = _events_apps(spark, base)
+    edges = sessions.page_transitions(events, apps).select(
+        F.col("app_id").alias("g"), F.col("from_page").alias("src"),
+        F.col("to_page").alias("dst"), F.col("moves").alias("w"))
+    ranks = graph.page_rank(edges)
+    return ranks.select(F.col("g").alias("app_id"), F.col("node").alias("page"), "rank",
+                        F.col("in_w").alias("in_moves"))
+
+
+def visitor_identity_components(spark: SparkSession, base: str) -> DataFrame:
+    return models.visitor_identity_components(Tables(spark, base).page_events())
+
+
+def next_page_model(spark: SparkSession, base: str) -> DataFrame:
+    return models.next_page_model(*_events_apps(spark, base))
+
+
+def pageview_forecast(spark: SparkSession, base: str) -> DataFrame:
+    return models.pageview_forecast(*_events_apps(spark, base))
+
+
+def metric_anomaly_flags(spark: SparkSession, base: str) -> DataFrame:
+    return models.metric_anomaly_flags(*_events_apps(spark, base))
+
+
+def robot_visitor_detection(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return models.robot_visitor_detection(t.page_events(), t.beacon_lines())
+
+
+def visitor_behaviour_clusters(spark: SparkSession, base: str) -> DataFrame:
+    return models.visitor_behaviour_clusters(*_events_apps(spark, base))
