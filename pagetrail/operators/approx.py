@@ -68,3 +68,13 @@ def heavy_hitter_pages(events: DataFrame, apps: DataFrame,
     total = per_page.agg(F.sum("n")).first()[0] or 0
     return (per_page.where(F.col("n") >= F.lit(total) * share)
             .select("app_id", "page", F.col("n").alias("pageviews_est")))
+
+
+# Reference SQL (DuckDB dialect): the exact pages above one percent.
+HEAVY_HITTER_PAGES_SQL = """
+WITH c AS (SELECT l.app_id, e.page, count(*) AS n
+           FROM page_events e JOIN (SELECT app_url AS appid, max(app_id) AS app_id FROM apps
+                                    WHERE app_url IS NOT NULL GROUP BY app_url) l USING (appid)
+           WHERE e.e = 'pageload' GROUP BY 1, 2)
+SELECT app_id, page, n AS pageviews_est FROM c WHERE n >= 0.01 * (SELECT sum(n) FROM c)
+"""

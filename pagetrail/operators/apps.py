@@ -74,3 +74,16 @@ def unknown_app_hosts(events: DataFrame, apps: DataFrame) -> DataFrame:
                       null_long.alias("page_loads"), null_long.alias("visitors"),
                       null_long.alias("first_ts"), null_long.alias("last_ts")))
     return unknown.unionByName(shared)
+
+
+# Reference SQL (DuckDB dialect) over views named after the tables.
+UNKNOWN_APP_HOSTS_SQL = """
+SELECT appid, 0 AS shared_by, count(*) AS events, count(*) FILTER (WHERE e = 'pageload')
+       AS page_loads, count(DISTINCT mid) AS visitors, min(timestamp) AS first_ts,
+       max(timestamp) AS last_ts
+FROM page_events WHERE appid NOT IN (SELECT app_url FROM apps WHERE app_url IS NOT NULL)
+GROUP BY appid
+UNION ALL
+SELECT app_url, CAST(count(*) AS INTEGER), NULL, NULL, NULL, NULL, NULL FROM apps
+WHERE app_url IS NOT NULL GROUP BY app_url HAVING count(*) >= 2
+"""

@@ -182,3 +182,19 @@ FROM s a JOIN s b ON a.app_id = b.app_id AND a.day = b.day AND a.mid = b.mid
                  AND a.menu < b.menu
 GROUP BY 1, 2, 3
 """
+
+DEPARTMENT_MODULE_USAGE_SQL = f"""
+SELECT a.department_id, strftime(date_trunc('week', CAST(epoch_ms(e.timestamp) AS DATE)),
+       '%Y%m%d') AS week, e.ctpmenu AS menu, count(*) AS hits, count(DISTINCT e.mid) AS users,
+       count(DISTINCT l.app_id) AS apps
+FROM page_events e JOIN {_LOOKUP} l USING (appid) LEFT JOIN apps a ON a.app_id = l.app_id
+WHERE e.ctpmenu IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+MODULE_BLOB_SQL = f"""
+WITH u AS ({MODULE_USAGE_SQL})
+SELECT app_id, day, '{{' || string_agg(to_json(menu)::VARCHAR || ':[' || hits::VARCHAR || ','
+                                       || to_json(mids)::VARCHAR || ']', ',' ORDER BY menu)
+                   || '}}' AS blob
+FROM u GROUP BY 1, 2
+"""

@@ -184,7 +184,8 @@ def gap_session_starts(events: DataFrame, keys: list[str], gap_ms: int = 1_800_0
     ev = ev.withColumn("is_start", prev.isNull() | (F.col("timestamp") - prev > gap_ms))
 
     # Latest session start up to each event inside its bucket ...
-    running = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # A range frame includes events tied in time with the start.
+    running = in_bucket.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     ev = ev.withColumn("start_in_bucket",
                        F.max(F.when(F.col("is_start"), F.col("timestamp"))).over(running))
     # ... and, for events before the bucket's first start, the last start of
@@ -264,3 +265,95 @@ def funnel_defaults(events: DataFrame, apps: DataFrame, n_steps: int = 3):
     pages = (per_page.where(F.col("app_id") == app_id)
              .orderBy(F.desc("n"), "page").limit(n_steps).collect())
     return app_id, [r["page"] for r in pages]
+
+
+# Reference SQL (DuckDB dialect) over views named after the tables; tests
+# compare the operators above with it.
+_LOOKUP = ("(SELECT app_url AS appid, max(app_id) AS app_id FROM apps "
+           "WHERE app_url IS NOT NULL GROUP BY app_url)")
+
+SESSION_SUMMARY_SQL = f"""
+SELECT l.app_id, e.mid, e.sid, strftime(epoch_ms(min(e.timestamp)), '%Y%m%d') AS start_day,
+       min(e.timestamp) AS start_ts, max(e.timestamp) AS end_ts,
+       max(e.timestamp) - min(e.timestamp) AS duration_ms, count(*) AS events,
+       count(*) FILTER (WHERE e.e = 'pageload') AS pageviews,
+       count(DISTINCT e.page) FILTER (WHERE e.e = 'pageload') AS distinct_pages,
+       arg_min(e.page, (e.timestamp, e.row_key)) FILTER (WHERE e.e = 'pageload') AS entry_page,
+       arg_max(e.page, (e.timestamp, e.row_key)) FILTER (WHERE e.e = 'pageload') AS exit_page
+FROM page_events e JOIN {_LOOKUP} l USING (appid)
+GROUP BY 1, 2, 3
+"""
+
+BOUNCE_RATE_DAILY_SQL = f"""
+SELECT app_id, start_day AS day, count(*) AS sessions,
+       count(*) FILTER (WHERE pageviews = 1) AS bounces,
+       count(*) FILTER (WHERE pageviews = 1) / count(*) AS bounce_rate
+FROM ({SESSION_SUMMARY_SQL}) WHERE pageviews >= 1 GROUP BY 1, 2
+"""
+
+ENTRY_EXIT_PAGES_SQL = f"""
+WITH s AS (SELECT * FROM ({SESSION_SUMMARY_SQL}) WHERE pageviews >= 1),
+m AS (SELECT app_id, entry_page AS page, 1 AS en, 0 AS ex,
+             CASE WHEN pageviews = 1 THEN 1 ELSE 0 END AS single FROM s
+      UNION ALL SELECT app_id, exit_page, 0, 1, 0 FROM s)
+SELECT app_id, page, sum(en)::BIGINT AS entries, sum(ex)::BIGINT AS exits,
+       sum(single)::BIGINT AS single_page
+FROM m GROUP BY 1, 2
+"""
+
+_ORDERED_LOADS = """
+SELECT appid, mid, sid, page, timestamp,
+       lead(page) OVER w AS next_page, lead(timestamp) OVER w AS next_ts
+FROM page_events WHERE e = 'pageload'
+WINDOW w AS (PARTITION BY appid, mid, sid ORDER BY timestamp, row_key)
+"""
+
+TIME_ON_PAGE_SQL = f"""
+SELECT l.app_id, o.page, count(*) AS views, sum(o.next_ts - o.timestamp)::BIGINT AS total_ms,
+       sum(o.next_ts - o.timestamp) / count(*) AS avg_ms, max(o.next_ts - o.timestamp) AS max_ms
+FROM ({_ORDERED_LOADS}) o JOIN {_LOOKUP} l USING (appid)
+WHERE o.next_ts IS NOT NULL GROUP BY 1, 2
+"""
+
+PAGE_TRANSITIONS_SQL = f"""
+SELECT l.app_id, o.page AS from_page, o.next_page AS to_page, count(*) AS moves,
+       count(DISTINCT (o.mid, o.sid)) AS sessions
+FROM ({_ORDERED_LOADS}) o JOIN {_LOOKUP} l USING (appid)
+WHERE o.next_ts IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+CROSS_MIDNIGHT_SESSIONS_SQL = f"""
+SELECT l.app_id, e.sid, count(DISTINCT strftime(epoch_ms(e.timestamp), '%Y%m%d')) AS days,
+       min(strftime(epoch_ms(e.timestamp), '%Y%m%d')) AS first_day,
+       max(strftime(epoch_ms(e.timestamp), '%Y%m%d')) AS last_day, count(*) AS pageviews
+FROM page_events e JOIN {_LOOKUP} l USING (appid)
+WHERE e.e = 'pageload' GROUP BY 1, 2
+HAVING count(DISTINCT strftime(epoch_ms(e.timestamp), '%Y%m%d')) >= 2
+"""
+
+SHARED_SESSION_IDS_SQL = """
+SELECT sid, count(DISTINCT mid) AS visitors, count(DISTINCT appid) AS apps, count(*) AS events,
+       list_sort(list(DISTINCT mid)) AS mids
+FROM page_events GROUP BY sid HAVING count(DISTINCT mid) >= 2
+"""
+
+EVENTS_PER_SESSION_HISTOGRAM_SQL = f"""
+WITH s AS (SELECT l.app_id, count(*) AS n, count(*) FILTER (WHERE e.e = 'pageload') AS pv
+           FROM page_events e JOIN {_LOOKUP} l USING (appid) GROUP BY l.app_id, e.mid, e.sid)
+SELECT app_id, CAST(CASE WHEN n < 10 THEN n ELSE least(floor(n / 10) * 10, 200) END AS INTEGER)
+       AS bucket, count(*) AS sessions, sum(pv)::BIGINT AS pageviews
+FROM s GROUP BY 1, 2
+"""
+
+INACTIVITY_SESSIONS_SQL = f"""
+WITH r AS (SELECT l.app_id, e.mid, e.sid, e.e, e.timestamp FROM page_events e
+           JOIN {_LOOKUP} l USING (appid)),
+g AS (SELECT *, CASE WHEN lag(timestamp) OVER w IS NULL
+                       OR timestamp - lag(timestamp) OVER w > 1800000 THEN 1 ELSE 0 END AS st
+      FROM r WINDOW w AS (PARTITION BY app_id, mid ORDER BY timestamp)),
+n AS (SELECT *, sum(st) OVER (PARTITION BY app_id, mid ORDER BY timestamp, st DESC
+                              ROWS UNBOUNDED PRECEDING) AS k FROM g)
+SELECT app_id, mid, min(timestamp) AS start_ts, max(timestamp) AS end_ts, count(*) AS events,
+       count(*) FILTER (WHERE e = 'pageload') AS pageviews, count(DISTINCT sid) AS client_sids
+FROM n GROUP BY app_id, mid, k
+"""

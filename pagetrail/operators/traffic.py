@@ -311,3 +311,188 @@ def scroll_depth(events: DataFrame, apps: DataFrame) -> DataFrame:
                     F.max("max_y").alias("deepest")))
     return resolve_apps(grouped, apps).select("app_id", "page", "views", "avg_max_y",
                                               "deepest")
+
+
+# Reference SQL (DuckDB dialect) over views named after the tables.
+_LOOKUP = ("(SELECT app_url AS appid, max(app_id) AS app_id FROM apps "
+           "WHERE app_url IS NOT NULL GROUP BY app_url)")
+_DAY = "strftime(epoch_ms(e.timestamp), '%Y%m%d')"
+_LOADS = f"page_events e JOIN {_LOOKUP} l USING (appid) WHERE e.e = 'pageload'"
+
+APP_DAILY_SUMMARY_SQL = f"""
+SELECT l.app_id, {_DAY} AS day, any_value(a.app_name) AS app_name, count(*) AS events,
+       count(*) FILTER (WHERE e.e = 'pageload') AS pageviews, count(DISTINCT e.mid) AS visitors,
+       count(DISTINCT e.sid) AS sessions, count(e.ctpmenu) AS module_hits,
+       count(*) FILTER (WHERE e.e = 'pageload') / count(DISTINCT e.mid) AS pages_per_visitor
+FROM page_events e JOIN {_LOOKUP} l USING (appid) LEFT JOIN apps a ON a.app_id = l.app_id
+GROUP BY 1, 2
+"""
+
+DEPARTMENT_DAILY_TRAFFIC_SQL = f"""
+WITH d AS (SELECT coalesce(a.department_id, -1) AS department_id, {_DAY} AS day, e.mid,
+                  l.app_id
+           FROM page_events e JOIN {_LOOKUP} l USING (appid)
+           LEFT JOIN apps a ON a.app_id = l.app_id WHERE e.e = 'pageload')
+SELECT 'department' AS level, CAST(department_id AS INTEGER) AS department_id, day,
+       count(*) AS pageviews, count(DISTINCT mid) AS visitors, count(DISTINCT app_id) AS apps
+FROM d GROUP BY 2, 3
+UNION ALL
+SELECT 'all', CAST(NULL AS INTEGER), day, count(*), count(DISTINCT mid), count(DISTINCT app_id)
+FROM d GROUP BY 3
+"""
+
+TOP_PAGES_PER_APP_DAY_SQL = f"""
+SELECT app_id, day, rank, page, pageviews, visitors FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY app_id, day
+              ORDER BY pageviews DESC, visitors DESC, page) AS INTEGER) AS rank
+  FROM (SELECT l.app_id, {_DAY} AS day, e.page, count(*) AS pageviews,
+               count(DISTINCT e.mid) AS visitors FROM {_LOADS} GROUP BY 1, 2, 3))
+WHERE rank <= 10
+"""
+
+PAGE_DAILY_VIEWS_SQL = f"""
+SELECT l.app_id, e.page, {_DAY} AS day, count(*) AS pageviews,
+       count(DISTINCT e.mid) AS visitors, count(DISTINCT e.sid) AS sessions
+FROM {_LOADS} GROUP BY 1, 2, 3
+"""
+
+VISITOR_DAILY_ACTIVITY_SQL = f"""
+SELECT e.mid, l.app_id, {_DAY} AS day, count(*) AS events,
+       count(*) FILTER (WHERE e.e = 'pageload') AS pageviews, count(DISTINCT e.sid) AS sessions,
+       min(e.timestamp) AS first_ts, max(e.timestamp) AS last_ts,
+       max(e.timestamp) - min(e.timestamp) AS active_ms
+FROM page_events e JOIN {_LOOKUP} l USING (appid) GROUP BY 1, 2, 3
+"""
+
+LATE_ROWS_PER_DAY_SQL = f"""
+WITH r AS (SELECT l.app_id, e.timestamp, e.e, epoch_ms(e.written_at) AS w,
+                  (e.timestamp // 86400000 + 1) * 86400000 AS day_end, {_DAY} AS day
+           FROM page_events e JOIN {_LOOKUP} l USING (appid))
+SELECT app_id, day, count(*) AS events, count(*) FILTER (WHERE w >= day_end) AS late_events,
+       count(*) FILTER (WHERE w >= day_end AND e = 'pageload') AS late_pageviews,
+       max(w - timestamp) FILTER (WHERE w >= day_end) AS max_delay_ms
+FROM r GROUP BY 1, 2
+"""
+
+NEW_PAGES_DISCOVERED_SQL = f"""
+SELECT l.app_id, e.page, strftime(epoch_ms(min(e.timestamp)), '%Y%m%d') AS first_day,
+       min(e.timestamp) AS first_ts, count(*) AS pageviews
+FROM {_LOADS} AND NOT EXISTS (SELECT 1 FROM page_catalog c
+                               WHERE c.page_url = e.page AND c.app_id = l.app_id)
+GROUP BY 1, 2
+"""
+
+STALE_CATALOG_PAGES_SQL = f"""
+SELECT c.page_url, c.app_id, a.app_name FROM page_catalog c
+LEFT JOIN apps a ON a.app_id = c.app_id
+WHERE NOT EXISTS (SELECT 1 FROM {_LOADS} AND e.page = c.page_url AND l.app_id = c.app_id)
+"""
+
+NEW_VS_RETURNING_VISITORS_SQL = f"""
+WITH v AS (SELECT DISTINCT l.app_id, e.mid, {_DAY} AS day
+           FROM page_events e JOIN {_LOOKUP} l USING (appid)),
+f AS (SELECT *, min(day) OVER (PARTITION BY app_id, mid) AS first_day FROM v)
+SELECT app_id, day, count(*) AS visitors, count(*) FILTER (WHERE day = first_day) AS new_visitors,
+       count(*) - count(*) FILTER (WHERE day = first_day) AS returning_visitors
+FROM f GROUP BY 1, 2
+"""
+
+VISITOR_RETENTION_COHORTS_SQL = f"""
+WITH v AS (SELECT DISTINCT l.app_id, e.mid,
+                  date_trunc('week', CAST(epoch_ms(e.timestamp) AS DATE)) AS wk
+           FROM page_events e JOIN {_LOOKUP} l USING (appid)),
+c AS (SELECT *, min(wk) OVER (PARTITION BY app_id, mid) AS cohort FROM v),
+a AS (SELECT app_id, cohort, CAST(datediff('day', cohort, wk) / 7 AS INTEGER) AS week_offset,
+             count(*) AS active FROM c GROUP BY 1, 2, 3)
+SELECT a.app_id, strftime(a.cohort, '%Y%m%d') AS cohort_week, a.week_offset,
+       s.active AS cohort_size, a.active, a.active / s.active AS retention
+FROM a JOIN a s ON s.app_id = a.app_id AND s.cohort = a.cohort AND s.week_offset = 0
+"""
+
+ROLLING_7DAY_UNIQUE_VISITORS_SQL = f"""
+WITH v AS (SELECT DISTINCT l.app_id, e.mid, e.timestamp // 86400000 AS d FROM {_LOADS}),
+span AS (SELECT app_id, min(d) AS lo, max(d) AS hi FROM v GROUP BY 1),
+cal AS (SELECT app_id, unnest(range(lo, hi + 1)) AS d FROM span)
+SELECT c.app_id, strftime(DATE '1970-01-01' + CAST(c.d AS INTEGER), '%Y%m%d') AS day,
+       (SELECT count(DISTINCT mid) FROM v WHERE v.app_id = c.app_id AND v.d = c.d) AS visitors_1d,
+       (SELECT count(DISTINCT mid) FROM v WHERE v.app_id = c.app_id
+                                          AND v.d BETWEEN c.d - 6 AND c.d) AS visitors_7d
+FROM cal c
+"""
+
+HOURLY_TRAFFIC_PROFILE_SQL = f"""
+WITH t AS (SELECT l.app_id, e.mid,
+                  timezone('Asia/Shanghai', to_timestamp(e.timestamp / 1000.0)) AS lt
+           FROM {_LOADS})
+SELECT app_id, CAST(isodow(lt) AS INTEGER) AS weekday, CAST(hour(lt) AS INTEGER) AS hour,
+       count(*) AS pageviews, count(DISTINCT mid) AS visitors
+FROM t GROUP BY 1, 2, 3
+"""
+
+BROWSER_SHARE_WEEKLY_SQL = """
+WITH t AS (SELECT strftime(date_trunc('week', CAST(epoch_ms(timestamp) AS DATE)), '%Y%m%d')
+                  AS week,
+                  CASE WHEN contains(bv, 'MSIE 6') THEN 'IE6' WHEN contains(bv, 'MSIE 7') THEN 'IE7'
+                       WHEN contains(bv, 'MSIE 8') THEN 'IE8' WHEN contains(bv, 'MSIE 9') THEN 'IE9'
+                       WHEN contains(bv, 'rv:11') THEN 'IE11'
+                       WHEN contains(bv, 'Chrome') THEN 'Chrome'
+                       ELSE 'browser_unknown' END AS family, mid
+           FROM page_events WHERE e = 'pageload'),
+w AS (SELECT week, count(DISTINCT mid) AS n FROM t GROUP BY 1)
+SELECT t.week, t.family, count(DISTINCT t.mid) AS visitors,
+       count(DISTINCT t.mid) / any_value(w.n) AS share
+FROM t JOIN w USING (week) GROUP BY 1, 2
+"""
+
+VISITOR_APP_OVERLAP_SQL = f"""
+WITH v AS (SELECT DISTINCT l.app_id, e.mid FROM page_events e JOIN {_LOOKUP} l USING (appid)),
+n AS (SELECT app_id, count(*) AS n FROM v GROUP BY 1)
+SELECT a.app_id AS app_a, b.app_id AS app_b, count(*) AS shared,
+       count(*) / (any_value(na.n) + any_value(nb.n) - count(*)) AS jaccard
+FROM v a JOIN v b ON a.mid = b.mid AND a.app_id < b.app_id
+JOIN n na ON na.app_id = a.app_id JOIN n nb ON nb.app_id = b.app_id
+GROUP BY 1, 2
+"""
+
+TOP_VISITORS_PER_APP_SQL = f"""
+SELECT app_id, rank, mid, events, pageviews, active_days, share FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY app_id ORDER BY events DESC, mid) AS INTEGER)
+            AS rank, events / sum(events) OVER (PARTITION BY app_id) AS share
+  FROM (SELECT l.app_id, e.mid, count(*) AS events,
+               count(*) FILTER (WHERE e.e = 'pageload') AS pageviews,
+               count(DISTINCT e.timestamp // 86400000) AS active_days
+        FROM page_events e JOIN {_LOOKUP} l USING (appid) GROUP BY 1, 2))
+WHERE rank <= 20
+"""
+
+VIEWPORT_DISTRIBUTION_SQL = f"""
+WITH v AS (SELECT l.app_id, e.mid,
+                  regexp_extract(e.attrs['viewport'],
+                    '^\\s*\\[\\s*(-?(?:0|[1-9][0-9]*))\\s*,\\s*(-?(?:0|[1-9][0-9]*))\\s*\\]\\s*$',
+                    ['w', 'h']) AS x
+           FROM {_LOADS})
+SELECT app_id, CAST(floor(CAST(x.w AS BIGINT) / 100) * 100 AS INTEGER) AS width_bucket,
+       CAST(floor(CAST(x.h AS BIGINT) / 100) * 100 AS INTEGER) AS height_bucket,
+       count(*) AS page_loads, count(DISTINCT mid) AS visitors
+FROM v WHERE x.w <> '' AND x.h <> '' GROUP BY 1, 2, 3
+"""
+
+KEYBOARD_ACTIVITY_SQL = f"""
+SELECT l.app_id, e.page, count(*) AS keyups,
+       count(*) FILTER (WHERE e.attrs['ctrlkey'] = 'true') AS ctrl,
+       count(*) FILTER (WHERE e.attrs['altkey'] = 'true') AS alt,
+       count(*) FILTER (WHERE e.attrs['shiftkey'] = 'true') AS shift,
+       count(*) FILTER (WHERE lower(e.attrs['srcelement']) = 'input') AS input_target,
+       count(DISTINCT e.mid) AS visitors
+FROM page_events e JOIN {_LOOKUP} l USING (appid) WHERE e.e = 'keyup' GROUP BY 1, 2
+"""
+
+SCROLL_DEPTH_SQL = f"""
+WITH s AS (SELECT l.app_id, e.mid, e.sid, e.page, e.attrs['sc'] AS sc
+           FROM page_events e JOIN {_LOOKUP} l USING (appid) WHERE e.attrs['sc'] IS NOT NULL),
+y AS (SELECT *, sc::JSON AS j FROM s WHERE json_valid(sc) AND json_type(sc::JSON) = 'OBJECT'),
+v AS (SELECT app_id, mid, sid, page, max(CAST(j ->> 'y' AS BIGINT)) AS max_y FROM y
+      WHERE json_type(j, '$.y') IN ('BIGINT', 'UBIGINT') GROUP BY 1, 2, 3, 4)
+SELECT app_id, page, count(*) AS views, avg(max_y) AS avg_max_y, max(max_y) AS deepest
+FROM v GROUP BY 1, 2
+"""

@@ -109,3 +109,56 @@ def repair_blob_archive(spark: SparkSession, archive_path: str, staging_path: st
     staged = spark.read.schema(BLOB_SCHEMA).parquet(staging_path)
     staged.write.mode("overwrite").parquet(archive_path)
     return spark.read.schema(BLOB_SCHEMA).parquet(archive_path)
+
+
+# Reference SQL (DuckDB dialect) for the sink results that do not depend on
+# the run time, over views named after the tables.
+_LOOKUP = ("(SELECT app_url AS appid, max(app_id) AS app_id FROM apps "
+           "WHERE app_url IS NOT NULL GROUP BY app_url)")
+
+REGISTER_PAGES_SQL = f"""
+SELECT page_url, app_id FROM page_catalog
+UNION
+SELECT e.page, l.app_id FROM page_events e JOIN {_LOOKUP} l USING (appid)
+WHERE e.e = 'pageload'
+"""
+
+_METRICS_SQL = f"""
+WITH p AS (SELECT l.app_id, strftime(epoch_ms(e.timestamp), '%Y%m%d') AS day, e.mid, e.sid,
+                  CASE WHEN contains(bv, 'MSIE 6') THEN 'IE6' WHEN contains(bv, 'MSIE 7') THEN 'IE7'
+                       WHEN contains(bv, 'MSIE 8') THEN 'IE8' WHEN contains(bv, 'MSIE 9') THEN 'IE9'
+                       WHEN contains(bv, 'rv:11') THEN 'IE11'
+                       WHEN contains(bv, 'Chrome') THEN 'Chrome'
+                       ELSE 'browser_unknown' END AS family
+           FROM page_events e JOIN {_LOOKUP} l USING (appid) WHERE e.e = 'pageload'
+           {{day_filter}})
+SELECT 'pageview' AS name, app_id, day, count(*) AS value FROM p GROUP BY 2, 3
+UNION ALL SELECT 'uniquevisitor', app_id, day, count(DISTINCT mid) FROM p GROUP BY 2, 3
+UNION ALL SELECT 'session', app_id, day, count(DISTINCT sid) FROM p GROUP BY 2, 3
+UNION ALL SELECT family, app_id, day, count(DISTINCT mid) FROM p GROUP BY 1, 2, 3
+"""
+
+VISITOR_REPORT_FOR_DAYS_SQL = f"""
+SELECT m.name, m.app_id, m.day AS date1, m.day AS date2, 1 AS period, m.value
+FROM ({_METRICS_SQL.format(day_filter=
+      "AND strftime(epoch_ms(e.timestamp), '%Y%m%d') BETWEEN '20250602' AND '20250629'")}) m
+WHERE NOT EXISTS (SELECT 1 FROM archive_numeric a WHERE a.name = m.name
+                  AND a.app_id = m.app_id AND a.date1 = m.day AND a.period = 1)
+"""
+
+ARCHIVE_DRIFT_SQL = f"""
+WITH span AS (SELECT strftime(epoch_ms(min(timestamp)), '%Y%m%d') AS lo,
+                     strftime(epoch_ms(max(timestamp)), '%Y%m%d') AS hi FROM page_events),
+m AS ({_METRICS_SQL.format(day_filter="")})
+SELECT a.name, a.app_id, a.date1, a.value AS archived, coalesce(m.value, 0) AS recomputed,
+       coalesce(m.value, 0) - a.value AS diff
+FROM archive_numeric a CROSS JOIN span
+LEFT JOIN m ON m.name = a.name AND m.app_id = a.app_id AND m.day = a.date1
+WHERE a.period = 1 AND a.date1 BETWEEN span.lo AND span.hi
+"""
+
+REPAIR_BLOB_ARCHIVE_SQL = """
+SELECT name, app_id, date1, arg_min(date2, (ts_archived, value)) AS date2, period,
+       min(ts_archived) AS ts_archived, arg_min(value, (ts_archived, value)) AS value
+FROM archive_blob GROUP BY name, app_id, date1, period
+"""
