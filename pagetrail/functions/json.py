@@ -38,6 +38,25 @@ def find_key_values(json_text: Column | str, key: str) -> Column:
     return F.regexp_extract_all(_col(json_text), F.lit(key_value_pattern(key)), 1)
 
 
+_SURROGATE_PAIR = r"\\u[dD][89abAB][0-9a-fA-F]{2}\\u[dD][c-fC-F][0-9a-fA-F]{2}"
+
+
+def plain_unicode(json_text: Column | str) -> Column:
+    """Write escaped surrogate pairs of compact JSON as the characters.
+
+    When ``from_json`` copies a nested value to text, Jackson's UTF-8 writer
+    escapes characters outside the Basic Multilingual Plane (emoji, for
+    example) as ``\\uD83D\\uDCCA``; JSON needs no escape there, so each
+    distinct pair found is decoded once and replaced.  Only texts holding
+    ``\\uD`` pay for the search.
+    """
+    text = _col(json_text)
+    pairs = F.array_distinct(F.regexp_extract_all(text, F.lit(_SURROGATE_PAIR), 0))
+    fixed = F.aggregate(pairs, text, lambda acc, m: F.replace(
+        acc, m, F.from_json(F.concat(F.lit('["'), m, F.lit('"]')), "array<string>")[0]))
+    return F.when(F.lower(text).contains("\\ud"), fixed).otherwise(text)
+
+
 def decode_json_string(token: Column) -> Column:
     """Decode a JSON string token (with quotes) to its text."""
     return F.from_json(F.concat(F.lit("["), token, F.lit("]")), "array<string>")[0]
@@ -80,7 +99,8 @@ def expand_payload(json_text: Column | str) -> Column:
     """
     entries = payload_entries(json_text)
     folded = F.transform(entries, lambda e: F.struct(
-        F.lower(e["key"]).alias("key"), F.coalesce(e["value"], F.lit("")).alias("value")))
+        F.lower(e["key"]).alias("key"),
+        plain_unicode(F.coalesce(e["value"], F.lit(""))).alias("value")))
     # Keep an entry only when no later entry folds to the same name.
     kept = F.filter(folded, lambda x, i: ~F.exists(
         F.slice(folded, i + 2, F.greatest(F.size(folded), F.lit(1))),

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagetrail.functions.columns import row_key
+from pagetrail.functions.json import plain_unicode
 
 BEACON_SCHEMA = ("appid variant, mid variant, "
                  "sessions array<struct<sid: variant, pa: array<string>>>")
@@ -108,7 +109,7 @@ def beacon_outcomes(lines: DataFrame) -> DataFrame:
         kind.alias("kind"), reason.alias("reason"),
         "appid", "mid", "sid",
         F.when(t_ok, t_text.try_cast("bigint")).alias("timestamp"),
-        F.col("a.p").alias("page"), F.col("a.v").alias("other"))
+        F.col("a.p").alias("page"), plain_unicode(F.col("a.v")).alias("other"))
     return out.where(F.col("kind").isNotNull())
 
 
