@@ -488,3 +488,14 @@ def robot_visitor_detection(spark: SparkSession, base: str) -> DataFrame:
 
 def visitor_behaviour_clusters(spark: SparkSession, base: str) -> DataFrame:
     return models.visitor_behaviour_clusters(*_events_apps(spark, base))
+
+
+def module_report_for_days(spark: SparkSession, base: str, first_day: str = "20250602",
+                           last_day: str = "20250629") -> DataFrame:
+    """Module documents a report limited to finished days adds to the blob archive."""
+    t = Tables(spark, base)
+    work = new_work_dir(spark, "module_report_for_days")
+    target = _copy_of(spark, t.archive_blob(), f"{work}/archive_blob")
+    added = reports.module_report(spark, t.page_events(), t.apps(), target, work,
+                                  first_day=first_day, last_day=last_day)
+    return added.select("name", "app_id", "date1", "date2", "period", "value")
