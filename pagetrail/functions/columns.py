@@ -81,13 +81,12 @@ def utc_minute(ts_ms: Column | str) -> Column:
 def row_key(appid: Column | str, mid: Column | str, page: Column | str,
             ts_ms: Column | str) -> Column:
     """Event-store row key: upper-case MD5 hex of app URL, visitor and page
-    (UTF-8), then the decimal timestamp, with no separators."""
-    return F.concat(
-        F.upper(F.md5(_col(appid))),
-        F.upper(F.md5(_col(mid))),
-        F.upper(F.md5(_col(page))),
-        _col(ts_ms).cast("string"),
-    )
+    (UTF-8), then the decimal timestamp, with no separators.  A missing part
+    hashes as the empty text, so no event ever gets a null key (which would
+    merge all such events into one row)."""
+    def digest(c):
+        return F.upper(F.md5(F.coalesce(_col(c), F.lit(""))))
+    return F.concat(digest(appid), digest(mid), digest(page), _col(ts_ms).cast("string"))
 
 
 def browser_family(bv: Column | str) -> Column:

@@ -96,16 +96,26 @@ def expand_payload(json_text: Column | str) -> Column:
     Keys are lower-cased; when several keys fold to one name the later one in
     the document wins; JSON null becomes ``''``.  Null when the text is not a
     JSON object.
+
+    Higher-order functions run interpreted, so the common case (no two keys
+    folding together) costs two ``transform`` passes over the parsed entries;
+    only payloads with colliding names take the fold that keeps the last of
+    each name.
     """
     entries = payload_entries(json_text)
-    folded = F.transform(entries, lambda e: F.struct(
-        F.lower(e["key"]).alias("key"),
-        plain_unicode(F.coalesce(e["value"], F.lit(""))).alias("value")))
-    # Keep an entry only when no later entry folds to the same name.
-    kept = F.filter(folded, lambda x, i: ~F.exists(
-        F.slice(folded, i + 2, F.greatest(F.size(folded), F.lit(1))),
-        lambda y: y["key"] == x["key"]))
-    return F.when(entries.isNotNull(), F.map_from_entries(kept))
+    names = F.transform(entries, lambda e: F.lower(e["key"]))
+    values = F.transform(entries, lambda e: plain_unicode(F.coalesce(e["value"], F.lit(""))))
+    empty = F.array().cast("array<struct<key:string,value:string>>")
+
+    def step(acc, e):
+        name = F.lower(e["key"])
+        value = plain_unicode(F.coalesce(e["value"], F.lit("")))
+        return F.concat(F.filter(acc, lambda y: y["key"] != name),
+                        F.array(F.struct(name.alias("key"), value.alias("value"))))
+
+    distinct = F.size(F.array_distinct(names)) == F.size(names)
+    return (F.when(distinct, F.map_from_arrays(names, values))
+            .otherwise(F.map_from_entries(F.aggregate(entries, empty, step))))
 
 
 def is_json_object_text(text: Column | str) -> Column:

@@ -22,52 +22,74 @@ from pagetrail.functions.json import expand_payload
 FIXED_COLUMNS = ["appid", "mid", "sid", "page", "timestamp", "other"]
 
 
-def merge_attrs(entries: F.Column) -> F.Column:
-    """Keep, per key, the entry with the largest ``o`` from an array of
-    ``struct(k, o, v)``."""
-    ordered = F.array_sort(entries)
-    return F.filter(ordered, lambda x, i: F.coalesce(
-        F.get(ordered, i + 1)["k"] != x["k"], F.lit(True)))
+def last_per_key(sorted_col: str) -> F.Column:
+    """From a column holding an array of ``struct(k, o, v)`` sorted by
+    ``(k, o)``, keep the last entry of each key (the largest ``o``).
+
+    The argument must name a column: an expression would be re-evaluated for
+    every element the lambda looks at.
+    """
+    arr = F.col(sorted_col)
+    return F.filter(arr, lambda x, i: F.coalesce(F.get(arr, i + 1)["k"] != x["k"],
+                                                 F.lit(True)))
 
 
 def merge_events(events: DataFrame) -> DataFrame:
     """One row per ``row_key`` from events ordered by their ``ord`` column.
 
     Input columns: ``row_key``, the fixed columns, ``attrs`` and ``ord``;
-    optionally ``attr_ord`` (the order that set each attribute, for rows
-    that are themselves merges) and ``written_at``.  Output: ``row_key``,
-    the fixed columns of the latest event, merged ``attrs``,
-    ``e``/``bv``/``ctpmenu`` taken from them, ``events`` (number merged),
-    ``ord`` (the latest order), ``attr_ord`` and ``written_at``.  Because
-    every attribute keeps the order that set it, merging is associative:
-    merging stored rows with new events gives the same result whatever
-    order the inputs arrive in.
+    optionally ``attr_ord`` (the order that set each attribute where it
+    differs from ``ord``, for rows that are themselves merges), ``events``
+    and ``written_at``.  Output: ``row_key``, the fixed columns of the latest
+    event, merged ``attrs``, ``e``/``bv``/``ctpmenu`` taken from them,
+    ``events`` (number merged), ``ord`` (the latest order), ``attr_ord``
+    (null when every attribute came from the latest event) and
+    ``written_at``.  Because every attribute keeps the order that set it,
+    merging is associative: stored rows and new events give the same result
+    whatever order they arrive in.
+
+    Most keys hold a single event; they pass through without the
+    collect-and-sort path, which only runs for keys with several events.
     """
     has_attr_ord = "attr_ord" in events.columns
-
-    def entry(e):
-        o = F.col("ord")
-        if has_attr_ord:
-            o = F.coalesce(F.try_element_at(F.col("attr_ord"), e["key"]), o)
-        return F.struct(e["key"].alias("k"), o.alias("o"), e["value"].alias("v"))
-
+    attr_ord = F.col("attr_ord") if has_attr_ord else F.lit(None).cast(
+        "map<string,struct<src:int,received_at:timestamp,log_file:string,line_no:bigint,"
+        "session_pos:int,action_pos:int>>")
     n_events = F.sum("events") if "events" in events.columns else F.count(F.lit(1))
+    has_written = "written_at" in events.columns
+    extra = ["written_at"] if has_written else []
     aggs = [F.max_by(F.struct(*FIXED_COLUMNS), F.col("ord")).alias("latest"),
             F.max("ord").alias("latest_ord"),
-            F.flatten(F.collect_list(F.transform(F.map_entries("attrs"), entry)))
-            .alias("entries"),
+            F.count(F.lit(1)).alias("rows"),
+            F.collect_list(F.struct(F.col("attrs").alias("attrs"), attr_ord.alias("attr_ord"),
+                                    F.col("ord").alias("ord"))).alias("parts"),
             n_events.alias("events")]
-    has_written = "written_at" in events.columns
     if has_written:
         aggs.append(F.max("written_at").alias("written_at"))
-    merged = events.groupBy("row_key").agg(*aggs)
-    kept = merge_attrs(F.col("entries"))
+    grouped = events.groupBy("row_key").agg(*aggs)
+
+    def entries(part):
+        return F.transform(F.map_entries(part["attrs"]), lambda e: F.struct(
+            e["key"].alias("k"),
+            F.coalesce(F.try_element_at(part["attr_ord"], e["key"]), part["ord"]).alias("o"),
+            e["value"].alias("v")))
+
+    multi = F.col("rows") > 1
+    sorted_entries = F.when(multi, F.array_sort(F.flatten(F.transform("parts", entries))))
+    merged = (grouped.select("row_key", "latest", "latest_ord", "events", "rows", *extra,
+                             F.get(F.col("parts"), 0).alias("only"),
+                             sorted_entries.alias("sorted"))
+              .select("row_key", "latest", "latest_ord", "events", "rows", "only", *extra,
+                      last_per_key("sorted").alias("kept")))
+    attrs = F.when(multi, F.map_from_entries(
+        F.transform("kept", lambda x: F.struct(x["k"], x["v"])))).otherwise(F.col("only.attrs"))
+    orders = F.when(multi, F.map_from_entries(
+        F.transform("kept", lambda x: F.struct(x["k"], x["o"])))) \
+        .otherwise(F.col("only.attr_ord"))
     out = merged.select(
         "row_key", *[F.col("latest")[c].alias(c) for c in FIXED_COLUMNS],
-        F.map_from_entries(F.transform(kept, lambda x: F.struct(x["k"], x["v"]))).alias("attrs"),
-        F.map_from_entries(F.transform(kept, lambda x: F.struct(x["k"], x["o"])))
-        .alias("attr_ord"),
-        F.col("latest_ord").alias("ord"), "events", *(["written_at"] if has_written else []))
+        attrs.alias("attrs"), orders.alias("attr_ord"),
+        F.col("latest_ord").alias("ord"), "events", *extra)
     return out.select("*", F.try_element_at("attrs", F.lit("e")).alias("e"),
                       F.try_element_at("attrs", F.lit("bv")).alias("bv"),
                       F.try_element_at("attrs", F.lit("ctpmenu")).alias("ctpmenu"))

@@ -69,14 +69,38 @@ def entry_exit_pages(events: DataFrame, apps: DataFrame) -> DataFrame:
                  F.sum("m.single").cast("bigint").alias("single_page")))
 
 
+def with_next(df: DataFrame, keys: list[str], carry: list[str],
+              bucket_ms: int = MS_PER_HOUR) -> DataFrame:
+    """Add ``next_<c>`` for each ``c`` in ``carry``: the value of the next row
+    of the same ``keys`` in (timestamp, row_key) order, null for the last.
+
+    A key's timeline is cut into ``bucket_ms`` buckets; ``lead`` runs inside
+    (key, bucket), and the last row of a bucket takes the first row of the
+    key's next non-empty bucket from a one-row-per-bucket summary.  No task
+    ever holds more than one bucket of a key, however long a session runs.
+    """
+    b = F.floor(F.col("timestamp") / bucket_ms)
+    ev = df.withColumn("_tb", b)
+    inside = Window.partitionBy(*keys, "_tb").orderBy("timestamp", "row_key")
+    ev = ev.select("*", F.lead(F.lit(True)).over(inside).alias("_has_next"),
+                   *[F.lead(c).over(inside).alias(f"_n_{c}") for c in carry])
+    firsts = (ev.groupBy(*keys, "_tb")
+              .agg(F.min_by(F.struct(*carry), F.struct("timestamp", "row_key")).alias("_first")))
+    over_buckets = Window.partitionBy(*keys).orderBy("_tb")
+    links = firsts.select(*keys, "_tb", F.lead("_first").over(over_buckets).alias("_next_first"))
+    ev = ev.join(links, [*keys, "_tb"])
+    last_in_bucket = F.col("_has_next").isNull()
+    return ev.select(*df.columns, *[
+        F.when(last_in_bucket, F.col("_next_first")[c]).otherwise(F.col(f"_n_{c}"))
+        .alias(f"next_{c}") for c in carry])
+
+
 def ordered_page_loads(events: DataFrame) -> DataFrame:
     """Page loads with the next page load of the same session
     (``next_page``, ``next_ts``), ordered by time then row key."""
-    w = Window.partitionBy(*SESSION_KEY).orderBy("timestamp", "row_key")
-    return (page_loads(events)
-            .select(*SESSION_KEY, "page", "timestamp", "row_key")
-            .withColumn("next_page", F.lead("page").over(w))
-            .withColumn("next_ts", F.lead("timestamp").over(w)))
+    loads = page_loads(events).select(*SESSION_KEY, "page", "timestamp", "row_key")
+    out = with_next(loads, SESSION_KEY, ["page", "timestamp"])
+    return out.withColumnRenamed("next_timestamp", "next_ts")
 
 
 def dwell_times(events: DataFrame) -> DataFrame:

@@ -165,3 +165,16 @@ def test_funnel_matches_python(spark, mid_dir):
             at = nxt[0]
             counts[k] += 1
     assert got == [(k + 1, p, counts[k]) for k, p in enumerate(steps)]
+
+
+def test_next_row_across_buckets_equals_one_window(spark, odd_dir):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+    loads = read_table(spark, odd_dir, "page_events").where(F.col("e") == "pageload") \
+        .select("appid", "mid", "sid", "page", "timestamp", "row_key")
+    w = Window.partitionBy("appid", "mid", "sid").orderBy("timestamp", "row_key")
+    plain = loads.select("*", F.lead("page").over(w).alias("next_page"),
+                         F.lead("timestamp").over(w).alias("next_timestamp"))
+    split = sessions.with_next(loads, ["appid", "mid", "sid"], ["page", "timestamp"],
+                               bucket_ms=60_000)
+    assert plain.exceptAll(split).count() == 0 and split.exceptAll(plain).count() == 0
