@@ -21,10 +21,15 @@ from pyspark.sql import functions as F
 from pagetrail.functions.columns import row_key
 from pagetrail.functions.json import plain_unicode
 
+ACTION_TYPE = "struct<t: variant, p: string, v: string>"
 BEACON_SCHEMA = ("appid variant, mid variant, "
-                 "sessions array<struct<sid: variant, pa: array<string>>>")
+                 f"sessions array<struct<sid: variant, pa: array<{ACTION_TYPE}>>>")
+# Fallback for beacons whose pa arrays mix objects with other values, which
+# the typed parse above cannot convert: actions stay text and are parsed one
+# by one, non-objects becoming null elements at their positions.
+TEXT_ACTIONS_SCHEMA = "sessions array<struct<sid: variant, pa: array<string>>>"
 ACTION_SCHEMA = "t variant, p string, v string"
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
 INTEGER_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
 
 # Outcome kinds.
@@ -43,6 +48,35 @@ def _as_text(v) -> F.Column:
     return F.variant_get(v, "$", "string")
 
 
+def _parsed_sessions(value: F.Column, typed: F.Column) -> F.Column:
+    """Sessions with actions as ``struct<t, p, v>`` (null for non-objects).
+
+    The typed parse handles well-formed beacons in one pass.  It leaves a
+    session's ``pa`` null when the array mixes objects with other values (or
+    is not an array), and all sessions null when one is not an object; only
+    such lines are parsed again with actions kept as text.
+    """
+    def as_actions(session):
+        return F.struct(session["sid"].alias("sid"), F.transform(
+            session["pa"], lambda x: F.when(x.startswith("{"), F.from_json(x, ACTION_SCHEMA)))
+            .alias("pa"))
+
+    fallback = F.transform(F.from_json(value, TEXT_ACTIONS_SCHEMA)["sessions"], as_actions)
+    typed_ok = typed["sessions"].isNotNull() & ~F.exists(typed["sessions"],
+                                                         lambda x: x["pa"].isNull())
+    return F.when(typed_ok, typed["sessions"]).otherwise(fallback)
+
+
+def _t_ok(action) -> F.Column:
+    t_type = _json_type(action["t"])
+    return t_type.isin(*INTEGER_TYPES) | ((t_type == "STRING")
+                                          & _as_text(action["t"]).rlike(r"^[0-9]+\z"))
+
+
+def _v_ok(action) -> F.Column:
+    return F.coalesce(action["v"].startswith("{"), F.lit(False))
+
+
 def beacon_outcomes(lines: DataFrame) -> DataFrame:
     """Classify every non-empty beacon line, session and action.
 
@@ -62,15 +96,14 @@ def beacon_outcomes(lines: DataFrame) -> DataFrame:
     lines2 = line_level.select(
         "log_file", "line_no", "received_at", line_reason.alias("line_reason"),
         _as_text("j.appid").alias("appid"), _as_text("j.mid").alias("mid"),
-        F.col("j.sessions").alias("sessions"))
+        F.when(line_reason.isNull(), _parsed_sessions(value, F.col("j"))).alias("sessions"))
 
     sessions = lines2.select(
-        "*", F.posexplode_outer(F.when(F.col("line_reason").isNull(), F.col("sessions")))
-        .alias("session_pos", "session")).drop("sessions")
+        "*", F.posexplode_outer("sessions").alias("session_pos", "session")).drop("sessions")
     sid = F.col("session.sid")
     has_sid = _json_type(sid).isin("", "VOID") == F.lit(False)
     pa = F.col("session.pa")
-    pa_ok = (F.size(pa) > 0) & F.get(pa, 0).startswith("{")
+    pa_ok = (F.size(pa) > 0) & F.get(pa, 0).isNotNull()
     sessions2 = sessions.select(
         "log_file", "line_no", "received_at", "line_reason", "appid", "mid", "session_pos",
         F.when(F.col("session").isNotNull() & ~has_sid, "no_sid").alias("session_reason"),
@@ -79,36 +112,26 @@ def beacon_outcomes(lines: DataFrame) -> DataFrame:
         F.when(F.col("session").isNotNull() & has_sid & pa_ok, pa).alias("pa"))
 
     actions = sessions2.select(
-        "*", F.posexplode_outer("pa").alias("action_pos", "action")).drop("pa")
-    act = F.from_json(F.col("action"), ACTION_SCHEMA)
-    actions2 = actions.select(
-        "log_file", "line_no", "received_at", "line_reason", "session_reason", "has_sid",
-        "appid", "mid", "sid", "session_pos", "action_pos",
-        F.coalesce(F.col("action").startswith("{"), F.lit(False)).alias("is_object"),
-        act.alias("a"))
-
-    t_type = _json_type("a.t")
-    t_text = _as_text("a.t")
-    t_ok = t_type.isin(*INTEGER_TYPES) | ((t_type == "STRING") & t_text.rlike(r"^[0-9]+\z"))
-    v_ok = F.coalesce(F.col("a.v").startswith("{"), F.lit(False))
-    action_reason = F.when(~t_ok, "bad_t").when(~v_ok, "bad_v")
+        "*", F.posexplode_outer("pa").alias("action_pos", "a")).drop("pa")
+    is_object = F.col("a").isNotNull()
+    action_reason = F.when(~_t_ok(F.col("a")), "bad_t").when(~_v_ok(F.col("a")), "bad_v")
 
     kind = (F.when(F.col("line_reason").isNotNull(), LINE_REFUSED)
             .when(F.col("session_reason").isNotNull(), SESSION_REFUSED)
             .when(~F.col("has_sid"), None)
-            .when(~F.col("is_object"),
+            .when(~is_object,
                   F.when(F.coalesce(F.col("action_pos"), F.lit(0)) == 0, SESSION_MARK))
             .when(action_reason.isNotNull(), ACTION_REFUSED)
             .otherwise(EVENT))
     reason = F.coalesce(F.col("line_reason"), F.col("session_reason"),
-                        F.when(F.col("is_object"), action_reason))
-    out = actions2.select(
+                        F.when(is_object, action_reason))
+    out = actions.select(
         "log_file", "line_no", "received_at",
         F.col("session_pos").cast("int").alias("session_pos"),
         F.col("action_pos").cast("int").alias("action_pos"),
         kind.alias("kind"), reason.alias("reason"),
         "appid", "mid", "sid",
-        F.when(t_ok, t_text.try_cast("bigint")).alias("timestamp"),
+        F.when(_t_ok(F.col("a")), _as_text("a.t").try_cast("bigint")).alias("timestamp"),
         F.col("a.p").alias("page"), plain_unicode(F.col("a.v")).alias("other"))
     return out.where(F.col("kind").isNotNull())
 
@@ -197,30 +220,20 @@ def line_event_stats(lines: DataFrame) -> DataFrame:
     stream.  Columns: the input columns plus ``events`` and
     ``max_event_ts``; empty and refused lines have 0 events."""
     value = F.col("value")
-    j = F.from_json(value, BEACON_SCHEMA)
-    parsed = lines.select("*", j.alias("_j"))
+    parsed = lines.select("*", F.from_json(value, BEACON_SCHEMA).alias("_j"))
     line_ok = (_json_type("_j.appid") == "STRING") & (_json_type("_j.mid") == "STRING")
 
     def session_times(s):
         sid_ok = _json_type(s["sid"]).isin("", "VOID") == F.lit(False)
         pa = s["pa"]
-        pa_ok = (F.size(pa) > 0) & F.get(pa, 0).startswith("{")
-        actions = F.transform(F.filter(pa, lambda x: x.startswith("{")),
-                              lambda x: F.from_json(x, ACTION_SCHEMA))
-
-        def ok(a):
-            t_type = _json_type(a["t"])
-            t_text = _as_text(a["t"])
-            t_ok = t_type.isin(*INTEGER_TYPES) | ((t_type == "STRING")
-                                                  & t_text.rlike(r"^[0-9]+\z"))
-            return t_ok & F.coalesce(a["v"].startswith("{"), F.lit(False))
-
-        times = F.transform(F.filter(actions, ok), lambda a: _as_text(a["t"])
-                            .try_cast("bigint"))
+        pa_ok = (F.size(pa) > 0) & F.get(pa, 0).isNotNull()
+        accepted = F.filter(pa, lambda a: a.isNotNull() & _t_ok(a) & _v_ok(a))
+        times = F.transform(accepted, lambda a: _as_text(a["t"]).try_cast("bigint"))
         return F.when(sid_ok & F.coalesce(pa_ok, F.lit(False)), times) \
             .otherwise(F.array().cast("array<bigint>"))
 
-    times = F.when(line_ok, F.flatten(F.transform(F.col("_j.sessions"), session_times)))
+    sessions = F.when(line_ok, _parsed_sessions(value, F.col("_j")))
+    times = F.flatten(F.transform(sessions, session_times))
     stats = parsed.select("*", F.coalesce(times, F.array().cast("array<bigint>")).alias("_t"))
     return stats.select(*lines.columns, F.size("_t").cast("bigint").alias("events"),
                         F.array_max("_t").alias("max_event_ts"))
