@@ -97,3 +97,9 @@ def browser_family(bv: Column | str) -> Column:
         cond = bv.contains(needle)
         expr = F.when(cond, family) if expr is None else expr.when(cond, family)
     return expr.otherwise(UNKNOWN_BROWSER)
+
+
+def event_row_key(appid: Column | str = "appid", mid: Column | str = "mid",
+                  page: Column | str = "page", ts_ms: Column | str = "timestamp") -> Column:
+    """:func:`row_key` over the event columns of the store."""
+    return row_key(appid, mid, page, ts_ms)

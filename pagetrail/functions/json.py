@@ -118,6 +118,13 @@ def expand_payload(json_text: Column | str) -> Column:
             .otherwise(F.map_from_entries(F.aggregate(entries, empty, step))))
 
 
+def compact_payload(json_text: Column | str) -> Column:
+    """Re-serialise a JSON value without white space outside strings,
+    keeping key order, duplicates and non-ASCII text (null when invalid)."""
+    wrapped = F.concat(F.lit('{"v":'), _col(json_text), F.lit("}"))
+    return plain_unicode(F.from_json(wrapped, "v string")["v"])
+
+
 def is_json_object_text(text: Column | str) -> Column:
     """Whether a compact JSON value text is an object."""
     return _col(text).startswith("{")

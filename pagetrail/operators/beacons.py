@@ -136,6 +136,44 @@ def beacon_outcomes(lines: DataFrame) -> DataFrame:
     return out.where(F.col("kind").isNotNull())
 
 
+def explode_sessions(lines: DataFrame) -> DataFrame:
+    """One row per session with an id, carrying the beacon's app URL and
+    visitor: ``log_file, line_no, received_at, appid, mid, session_pos, sid,
+    pa`` (``pa`` as ``struct<t, p, v>`` actions, null for non-objects).
+    Empty lines and refused lines give no sessions."""
+    value = F.col("value")
+    j = F.from_json(value, BEACON_SCHEMA)
+    ok = (_json_type("j.appid") == "STRING") & (_json_type("j.mid") == "STRING")
+    parsed = (lines.where(value != "")
+              .select("log_file", "line_no", "received_at", value, j.alias("j"))
+              .where(ok))
+    sessions = parsed.select(
+        "log_file", "line_no", "received_at", _as_text("j.appid").alias("appid"),
+        _as_text("j.mid").alias("mid"),
+        F.posexplode(_parsed_sessions(value, F.col("j"))).alias("session_pos", "session"))
+    has_sid = _json_type("session.sid").isin("", "VOID") == F.lit(False)
+    return sessions.where(F.col("session").isNotNull() & has_sid).select(
+        "log_file", "line_no", "received_at", "appid", "mid",
+        F.col("session_pos").cast("int").alias("session_pos"),
+        _as_text("session.sid").alias("sid"), F.col("session.pa").alias("pa"))
+
+
+def flatten_events(sessions: DataFrame) -> DataFrame:
+    """Accepted page actions of :func:`explode_sessions` rows, in document
+    order: sessions whose first action is not an object give none; actions
+    with a bad time or payload are left out (see :func:`reject_bad_beacons`)."""
+    pa = F.col("pa")
+    usable = sessions.where((F.size(pa) > 0) & F.get(pa, 0).isNotNull())
+    actions = usable.select("log_file", "line_no", "received_at", "appid", "mid",
+                            "session_pos", "sid", F.posexplode(pa).alias("action_pos", "a"))
+    a = F.col("a")
+    return (actions.where(a.isNotNull() & _t_ok(a) & _v_ok(a))
+            .select("log_file", "line_no", "received_at", "session_pos",
+                    F.col("action_pos").cast("int").alias("action_pos"), "appid", "mid", "sid",
+                    _as_text("a.t").try_cast("bigint").alias("timestamp"),
+                    F.col("a.p").alias("page"), plain_unicode(F.col("a.v")).alias("other")))
+
+
 def flatten_beacons(lines: DataFrame) -> DataFrame:
     """One row per accepted page action, in document order.
 

@@ -79,3 +79,9 @@ def render_event_lines(events: DataFrame) -> DataFrame:
 def export_event_lines(events: DataFrame) -> DataFrame:
     """Lines of the events that the format can carry: ``row_key, line``."""
     return render_event_lines(events).where(F.col("reason").isNull()).drop("reason")
+
+
+def format_event_lines(events: DataFrame) -> DataFrame:
+    """Rendered lines with the reason a row cannot be carried (null when it
+    can): the name the export job's formatting step goes by."""
+    return render_event_lines(events)

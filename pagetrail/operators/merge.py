@@ -122,6 +122,20 @@ def keyed_beacon_events(flat_events: DataFrame) -> DataFrame:
         *FIXED_COLUMNS, expand_payload("other").alias("attrs"), beacon_order().alias("ord"))
 
 
+def to_page_events(flat_events: DataFrame) -> DataFrame:
+    """The stored shape of each event before merging: ``row_key``, the fixed
+    columns, ``attrs`` and ``e``/``bv``/``ctpmenu`` copied out of them.  The
+    searched event name and menu of the flat line format are not kept."""
+    from pagetrail.functions.columns import row_key
+    attrs = expand_payload("other")
+    return flat_events.select(
+        row_key("appid", "mid", "page", "timestamp").alias("row_key"), *FIXED_COLUMNS,
+        attrs.alias("attrs")).select(
+        "*", F.try_element_at("attrs", F.lit("e")).alias("e"),
+        F.try_element_at("attrs", F.lit("bv")).alias("bv"),
+        F.try_element_at("attrs", F.lit("ctpmenu")).alias("ctpmenu"))
+
+
 def merge_events_by_key(flat_events: DataFrame) -> DataFrame:
     """Merge flattened beacon events (with ``received_at``) by row key."""
     merged = merge_events(keyed_beacon_events(flat_events))

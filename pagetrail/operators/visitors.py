@@ -28,6 +28,22 @@ def page_loads(events: DataFrame) -> DataFrame:
     return events.where(F.col("e") == PAGELOAD)
 
 
+def pageload_events(events: DataFrame) -> DataFrame:
+    """Page loads as ``appid, mid, sid, page, day, e, bv`` (UTC day)."""
+    from pagetrail.functions.columns import event_day
+    return page_loads(events).select("appid", "mid", "sid", "page",
+                                     event_day("timestamp").alias("day"), "e", "bv")
+
+
+def sum_daily_metric(rows: DataFrame, weight: str, name: str, apps: DataFrame) -> DataFrame:
+    """Sum any weight per app URL and day (``appid, day, <weight>`` rows),
+    resolve the application and name the result: ``name, app_id, day, value``.
+    New daily metrics plug into the numeric archive through this."""
+    summed = rows.groupBy("appid", "day").agg(F.sum(weight).cast("bigint").alias("value"))
+    return resolve_apps(summed, apps).select(F.lit(name).alias("name"), "app_id", "day",
+                                             "value")
+
+
 def _daily(events: DataFrame, apps: DataFrame, *aggs, extra_keys=()) -> DataFrame:
     grouped = (page_loads(events)
                .groupBy("appid", day_number("timestamp").alias("day_num"), *extra_keys)

@@ -44,15 +44,20 @@ def copy_table(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").parquet(path)
 
 
+def only_new_rows(candidates: DataFrame, existing: DataFrame, keys: list[str]) -> DataFrame:
+    """Candidate rows whose ``keys`` do not occur in ``existing`` (anti join)."""
+    return candidates.join(existing.select(*keys), keys, "left_anti")
+
+
 def append_absent(spark: SparkSession, candidates: DataFrame, target_path: str,
                   keys: list[str], schema: str, staging_path: str) -> DataFrame:
     """Append the candidate rows whose ``keys`` are absent from the target.
 
     Returns the added rows (read back from staging).
     """
-    existing = read_or_empty(spark, target_path, schema).select(*keys)
+    existing = read_or_empty(spark, target_path, schema)
     columns = [f.split()[0] for f in schema.split(", ")]
-    added = candidates.join(existing, keys, "left_anti").select(*columns)
+    added = only_new_rows(candidates, existing, keys).select(*columns)
     added.write.mode("errorifexists").parquet(staging_path)
     staged = spark.read.schema(schema).parquet(staging_path)
     staged.write.mode("append").parquet(target_path)
