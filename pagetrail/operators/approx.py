@@ -70,7 +70,7 @@ def heavy_hitter_pages(events: DataFrame, apps: DataFrame,
             .select("app_id", "page", F.col("n").alias("pageviews_est")))
 
 
-# Reference SQL (DuckDB dialect): the exact pages above one percent.
+# Result SQL (DuckDB dialect): the exact pages above one percent.
 HEAVY_HITTER_PAGES_SQL = """
 WITH c AS (SELECT l.app_id, e.page, count(*) AS n
            FROM page_events e JOIN (SELECT app_url AS appid, max(app_id) AS app_id FROM apps

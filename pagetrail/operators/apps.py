@@ -76,7 +76,7 @@ def unknown_app_hosts(events: DataFrame, apps: DataFrame) -> DataFrame:
     return unknown.unionByName(shared)
 
 
-# Reference SQL (DuckDB dialect) over views named after the tables.
+# Result SQL (DuckDB dialect) over views named after the tables.
 UNKNOWN_APP_HOSTS_SQL = """
 SELECT appid, 0 AS shared_by, count(*) AS events, count(*) FILTER (WHERE e = 'pageload')
        AS page_loads, count(DISTINCT mid) AS visitors, min(timestamp) AS first_ts,

@@ -137,7 +137,7 @@ def department_module_usage(events: DataFrame, apps: DataFrame) -> DataFrame:
                  F.count_distinct("app_id").alias("apps")))
 
 
-# Reference SQL (DuckDB dialect) over views named after the tables.
+# Result SQL (DuckDB dialect) over views named after the tables.
 _LOOKUP = ("(SELECT app_url AS appid, max(app_id) AS app_id FROM apps "
            "WHERE app_url IS NOT NULL GROUP BY app_url)")
 

@@ -291,7 +291,7 @@ def funnel_defaults(events: DataFrame, apps: DataFrame, n_steps: int = 3):
     return app_id, [r["page"] for r in pages]
 
 
-# Reference SQL (DuckDB dialect) over views named after the tables; tests
+# Result SQL (DuckDB dialect) over views named after the tables; tests
 # compare the operators above with it.
 _LOOKUP = ("(SELECT app_url AS appid, max(app_id) AS app_id FROM apps "
            "WHERE app_url IS NOT NULL GROUP BY app_url)")

@@ -313,7 +313,7 @@ def scroll_depth(events: DataFrame, apps: DataFrame) -> DataFrame:
                                               "deepest")
 
 
-# Reference SQL (DuckDB dialect) over views named after the tables.
+# Result SQL (DuckDB dialect) over views named after the tables.
 _LOOKUP = ("(SELECT app_url AS appid, max(app_id) AS app_id FROM apps "
            "WHERE app_url IS NOT NULL GROUP BY app_url)")
 _DAY = "strftime(epoch_ms(e.timestamp), '%Y%m%d')"

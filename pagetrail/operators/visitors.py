@@ -134,7 +134,7 @@ def daily_event_counts(events: DataFrame, apps: DataFrame) -> DataFrame:
                     "visitors"))
 
 
-# Reference SQL (DuckDB dialect) stating what the metrics return, over views
+# Result SQL (DuckDB dialect) stating what the metrics return, over views
 # named after the tables.  Tests run it and compare with the Spark results.
 APP_LOOKUP_SQL = ("(SELECT app_url AS appid, max(app_id) AS app_id FROM apps "
                   "WHERE app_url IS NOT NULL GROUP BY app_url)")

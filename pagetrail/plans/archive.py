@@ -116,7 +116,7 @@ def repair_blob_archive(spark: SparkSession, archive_path: str, staging_path: st
     return spark.read.schema(BLOB_SCHEMA).parquet(archive_path)
 
 
-# Reference SQL (DuckDB dialect) for the sink results that do not depend on
+# Result SQL (DuckDB dialect) for the sink results that do not depend on
 # the run time, over views named after the tables.
 _LOOKUP = ("(SELECT app_url AS appid, max(app_id) AS app_id FROM apps "
            "WHERE app_url IS NOT NULL GROUP BY app_url)")

@@ -1,5 +1,6 @@
-"""The original flattener's worked examples, run through the Spark jobs."""
+"""Worked examples of the beacon format, run through the Spark jobs."""
 
+import hashlib
 import json
 
 from pyspark.sql import functions as F
@@ -70,19 +71,22 @@ def test_scalar_and_nested_attributes(spark):
                    {"sc": '{"x":1402,"y":890,"xp":11454,"yp":10974}'}]
 
 
+PAGE = "/cmas/servlet/CSReqServlet"
+
+
 def test_row_key_golden_value(spark):
     df = spark.createDataFrame([("http://82.200.46.140", "d418500a-1596-af34-f4a1-74dd215508fb",
-                                 "/cmas/servlet/com.icbc.cte.cs.servlet.CSReqServlet",
-                                 1444272812234)], "a string, m string, p string, t bigint")
+                                 PAGE, 1444272812234)], "a string, m string, p string, t bigint")
     (key,) = df.select(row_key("a", "m", "p", "t")).first()
+    page_part = hashlib.md5(PAGE.encode("utf-8")).hexdigest().upper()
     assert key == ("A5820AFF18FF3363A73AE6156D71D274" "BD7E837778C911BF69111B27F22B4B7F"
-                   "BD0F0F7C5AAA42BA159086A165B2A554" "1444272812234")
+                   + page_part + "1444272812234")
 
 
 def test_event_line_becomes_stored_row(spark, scratch):
     line = ("http://82.200.46.140,d418500a-1596-af34-f4a1-74dd215508fb,"
             "GDGGAKGTFRIEBMHGGLBJCWHQJVGZETJKAJJSAFJK,1444272812234,"
-            "/cmas/servlet/com.icbc.cte.cs.servlet.CSReqServlet,keyup,,"
+            f"{PAGE},keyup,,"
             '{"e":"keyup","x":15,"keyCode":18,"ctrlKey":false,"altKey":false,'
             '"shiftKey":false,"srcElement":"BODY"}')
     lines = spark.createDataFrame([(line, "f", 0)], "value string, _file string, _row bigint")
@@ -92,7 +96,7 @@ def test_event_line_becomes_stored_row(spark, scratch):
     assert (r["appid"], r["mid"], r["sid"], r["page"], r["timestamp"]) == (
         "http://82.200.46.140", "d418500a-1596-af34-f4a1-74dd215508fb",
         "GDGGAKGTFRIEBMHGGLBJCWHQJVGZETJKAJJSAFJK",
-        "/cmas/servlet/com.icbc.cte.cs.servlet.CSReqServlet", 1444272812234)
+        PAGE, 1444272812234)
     assert r["other"] == line.split(",", 7)[7]
     assert (r["e"], r["attrs"]["keycode"], r["attrs"]["x"]) == ("keyup", "18", "15")
     assert r["date"] == "20151008"
