@@ -275,3 +275,18 @@ def line_event_stats(lines: DataFrame) -> DataFrame:
     stats = parsed.select("*", F.coalesce(times, F.array().cast("array<bigint>")).alias("_t"))
     return stats.select(*lines.columns, F.size("_t").cast("bigint").alias("events"),
                         F.array_max("_t").alias("max_event_ts"))
+
+
+def ingest_rejects_by_reason(lines: DataFrame) -> DataFrame:
+    """Refusals per collector, UTC day of arrival and reason: how many
+    refusals and how many distinct lines they came from, to spot browser
+    builds or collectors that send malformed beacons."""
+    from pagetrail.functions.columns import day_label
+    refused = beacon_outcomes(lines).where(F.col("reason").isNotNull())
+    arrival_day = F.floor(F.unix_millis("received_at") / 86_400_000).cast("int")
+    return (refused.groupBy(F.substring_index("log_file", "/", 1).alias("collector"),
+                            arrival_day.alias("day_num"), "reason")
+            .agg(F.count(F.lit(1)).alias("refusals"),
+                 F.count_distinct("log_file", "line_no").alias("lines"))
+            .select("collector", day_label("day_num").alias("day"), "reason", "refusals",
+                    "lines"))

@@ -499,3 +499,13 @@ def module_report_for_days(spark: SparkSession, base: str, first_day: str = "202
     added = reports.module_report(spark, t.page_events(), t.apps(), target, work,
                                   first_day=first_day, last_day=last_day)
     return added.select("name", "app_id", "date1", "date2", "period", "value")
+
+
+def ingest_rejects_by_reason(spark: SparkSession, base: str) -> DataFrame:
+    return beacons.ingest_rejects_by_reason(Tables(spark, base).beacon_lines())
+
+
+def blob_archive_drift(spark: SparkSession, base: str) -> DataFrame:
+    from pagetrail.operators import archives
+    t = Tables(spark, base)
+    return archives.blob_archive_drift(t.archive_blob(), t.page_events(), t.apps())

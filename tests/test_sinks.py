@@ -135,3 +135,22 @@ def test_day_range_only_counts_finished_days(spark, scratch, mid_dir):
                                    first_day="20250610", last_day="20250612")
     days = {r["date1"] for r in added.collect()}
     assert days and days <= {"20250610", "20250611", "20250612"}
+
+
+def test_rejects_by_reason_add_up(spark, odd_dir):
+    from pagetrail.operators import beacons
+    lines = read_table(spark, odd_dir, "beacon_lines")
+    per_reason = beacons.ingest_rejects_by_reason(lines).collect()
+    total = sum(r["refusals"] for r in per_reason)
+    assert total == beacons.reject_bad_beacons(lines).count() and total > 0
+
+
+def test_blob_drift_is_zero_for_freshly_archived_documents(spark, scratch, mid_dir):
+    events, apps = read_table(spark, mid_dir, "page_events"), read_table(spark, mid_dir, "apps")
+    empty = spark.createDataFrame([], archive.BLOB_SCHEMA)
+    target = f"{scratch}/blobs"
+    empty.write.parquet(target)
+    reports.module_report(spark, events, apps, target, f"{scratch}/m", RUN)
+    drift = archives.blob_archive_drift(spark.read.schema(archive.BLOB_SCHEMA).parquet(target),
+                                        events, apps)
+    assert drift.count() > 0 and drift.where("diff != 0").count() == 0
