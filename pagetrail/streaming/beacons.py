@@ -7,7 +7,7 @@ job resumes where it left off.
 
 Each micro-batch is handled in ``foreachBatch``:
 
-1. the lines are flattened once and the outcome written under the batch id;
+1. the lines are flattened once and the outcome kept for the batch's steps;
 2. refusals are written to ``rejects/batch_id=<id>`` (overwritten on replay);
 3. events are upserted into the date-partitioned store.  The store keeps the
    arrival order of every column and attribute, so a replayed batch or a
@@ -25,6 +25,7 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,7 +68,9 @@ class View:
                 apps: DataFrame) -> None:
         touched = new_events.select(self.slice_of(new_events).alias(self.slice_col)).distinct()
         store = read_store(spark, store_path)
-        store = store.withColumn(self.slice_col, self.slice_of(store))
+        if self.slice_col not in store.columns:
+            store = store.withColumn(self.slice_col, self.slice_of(store))
+        # Slicing on the store's own day column lets the join prune partitions.
         rows = store.join(touched, self.slice_col, "left_semi")
         (self.compute(rows, apps).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
@@ -83,15 +86,21 @@ def process_batch(spark: SparkSession, lines: DataFrame, batch_id: int, store_pa
     """Ingest one micro-batch of beacon lines and refresh the views."""
     run_time = run_timestamp()
     attempt = f"{work_dir}/batches/{batch_id}-{uuid.uuid4().hex[:8]}"
-    beacon_outcomes(lines).write.parquet(f"{attempt}/outcomes")
-    outcomes = spark.read.parquet(f"{attempt}/outcomes")
-    (rejects_of(outcomes).withColumn("rejected_at", F.lit(run_time).cast("timestamp"))
-     .write.mode("overwrite").parquet(f"{work_dir}/rejects/batch_id={batch_id}"))
-    events = keyed_beacon_events(events_of(outcomes)) \
-        .withColumn("written_at", F.lit(run_time).cast("timestamp"))
-    upsert_events(spark, events, store_path, f"{attempt}/merged")
-    for view in views:
-        view.refresh(spark, store_path, events, apps)
+    # A micro-batch is bounded and replayable from its source files, so its
+    # parsed outcome is kept in memory (spilling to disk) for the steps
+    # below; a lost executor recomputes it from the files.
+    outcomes = beacon_outcomes(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        (rejects_of(outcomes).withColumn("rejected_at", F.lit(run_time).cast("timestamp"))
+         .write.mode("overwrite").parquet(f"{work_dir}/rejects/batch_id={batch_id}"))
+        events = keyed_beacon_events(events_of(outcomes)) \
+            .withColumn("written_at", F.lit(run_time).cast("timestamp"))
+        upsert_events(spark, events, store_path, f"{attempt}/merged")
+        new = spark.read.parquet(f"{attempt}/merged/new")
+        for view in views:
+            view.refresh(spark, store_path, new, apps)
+    finally:
+        outcomes.unpersist()
 
 
 def run_beacon_stream(spark: SparkSession, inbox: str, store_path: str, work_dir: str,
@@ -171,14 +180,15 @@ def session_windows_view(path: str, gap_ms: int = 1_800_000, buckets: int = 64)
         return F.pmod(F.xxhash64("appid", "mid"), F.lit(buckets)).cast("int")
 
     def compute(rows: DataFrame, apps: DataFrame) -> DataFrame:
-        resolved = resolve_apps(rows.select("bucket", "appid", "mid", "timestamp", "e"), apps)
+        resolved = resolve_apps(rows.select("visitor_bucket", "appid", "mid", "timestamp", "e"),
+                                apps)
         tagged = gap_session_starts(resolved, ["app_id", "mid"], gap_ms)
-        return (tagged.groupBy("bucket", "app_id", "mid",
+        return (tagged.groupBy("visitor_bucket", "app_id", "mid",
                                F.col("session_start").alias("start_ts"))
                 .agg(F.max("timestamp").alias("end_ts"),
                      F.count(F.lit(1)).alias("events"),
                      F.count(F.when(_is_load(), 1)).alias("pageviews")))
-    return View(path, compute, slice_col="bucket", slice_of=bucket_of)
+    return View(path, compute, slice_col="visitor_bucket", slice_of=bucket_of)
 
 
 # ------------------------------------------------------- late-line monitor
