@@ -201,11 +201,13 @@ def test_files_in_any_order_converge(spark, scratch, small_dir):
     files = [r["log_file"] for r in lines.select("log_file").distinct()
              .orderBy(F.desc("log_file")).collect()]
     many = f"{scratch}/many"
+    store.init_store(read_table(spark, small_dir, "page_events").limit(0), many, key_buckets=4)
     ledger = f"{scratch}/ledger"
     for i, chunk in enumerate([files[: len(files) // 2], files, files[:3]]):
         part = lines.where(F.col("log_file").isin(chunk))
         ingest.ingest_new_log_files(spark, part, many, ledger, f"{scratch}/r", f"{scratch}/w{i+1}")
     a = {k: (r["sid"], r["other"], dict(r["attrs"])) for k, r in _store_rows(spark, one).items()}
+    assert store.store_buckets(spark, many) == 4
     b = {k: (r["sid"], r["other"], dict(r["attrs"])) for k, r in _store_rows(spark, many).items()}
     assert a == b
     # A repeated ingest of already-recorded files is skipped by the ledger.
