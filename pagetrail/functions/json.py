@@ -38,23 +38,36 @@ def find_key_values(json_text: Column | str, key: str) -> Column:
     return F.regexp_extract_all(_col(json_text), F.lit(key_value_pattern(key)), 1)
 
 
-_SURROGATE_PAIR = r"\\u[dD][89abAB][0-9a-fA-F]{2}\\u[dD][c-fC-F][0-9a-fA-F]{2}"
+# An escape sequence is real only when preceded by an even number of
+# backslashes (each pair is an escaped backslash).
+_REAL_ESCAPE = r"(?<!\\)(?:\\\\)*"
+_SURROGATE_PAIR = _REAL_ESCAPE + r"\\u[dD][89abAB][0-9a-fA-F]{2}\\u[dD][c-fC-F][0-9a-fA-F]{2}"
+_UPPER_CONTROL = _REAL_ESCAPE + r"\\u00[01][A-F]"
 
 
 def plain_unicode(json_text: Column | str) -> Column:
-    """Write escaped surrogate pairs of compact JSON as the characters.
-
-    When ``from_json`` copies a nested value to text, Jackson's UTF-8 writer
-    escapes characters outside the Basic Multilingual Plane (emoji, for
-    example) as ``\\uD83D\\uDCCA``; JSON needs no escape there, so each
-    distinct pair found is decoded once and replaced.  Only texts holding
-    ``\\uD`` pay for the search.
+    """Normalise the escapes Jackson's UTF-8 writer leaves in compact JSON.
+
+    When ``from_json`` copies a nested value to text, characters outside the
+    Basic Multilingual Plane (emoji, for example) come out as escaped
+    surrogate pairs (``\\uD83D\\uDCCA``), which JSON does not need: each
+    distinct pair is decoded once and replaced by the character.  Control
+    characters come out with upper-case hex (``\\u000B``); those digits are
+    written in lower case.  Only texts holding ``\\u`` pay for the search.
     """
     text = _col(json_text)
     pairs = F.array_distinct(F.regexp_extract_all(text, F.lit(_SURROGATE_PAIR), 0))
-    fixed = F.aggregate(pairs, text, lambda acc, m: F.replace(
-        acc, m, F.from_json(F.concat(F.lit('["'), m, F.lit('"]')), "array<string>")[0]))
-    return F.when(F.lower(text).contains("\\ud"), fixed).otherwise(text)
+
+    def decode(m):
+        slashes = F.regexp_extract(m, r"^((?:\\\\)*)", 1)
+        escape = F.substr(m, F.length(slashes) + 1)
+        decoded = F.from_json(F.concat(F.lit('["'), escape, F.lit('"]')), "array<string>")[0]
+        return F.concat(slashes, decoded)
+
+    fixed = F.aggregate(pairs, text, lambda acc, m: F.replace(acc, m, decode(m)))
+    controls = F.array_distinct(F.regexp_extract_all(fixed, F.lit(_UPPER_CONTROL), 0))
+    fixed = F.aggregate(controls, fixed, lambda acc, m: F.replace(acc, m, F.lower(m)))
+    return F.when(text.contains("\\u"), fixed).otherwise(text)
 
 
 def decode_json_string(token: Column) -> Column:
