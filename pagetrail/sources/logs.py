@@ -37,3 +37,11 @@ def read_log_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 def drop_empty_lines(lines: DataFrame) -> DataFrame:
     """Remove lines that are exactly empty (no trimming)."""
     return lines.where(F.col("value") != "")
+
+
+def read_event_line_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Read flat event-line text files as ``value, _file, _row``: the line and
+    its position (file, then 1-based line number), which orders the events
+    when they are merged into the store."""
+    return read_log_lines(spark, paths).select(
+        "value", F.col("log_file").alias("_file"), F.col("line_no").alias("_row"))
