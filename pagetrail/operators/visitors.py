@@ -76,16 +76,25 @@ def daily_browser_visitors(events: DataFrame, apps: DataFrame) -> DataFrame:
             .select("app_id", "day", "family", "visitors"))
 
 
-def daily_visitor_metrics(events: DataFrame, apps: DataFrame) -> DataFrame:
+def daily_counts_by_url(events: DataFrame) -> DataFrame:
+    """Page loads, distinct visitors and distinct sessions per app URL and
+    day number (``appid, day_num, pv, uv, ss``), before app resolution."""
+    return (page_loads(events)
+            .groupBy("appid", day_number("timestamp").alias("day_num"))
+            .agg(F.count(F.lit(1)).alias("pv"), F.count_distinct("mid").alias("uv"),
+                 F.count_distinct("sid").alias("ss")))
+
+
+def daily_visitor_metrics(events: DataFrame, apps: DataFrame,
+                          counts_by_url: DataFrame | None = None) -> DataFrame:
     """All named daily numbers of the visitor report in long form.
 
     Columns ``name, app_id, day, value``: ``pageview``, ``uniquevisitor``,
-    ``session`` and one row per browser family (distinct visitors).
+    ``session`` and one row per browser family (distinct visitors).  A caller
+    that already holds :func:`daily_counts_by_url` can pass it.
     """
-    base = _daily(events, apps,
-                  F.count(F.lit(1)).alias("pv"),
-                  F.count_distinct("mid").alias("uv"),
-                  F.count_distinct("sid").alias("ss"))
+    counts = counts_by_url if counts_by_url is not None else daily_counts_by_url(events)
+    base = resolve_apps(counts, apps).withColumn("day", day_label("day_num"))
     counts = base.select("app_id", "day", F.explode(F.array(
         F.struct(F.lit(METRIC_PAGEVIEW).alias("name"), F.col("pv").alias("value")),
         F.struct(F.lit(METRIC_UNIQUE_VISITOR).alias("name"), F.col("uv").alias("value")),

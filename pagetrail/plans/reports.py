@@ -10,14 +10,15 @@ from __future__ import annotations
 
 import datetime as _dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetrail.functions.columns import MS_PER_DAY
 from pagetrail.operators.apps import app_lookup
 from pagetrail.operators.modules import module_blob, module_events
-from pagetrail.operators.visitors import (daily_visitor_metrics, distinct_pages,
-                                          page_loads)
+from pagetrail.operators.visitors import (daily_counts_by_url, daily_visitor_metrics,
+                                          distinct_pages)
 from pagetrail.plans import archive
 
 
@@ -60,10 +61,17 @@ def visitor_report(spark: SparkSession, events: DataFrame, apps: DataFrame,
     events = restrict_days(events, first_day, last_day)
     pages = distinct_pages(events, apps).select("page_url", "app_id")
     archive.register_pages(spark, pages, catalog_path, f"{work_dir}/new_pages")
-    added = archive.archive_numeric(spark, daily_visitor_metrics(events, apps), archive_path,
-                                    f"{work_dir}/new_metrics", run_time)
-    unmatched_hosts(page_loads(events), apps).write.mode("errorifexists") \
-        .parquet(f"{work_dir}/unknown_apps")
+    # The per-URL daily counts are small (URLs x days) and feed both the
+    # metrics and the unknown-host report, so they are computed once.
+    counts = daily_counts_by_url(events).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        added = archive.archive_numeric(spark, daily_visitor_metrics(events, apps, counts),
+                                        archive_path, f"{work_dir}/new_metrics", run_time)
+        (counts.join(app_lookup(apps), "appid", "left_anti")
+         .groupBy("appid").agg(F.sum("pv").alias("events"))
+         .write.mode("errorifexists").parquet(f"{work_dir}/unknown_apps"))
+    finally:
+        counts.unpersist()
     return added
 
 
