@@ -21,6 +21,12 @@ def module_events(events: DataFrame) -> DataFrame:
     return events.where(F.col("ctpmenu").isNotNull())
 
 
+def visitor_hits_by_url(events: DataFrame) -> DataFrame:
+    """Menu events per app URL, day number, menu and visitor, before app
+    resolution: ``appid, day_num, menu, mid, hits``."""
+    return _visitor_hits_by_url(events)
+
+
 def _visitor_hits_by_url(events: DataFrame) -> DataFrame:
     return (module_events(events)
             .groupBy("appid", day_number("timestamp").alias("day_num"),
@@ -34,10 +40,13 @@ def module_visitor_hits(events: DataFrame, apps: DataFrame) -> DataFrame:
             .select("app_id", day_label("day_num").alias("day"), "menu", "mid", "hits"))
 
 
-def module_usage(events: DataFrame, apps: DataFrame) -> DataFrame:
+def module_usage(events: DataFrame, apps: DataFrame,
+                 hits_by_url: DataFrame | None = None) -> DataFrame:
     """Per application, day and menu: hits, distinct visitors and the sorted
-    comma-joined visitor list (binary string order)."""
-    per_menu = (_visitor_hits_by_url(events)
+    comma-joined visitor list (binary string order).  A caller that already
+    holds :func:`visitor_hits_by_url` can pass it."""
+    hits = hits_by_url if hits_by_url is not None else _visitor_hits_by_url(events)
+    per_menu = (hits
                 .groupBy("appid", "day_num", "menu")
                 .agg(F.sum("hits").alias("hits"),
                      F.count(F.lit(1)).alias("visitors"),
@@ -54,10 +63,11 @@ def json_string(text: Column) -> Column:
     return arr.substr(F.lit(2), F.length(arr) - 2)
 
 
-def module_blob(events: DataFrame, apps: DataFrame) -> DataFrame:
+def module_blob(events: DataFrame, apps: DataFrame,
+                hits_by_url: DataFrame | None = None) -> DataFrame:
     """One JSON document per application and day:
     ``{"<menu>":[<hits>,"<mid>,<mid>"],...}`` with members in menu order."""
-    usage = module_usage(events, apps)
+    usage = module_usage(events, apps, hits_by_url)
     member = F.concat(json_string(F.col("menu")), F.lit(":["), F.col("hits").cast("string"),
                       F.lit(","), json_string(F.col("mids")), F.lit("]"))
     return (usage.groupBy("app_id", "day")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from pagetrail.functions.columns import MS_PER_DAY
 from pagetrail.operators.apps import app_lookup
-from pagetrail.operators.modules import module_blob, module_events
+from pagetrail.operators.modules import module_blob, visitor_hits_by_url
 from pagetrail.operators.visitors import (daily_counts_by_url, daily_visitor_metrics,
                                           distinct_pages)
 from pagetrail.plans import archive
@@ -86,9 +86,16 @@ def module_report(spark: SparkSession, events: DataFrame, apps: DataFrame,
     """
     run_time = run_time or archive.run_timestamp()
     events = restrict_days(events, first_day, last_day)
-    added = archive.archive_blob(spark, module_blob(events, apps), blob_archive_path,
-                                 f"{work_dir}/new_blobs", run_time)
-    unmatched_hosts(module_events(events), apps).write.mode("errorifexists") \
-        .parquet(f"{work_dir}/unknown_apps")
+    # Menu events per URL, day, menu and visitor feed both the documents and
+    # the unknown-host report, so they are aggregated once.
+    hits = visitor_hits_by_url(events).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        added = archive.archive_blob(spark, module_blob(events, apps, hits), blob_archive_path,
+                                     f"{work_dir}/new_blobs", run_time)
+        (hits.join(app_lookup(apps), "appid", "left_anti")
+         .groupBy("appid").agg(F.sum("hits").alias("events"))
+         .write.mode("errorifexists").parquet(f"{work_dir}/unknown_apps"))
+    finally:
+        hits.unpersist()
     return added
 
