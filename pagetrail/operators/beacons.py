@@ -290,3 +290,12 @@ def ingest_rejects_by_reason(lines: DataFrame) -> DataFrame:
                  F.count_distinct("log_file", "line_no").alias("lines"))
             .select("collector", day_label("day_num").alias("day"), "reason", "refusals",
                     "lines"))
+
+
+# Result SQL (DuckDB dialect) over a view named after the table.
+DUPLICATE_BEACONS_SQL = """
+SELECT md5(value) AS value_md5, count(*) AS copies, min(received_at) AS first_received,
+       max(received_at) AS last_received
+FROM beacon_lines WHERE NOT regexp_full_match(value, '\\s*')
+GROUP BY value HAVING count(*) >= 2
+"""

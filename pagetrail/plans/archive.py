@@ -167,3 +167,19 @@ SELECT name, app_id, date1, arg_min(date2, (ts_archived, value)) AS date2, perio
        min(ts_archived) AS ts_archived, arg_min(value, (ts_archived, value)) AS value
 FROM archive_blob GROUP BY name, app_id, date1, period
 """
+
+ARCHIVE_MODULE_BLOBS_SQL = """
+WITH u AS (
+  SELECT l.app_id, strftime(epoch_ms(e.timestamp), '%Y%m%d') AS day, e.ctpmenu AS menu,
+         count(*) AS hits, array_to_string(list_sort(list_distinct(list(e.mid))), ',') AS mids
+  FROM page_events e JOIN (SELECT app_url AS appid, max(app_id) AS app_id FROM apps
+                           WHERE app_url IS NOT NULL GROUP BY app_url) l USING (appid)
+  WHERE e.ctpmenu IS NOT NULL GROUP BY 1, 2, 3),
+b AS (SELECT app_id, day, '{' || string_agg(to_json(menu)::VARCHAR || ':[' || hits::VARCHAR
+                                            || ',' || to_json(mids)::VARCHAR || ']', ','
+                                            ORDER BY menu) || '}' AS blob
+      FROM u GROUP BY 1, 2)
+SELECT 'module' AS name, app_id, day AS date1, day AS date2, 1 AS period, blob AS value
+FROM b WHERE NOT EXISTS (SELECT 1 FROM archive_blob a WHERE a.name = 'module'
+                         AND a.app_id = b.app_id AND a.date1 = b.day AND a.period = 1)
+"""
