@@ -68,10 +68,14 @@ class View:
                 apps: DataFrame) -> None:
         touched = new_events.select(self.slice_of(new_events).alias(self.slice_col)).distinct()
         store = read_store(spark, store_path)
-        if self.slice_col not in store.columns:
+        if self.slice_col in store.columns:
+            # A slice the store is partitioned by (its day): the touched days
+            # are a short list, and filtering on it prunes the scan to them.
+            days = [r[0] for r in touched.collect()]
+            rows = store.where(F.col(self.slice_col).isin(days))
+        else:
             store = store.withColumn(self.slice_col, self.slice_of(store))
-        # Slicing on the store's own day column lets the join prune partitions.
-        rows = store.join(touched, self.slice_col, "left_semi")
+            rows = store.join(touched, self.slice_col, "left_semi")
         (self.compute(rows, apps).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(self.slice_col).parquet(self.path))
