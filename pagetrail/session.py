@@ -8,9 +8,11 @@ executors, so a lost executor never takes written data with it.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -37,12 +39,16 @@ def build_session(app_name: str = "pagetrail", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder configured for the cluster.
 
-    Raises when none is configured: writing job output to a machine-local
-    temporary folder would lose it together with the executor.
+    A session on one machine that names none gets a new temporary folder.  On a
+    cluster this raises: writing job output to a machine-local folder would
+    lose it together with the executor.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a folder shared by all "
@@ -55,6 +61,17 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/pagetrail/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def written(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as Parquet below the checkpoint root and read it back.
+
+    Cuts the lineage and gives the planner the table's true size.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, label)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so local paths can be checked with ``os``."""
     return path[5:] if path.startswith("file:") else path
@@ -78,5 +95,5 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(jpath)]
 
 
-__all__ = ["build_session", "checkpoint_root", "new_work_dir", "path_exists",
+__all__ = ["build_session", "checkpoint_root", "new_work_dir", "written", "path_exists",
            "list_dir", "local_path"]
