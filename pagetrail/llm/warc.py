@@ -232,6 +232,6 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
             .drop("times", "copy"))
 
 
-def page_of(record_id: Column) -> Column:
+def page_of(record_id: Column | str) -> Column:
     """The page id in a record id that :func:`write_archive` made."""
     return F.nullif(F.split_part(record_id, F.lit(":"), F.lit(3)), F.lit("")).cast("bigint")
