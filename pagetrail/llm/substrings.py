@@ -130,21 +130,25 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     """
     docs = docs.where("doc_id is not null")
     spans = docs.mapInArrow(_spans, "anchor bigint, span bigint, doc_id bigint, start int, n int")
-    anchors = spans.groupBy("anchor").agg(F.count(F.lit(1)).alias("c")).where("c > 1")
-    candidates = written(spans.join(anchors.select("anchor"), "anchor"), "spans")
+    # Written sums have an exchange of their own, so that Spark can split the join's large keys.
+    anchors = written(spans.groupBy("anchor").agg(F.count(F.lit(1)).alias("c")).where("c > 1")
+                      .select("anchor"), "anchors")
+    candidates = written(spans.join(anchors, "anchor"), "spans")
     firsts = written(candidates.groupBy("anchor", "span").agg(
         F.min(F.struct("doc_id", "start")).alias("first"), F.first("n").alias("n"),
         F.count(F.lit(1)).alias("uses")), "firsts")
     settled = (candidates.join(firsts.where("uses > 1").select("anchor", "span", "first"),
                                ["anchor", "span"])
                .where(F.struct("doc_id", "start") != F.col("first")).select("doc_id", "start", "n"))
-    varied = firsts.groupBy("anchor").agg(F.count(F.lit(1)).alias("c")).where("c > 1")
-    unsettled = (firsts.join(varied.select("anchor"), "anchor").select("first.*", "n")
+    varied = written(firsts.groupBy("anchor").agg(F.count(F.lit(1)).alias("c")).where("c > 1")
+                     .select("anchor"), "varied")
+    unsettled = (firsts.join(varied, "anchor").select("first.*", "n")
                  .groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("places")))
     windows = written(_packed(docs).join(unsettled, "doc_id").mapInArrow(
         _open_windows, "h1 bigint, h2 bigint, doc_id bigint, start int"), "windows")
-    again = windows.groupBy("h1", "h2").agg(F.min(F.struct("doc_id", "start")).alias("first"),
-                                            F.count(F.lit(1)).alias("uses")).where("uses > 1")
+    again = written(windows.groupBy("h1", "h2").agg(
+        F.min(F.struct("doc_id", "start")).alias("first"), F.count(F.lit(1)).alias("uses"))
+        .where("uses > 1"), "again")
     return settled.unionByName(
         windows.join(again, ["h1", "h2"]).where(F.struct("doc_id", "start") != F.col("first"))
         .select("doc_id", "start", F.lit(1).alias("n")))
