@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 MS_PER_DAY = 86_400_000
 MS_PER_HOUR = 3_600_000
 MS_PER_MINUTE = 60_000
+#: Days from 1970 that still fit a timestamp.
+FARTHEST_DAY = 100_000_000
 
 # Browser family rules of the visitor report: the first rule whose text is a
 # case-sensitive substring of the user agent wins; otherwise browser_unknown.
@@ -32,8 +34,13 @@ def _col(c: Column | str) -> Column:
 
 
 def day_number(ts_ms: Column | str) -> Column:
-    """Days since 1970-01-01 (UTC) of an epoch-millisecond time, as int."""
-    return F.floor(_col(ts_ms) / MS_PER_DAY).cast("int")
+    """Days since 1970-01-01 (UTC) of an epoch-millisecond time, as int.
+
+    Times beyond what a date can hold, such as ones sent in nanoseconds, fall
+    on the last day that ``FARTHEST_DAY`` allows.
+    """
+    day = F.floor(_col(ts_ms) / MS_PER_DAY)
+    return F.greatest(F.least(day, F.lit(FARTHEST_DAY)), F.lit(-FARTHEST_DAY)).cast("int")
 
 
 def day_label(day_num: Column | str) -> Column:

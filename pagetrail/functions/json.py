@@ -19,10 +19,50 @@ _JSON_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 _JSON_VALUE_HEAD = _JSON_STRING + r"|-?[0-9][0-9.eE+\-]*|true|false|null|[\[{]"
 
 
+#: Options for ``from_json`` that refuse what JSON does not allow.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+# Parsing to text rewrites numbers (1.10 becomes 1.1) and makes a string that
+# holds an object look like one.  Before parsing, such numbers become strings
+# that start with one mark, and such strings get another in front.
+NUMBER_MARK, BRACE_MARK = "\ue000", "\ue001"
+_INEXACT = r"[:\[,]\s*+-?[0-9]++[.eE]"
+_TO_INEXACT = (r'\G((?:[^"0-9-]++|' + _JSON_STRING + r"|-?[0-9]++(?![.eE0-9]))*+)"
+               r"(-?[0-9]++[.eE][0-9.eE+-]*+)")
+_BRACED = r'([:\[,]\s*+)"(\{|\\u007[bB])'
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def keep_numbers(json_text: Column | str) -> Column:
+    """JSON text whose numbers with a fraction or exponent survive parsing as written."""
+    text = _col(json_text)
+    return F.when(text.rlike(_INEXACT), F.regexp_replace(
+        text, _TO_INEXACT, f'$1"{NUMBER_MARK}$2"')).otherwise(text)
+
+
+def mark_braced(json_text: Column | str) -> Column:
+    """JSON text whose strings that start with a brace differ from objects once parsed."""
+    return F.regexp_replace(_col(json_text), _BRACED, f'$1"{BRACE_MARK}$2')
+
+
+def unmarked(parsed: Column | str) -> Column:
+    """Parsed text without the marks of :func:`keep_numbers` and :func:`mark_braced`."""
+    text = _col(parsed)
+    plain = F.regexp_replace(text, f'"{NUMBER_MARK}([^"]*+)"', "$1")
+    plain = F.regexp_replace(plain, rf'^{NUMBER_MARK}|(?:^|(?<=")){BRACE_MARK}(?=\{{)', "")
+    return F.when(text.contains(NUMBER_MARK) | text.contains(BRACE_MARK), plain).otherwise(text)
+
+
+def only_value(json_text: Column | str, kind: str) -> Column:
+    """The text parsed as one value of type ``kind``; null if it is not just one JSON value."""
+    wrapped = F.concat(F.lit('{"b":['), _col(json_text), F.lit("]}"))
+    values = F.from_json(wrapped, f"b array<{kind}>", STRICT)["b"]
+    return F.get(F.get(F.filter(F.array(values), lambda x: F.size(x) == 1), 0), 0)
+
+
 def key_value_pattern(key: str) -> str:
     """Regex matching ``"<key>":<value head>`` where the key is a real object key.
 
@@ -100,7 +140,7 @@ def payload_entries(json_text: Column | str) -> Column:
     JSON text, objects and arrays as compact JSON, JSON null as SQL null.
     Duplicate keys are kept.  Null when the text is not a JSON object.
     """
-    return F.map_entries(F.from_json(_col(json_text), "map<string,string>"))
+    return F.map_entries(only_value(json_text, "map<string,string>"))
 
 
 def expand_payload(json_text: Column | str) -> Column:
@@ -115,14 +155,16 @@ def expand_payload(json_text: Column | str) -> Column:
     only payloads with colliding names take the fold that keeps the last of
     each name.
     """
-    entries = payload_entries(json_text)
+    def text_of(e):
+        return plain_unicode(unmarked(F.coalesce(e["value"], F.lit(""))))
+
+    entries = payload_entries(keep_numbers(json_text))
     names = F.transform(entries, lambda e: F.lower(e["key"]))
-    values = F.transform(entries, lambda e: plain_unicode(F.coalesce(e["value"], F.lit(""))))
+    values = F.transform(entries, text_of)
     empty = F.array().cast("array<struct<key:string,value:string>>")
 
     def step(acc, e):
-        name = F.lower(e["key"])
-        value = plain_unicode(F.coalesce(e["value"], F.lit("")))
+        name, value = F.lower(e["key"]), text_of(e)
         return F.concat(F.filter(acc, lambda y: y["key"] != name),
                         F.array(F.struct(name.alias("key"), value.alias("value"))))
 
@@ -134,10 +176,5 @@ def expand_payload(json_text: Column | str) -> Column:
 def compact_payload(json_text: Column | str) -> Column:
     """Re-serialise a JSON value without white space outside strings,
     keeping key order, duplicates and non-ASCII text (null when invalid)."""
-    wrapped = F.concat(F.lit('{"v":'), _col(json_text), F.lit("}"))
-    return plain_unicode(F.from_json(wrapped, "v string")["v"])
-
-
-def is_json_object_text(text: Column | str) -> Column:
-    """Whether a compact JSON value text is an object."""
-    return _col(text).startswith("{")
+    wrapped = keep_numbers(F.concat(F.lit('{"v":'), _col(json_text), F.lit("}")))
+    return plain_unicode(unmarked(F.from_json(wrapped, "v string")["v"]))

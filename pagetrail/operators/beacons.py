@@ -19,17 +19,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagetrail.functions.columns import row_key
-from pagetrail.functions.json import plain_unicode
+from pagetrail.functions.json import (NUMBER_MARK, keep_numbers, mark_braced, only_value,
+                                      plain_unicode, unmarked)
 
 ACTION_TYPE = "struct<t: variant, p: string, v: string>"
-BEACON_SCHEMA = ("appid variant, mid variant, "
-                 f"sessions array<struct<sid: variant, pa: array<{ACTION_TYPE}>>>")
+BEACON_TYPE = ("struct<appid: variant, mid: variant, "
+               f"sessions: array<struct<sid: variant, pa: array<{ACTION_TYPE}>>>>")
 # Fallback for beacons whose pa arrays mix objects with other values, which
 # the typed parse above cannot convert: actions stay text and are parsed one
 # by one, non-objects becoming null elements at their positions.
 TEXT_ACTIONS_SCHEMA = "sessions array<struct<sid: variant, pa: array<string>>>"
 ACTION_SCHEMA = "t variant, p string, v string"
-BYTE_ORDER_MARK = "\ufeff"
 INTEGER_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
 
 # Outcome kinds.
@@ -45,7 +45,25 @@ def _json_type(v) -> F.Column:
 
 
 def _as_text(v) -> F.Column:
-    return F.variant_get(v, "$", "string")
+    return unmarked(F.variant_get(v, "$", "string"))
+
+
+def _is_string(v) -> F.Column:
+    return (_json_type(v) == "STRING") & ~F.variant_get(v, "$", "string").startswith(NUMBER_MARK)
+
+
+def _sid_text(v) -> F.Column:
+    """A session id as text; a number in plain decimal digits."""
+    text = _as_text(v)
+    digits = F.regexp_replace(text.try_cast("decimal(38,9)").cast("string"), r"\.?0+$", "")
+    return F.when(~_is_string(v) & text.rlike("[eE]"), F.coalesce(digits, text)).otherwise(text)
+
+
+def _parsed_lines(lines: DataFrame) -> DataFrame:
+    """Adds ``_text``, the line as it is parsed, and ``_j``, its beacon: null
+    unless the line is one JSON object."""
+    return lines.select("*", mark_braced(keep_numbers("value")).alias("_text")).select(
+        "*", only_value("_text", BEACON_TYPE).alias("_j"))
 
 
 def _parsed_sessions(value: F.Column, typed: F.Column) -> F.Column:
@@ -70,7 +88,8 @@ def _parsed_sessions(value: F.Column, typed: F.Column) -> F.Column:
 def _t_ok(action) -> F.Column:
     t_type = _json_type(action["t"])
     return t_type.isin(*INTEGER_TYPES) | ((t_type == "STRING")
-                                          & _as_text(action["t"]).rlike(r"^[0-9]+\z"))
+                                          & _as_text(action["t"]).rlike(r"^[0-9]+\z")
+                                          & _as_text(action["t"]).try_cast("bigint").isNotNull())
 
 
 def _v_ok(action) -> F.Column:
@@ -85,18 +104,16 @@ def beacon_outcomes(lines: DataFrame) -> DataFrame:
     appid, mid, sid, timestamp, page, other``.  Session markers have
     ``action_pos`` null or 0 and exist once per session with an id.
     """
-    value = F.col("value")
-    j = F.from_json(value, BEACON_SCHEMA)
-    line_level = (lines.where(value != "")
-                  .select("log_file", "line_no", "received_at", value, j.alias("j")))
-    bad_json = value.startswith(BYTE_ORDER_MARK) | F.json_object_keys(value).isNull()
-    line_reason = (F.when(_json_type("j.appid") != "STRING",
-                          F.when(bad_json, "bad_json").otherwise("no_appid"))
-                   .when(_json_type("j.mid") != "STRING", "no_mid"))
+    line_level = _parsed_lines(lines.where("value <> ''")
+                               .select("log_file", "line_no", "received_at", "value"))
+    line_reason = (F.when(F.col("_j").isNull(), "bad_json")
+                   .when(~_is_string("_j.appid"), "no_appid")
+                   .when(~_is_string("_j.mid"), "no_mid"))
     lines2 = line_level.select(
         "log_file", "line_no", "received_at", line_reason.alias("line_reason"),
-        _as_text("j.appid").alias("appid"), _as_text("j.mid").alias("mid"),
-        F.when(line_reason.isNull(), _parsed_sessions(value, F.col("j"))).alias("sessions"))
+        _as_text("_j.appid").alias("appid"), _as_text("_j.mid").alias("mid"),
+        F.when(line_reason.isNull(), _parsed_sessions(F.col("_text"), F.col("_j")))
+        .alias("sessions"))
 
     sessions = lines2.select(
         "*", F.posexplode_outer("sessions").alias("session_pos", "session")).drop("sessions")
@@ -108,7 +125,7 @@ def beacon_outcomes(lines: DataFrame) -> DataFrame:
         "log_file", "line_no", "received_at", "line_reason", "appid", "mid", "session_pos",
         F.when(F.col("session").isNotNull() & ~has_sid, "no_sid").alias("session_reason"),
         (F.col("session").isNotNull() & has_sid).alias("has_sid"),
-        _as_text(sid).alias("sid"),
+        _sid_text(sid).alias("sid"),
         F.when(F.col("session").isNotNull() & has_sid & pa_ok, pa).alias("pa"))
 
     actions = sessions2.select(
@@ -132,7 +149,7 @@ def beacon_outcomes(lines: DataFrame) -> DataFrame:
         kind.alias("kind"), reason.alias("reason"),
         "appid", "mid", "sid",
         F.when(_t_ok(F.col("a")), _as_text("a.t").try_cast("bigint")).alias("timestamp"),
-        F.col("a.p").alias("page"), plain_unicode(F.col("a.v")).alias("other"))
+        unmarked("a.p").alias("page"), plain_unicode(unmarked("a.v")).alias("other"))
     return out.where(F.col("kind").isNotNull())
 
 
@@ -141,21 +158,18 @@ def explode_sessions(lines: DataFrame) -> DataFrame:
     visitor: ``log_file, line_no, received_at, appid, mid, session_pos, sid,
     pa`` (``pa`` as ``struct<t, p, v>`` actions, null for non-objects).
     Empty lines and refused lines give no sessions."""
-    value = F.col("value")
-    j = F.from_json(value, BEACON_SCHEMA)
-    ok = (_json_type("j.appid") == "STRING") & (_json_type("j.mid") == "STRING")
-    parsed = (lines.where(value != "")
-              .select("log_file", "line_no", "received_at", value, j.alias("j"))
-              .where(ok))
+    parsed = _parsed_lines(lines.where("value <> ''")).where(
+        _is_string("_j.appid") & _is_string("_j.mid"))
     sessions = parsed.select(
-        "log_file", "line_no", "received_at", _as_text("j.appid").alias("appid"),
-        _as_text("j.mid").alias("mid"),
-        F.posexplode(_parsed_sessions(value, F.col("j"))).alias("session_pos", "session"))
+        "log_file", "line_no", "received_at", _as_text("_j.appid").alias("appid"),
+        _as_text("_j.mid").alias("mid"),
+        F.posexplode(_parsed_sessions(F.col("_text"), F.col("_j")))
+        .alias("session_pos", "session"))
     has_sid = _json_type("session.sid").isin("", "VOID") == F.lit(False)
     return sessions.where(F.col("session").isNotNull() & has_sid).select(
         "log_file", "line_no", "received_at", "appid", "mid",
         F.col("session_pos").cast("int").alias("session_pos"),
-        _as_text("session.sid").alias("sid"), F.col("session.pa").alias("pa"))
+        _sid_text("session.sid").alias("sid"), F.col("session.pa").alias("pa"))
 
 
 def flatten_events(sessions: DataFrame) -> DataFrame:
@@ -171,7 +185,8 @@ def flatten_events(sessions: DataFrame) -> DataFrame:
             .select("log_file", "line_no", "received_at", "session_pos",
                     F.col("action_pos").cast("int").alias("action_pos"), "appid", "mid", "sid",
                     _as_text("a.t").try_cast("bigint").alias("timestamp"),
-                    F.col("a.p").alias("page"), plain_unicode(F.col("a.v")).alias("other")))
+                    unmarked("a.p").alias("page"),
+                    plain_unicode(unmarked("a.v")).alias("other")))
 
 
 def flatten_beacons(lines: DataFrame) -> DataFrame:
@@ -257,9 +272,8 @@ def line_event_stats(lines: DataFrame) -> DataFrame:
     explode and no regrouping), so it also runs as a stateless step of a
     stream.  Columns: the input columns plus ``events`` and
     ``max_event_ts``; empty and refused lines have 0 events."""
-    value = F.col("value")
-    parsed = lines.select("*", F.from_json(value, BEACON_SCHEMA).alias("_j"))
-    line_ok = (_json_type("_j.appid") == "STRING") & (_json_type("_j.mid") == "STRING")
+    parsed = _parsed_lines(lines)
+    line_ok = _is_string("_j.appid") & _is_string("_j.mid")
 
     def session_times(s):
         sid_ok = _json_type(s["sid"]).isin("", "VOID") == F.lit(False)
@@ -270,7 +284,7 @@ def line_event_stats(lines: DataFrame) -> DataFrame:
         return F.when(sid_ok & F.coalesce(pa_ok, F.lit(False)), times) \
             .otherwise(F.array().cast("array<bigint>"))
 
-    sessions = F.when(line_ok, _parsed_sessions(value, F.col("_j")))
+    sessions = F.when(line_ok, _parsed_sessions(F.col("_text"), F.col("_j")))
     times = F.flatten(F.transform(sessions, session_times))
     stats = parsed.select("*", F.coalesce(times, F.array().cast("array<bigint>")).alias("_t"))
     return stats.select(*lines.columns, F.size("_t").cast("bigint").alias("events"),

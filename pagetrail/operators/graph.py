@@ -1,9 +1,9 @@
 """Graph algorithms: PageRank of page-transition graphs and connected
 components of visitors linked through shared session ids.
 
-Distributed iterations are a join plus an aggregate each; lineage is cut
-with reliable checkpoints in the session's checkpoint folder, so a lost
-executor recomputes at most one iteration and plans stay small.
+Both run as joins and aggregates over whole tables, whatever the size of a
+graph.  Lineage is cut with checkpoints in the session's checkpoint folder, so
+a lost executor costs a few rounds at most.
 """
 
 from __future__ import annotations
@@ -11,136 +11,71 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DAMPING = 0.85
-
-
-RANK_SCHEMA = "g bigint, node string, rank double, in_w bigint"
-# Largest graph (distinct edges) solved inside one task; larger graphs use
-# the distributed iteration.  An application's page graph has one edge per
-# distinct page pair, however much traffic produced it.
-LOCAL_GRAPH_LIMIT = 2_000_000
+from pagetrail.operators.components import link_components
 
-
-def _rank_one_graph(pdf, tol: float, max_iter: int):
-    """PageRank of one graph given as a pandas frame of edges (numpy)."""
-    import numpy as np
-    import pandas as pd
-
-    nodes, idx = np.unique(np.concatenate([pdf["src"].to_numpy(), pdf["dst"].to_numpy()]),
-                           return_inverse=True)
-    n = len(nodes)
-    src, dst = idx[: len(pdf)], idx[len(pdf):]
-    w = pdf["w"].to_numpy(dtype="float64")
-    out_w = np.bincount(src, weights=w, minlength=n)
-    p = w / out_w[src]
-    dangling = out_w == 0
-    r = np.full(n, 1.0 / n)
-    for _ in range(max_iter):
-        new = ((1 - DAMPING) / n
-               + DAMPING * (np.bincount(dst, weights=r[src] * p, minlength=n)
-                            + r[dangling].sum() / n))
-        delta = np.abs(new - r).max()
-        r = new
-        if delta < tol:
-            break
-    in_w = np.bincount(dst, weights=w, minlength=n)
-    return pd.DataFrame({"g": pdf["g"].iloc[0], "node": nodes, "rank": r,
-                         "in_w": in_w.astype("int64")})
+DAMPING = 0.85
+#: Rounds of PageRank that run in one job, between two checkpoints.
+ROUNDS_PER_JOB = 6
 
 
-def page_rank(edges: DataFrame, max_iter: int = 1000, tol: float = 1e-13,
-              local_limit: int = LOCAL_GRAPH_LIMIT) -> DataFrame:
+def page_rank(edges: DataFrame, tol: float = 1e-11) -> DataFrame:
     """PageRank per graph.
 
     ``edges``: ``g, src, dst, w`` (one row per distinct edge, weights summed,
     self loops kept).  Returns ``g, node, rank, in_w``.  Ranks of a graph sum
     to 1; mass of nodes without out-edges is spread evenly over the graph.
 
-    Graphs are independent, so Spark spreads them over tasks.  The size of
-    the largest graph is checked first: when every graph has at most
-    ``local_limit`` edges, each is solved inside its task with vectorised
-    numpy power iteration (``applyInPandas``); otherwise all graphs iterate
-    as distributed joins (:func:`page_rank_distributed`).
+    The iteration leaves that mass out and scales each graph's ranks at the
+    end, which gives the same ranks.  After each job the ranks are also scaled
+    so that what flows in and out of the graph balances; this removes the part
+    of the error that would fade most slowly.  It stops when no rank moves by
+    more than the share ``tol`` of itself within a job.
     """
     edges = edges.select(F.col("g").cast("bigint").alias("g"), "src", "dst",
                          F.col("w").cast("bigint").alias("w"))
-    largest = edges.groupBy("g").count().agg(F.max("count")).first()[0]
-    if largest is None:
-        return edges.sparkSession.createDataFrame([], RANK_SCHEMA)
-    if largest > local_limit:
-        return page_rank_distributed(edges, max_iter=max(max_iter, 200), tol=max(tol, 1e-10))
-    return edges.groupBy("g").applyInPandas(
-        lambda pdf: _rank_one_graph(pdf, tol, max_iter), RANK_SCHEMA)
-
-
-def page_rank_distributed(edges: DataFrame, max_iter: int = 200,
-                          tol: float = 1e-10) -> DataFrame:
-    """PageRank by power iteration over DataFrame joins, for graphs too large
-    for one task.  Each iteration is checkpointed (the rank table feeds both
-    the link join and the dangling-mass sum, so an uncut lineage would grow
-    exponentially), and iteration stops when no rank moves more than ``tol``.
-    """
-    out_w = edges.groupBy("g", "src").agg(F.sum("w").alias("out_weight"))
-    links = (edges.join(out_w, ["g", "src"])
-             .select("g", "src", "dst", (F.col("w") / F.col("out_weight")).alias("p"))
-             .checkpoint())
-    nodes = (edges.select("g", F.col("src").alias("node"))
-             .unionByName(edges.select("g", F.col("dst").alias("node"))).distinct())
-    sizes = nodes.groupBy("g").agg(F.count(F.lit(1)).alias("n"))
-    has_out = out_w.select("g", F.col("src").alias("node"), F.lit(True).alias("has_out"))
-    ranks = (nodes.join(sizes, "g").join(has_out, ["g", "node"], "left")
-             .select("g", "node", "n", F.coalesce("has_out", F.lit(False)).alias("has_out"),
-                     (F.lit(1.0) / F.col("n")).alias("rank"))
+    out = edges.groupBy("g", "src").agg(F.sum("w").alias("total"))
+    links = (edges.join(out, ["g", "src"])
+             .select("g", "src", "dst", (F.lit(DAMPING) * F.col("w") / F.col("total")).alias("p"))
              .checkpoint())
-    for _ in range(max_iter):
-        contrib = (links.join(ranks.select("g", F.col("node").alias("src"), "rank"),
-                              ["g", "src"])
-                   .groupBy("g", F.col("dst").alias("node"))
-                   .agg(F.sum(F.col("rank") * F.col("p")).alias("c")))
-        dangling = (ranks.where(~F.col("has_out")).groupBy("g")
-                    .agg(F.sum("rank").alias("d")))
-        rank = (F.lit(1 - DAMPING) / F.col("n")
-                + F.lit(DAMPING) * (F.coalesce("c", F.lit(0.0))
-                                    + F.coalesce("d", F.lit(0.0)) / F.col("n")))
-        new = (ranks.select("g", "node", "n", "has_out", F.col("rank").alias("old"))
-               .join(contrib, ["g", "node"], "left").join(dangling, "g", "left")
-               .select("g", "node", "n", "has_out", rank.alias("rank"),
-                       F.abs(rank - F.col("old")).alias("delta"))
-               .checkpoint())
-        delta = new.agg(F.max("delta")).first()[0]
-        ranks = new.drop("delta")
-        if delta is None or delta < tol:
+    nodes = (edges.select("g", F.col("src").alias("node"), F.lit(1).alias("leaves"),
+                          F.lit(0).cast("bigint").alias("in_w"))
+             .unionByName(edges.select("g", F.col("dst").alias("node"), F.lit(0).alias("leaves"),
+                                       F.col("w").alias("in_w")))
+             .groupBy("g", "node").agg(F.max("leaves").alias("leaves"),
+                                       F.sum("in_w").alias("in_w")).checkpoint())
+    ranks = nodes.select("g", "node", F.lit(1 / (1 - DAMPING)).alias("x"))
+    while True:
+        x = ranks
+        for _ in range(ROUNDS_PER_JOB):
+            moved = links.join(x.withColumnRenamed("node", "src"), ["g", "src"]).select(
+                "g", F.col("dst").alias("node"), (F.col("x") * F.col("p")).alias("x"))
+            x = (moved.unionByName(nodes.select("g", "node", F.lit(1.0).alias("x")))
+                 .groupBy("g", "node").agg(F.sum("x").alias("x")))
+        after = (nodes.join(x, ["g", "node"])
+                 .join(ranks.withColumnRenamed("x", "before"), ["g", "node"]).checkpoint())
+        balance = after.groupBy("g").agg((F.count(F.lit(1)) / F.sum(
+            F.col("x") * (1 - F.lit(DAMPING) * F.col("leaves")))).alias("scale"))
+        after = after.join(balance, "g").withColumn("x", F.col("x") * F.col("scale"))
+        ranks = after.select("g", "node", "x")
+        moved_most = after.agg(F.max(F.abs(F.col("x") / F.col("before") - 1))).first()[0]
+        if moved_most is None or moved_most <= tol:
             break
-    in_w = edges.groupBy("g", F.col("dst").alias("node")).agg(F.sum("w").alias("in_w"))
-    return (ranks.join(in_w, ["g", "node"], "left")
-            .select("g", "node", "rank", F.coalesce("in_w", F.lit(0)).cast("bigint")
-                    .alias("in_w")))
+    sums = after.groupBy("g").agg(F.sum("x").alias("sum"))
+    return after.join(sums, "g").select("g", "node", (F.col("x") / F.col("sum")).alias("rank"),
+                                        "in_w")
 
 
-def connected_components(memberships: DataFrame, max_iter: int = 100) -> DataFrame:
+def connected_components(memberships: DataFrame) -> DataFrame:
     """Components of members linked through shared groups.
 
     ``memberships``: ``member, grp`` pairs (a member links to every other
     member of any group it belongs to).  Returns ``member, component`` where
-    the component is named by its smallest member.  Each round gives every
-    group the smallest label among its members and every member the
-    smallest label among its groups: a hash-min propagation whose rounds
-    are aggregates, never all pairs inside a group.
+    the component is named by its smallest member.  Each member is linked to
+    the smallest member of each of its groups, never to all of them; a null
+    group links nobody.
     """
-    pairs = memberships.select("member", "grp").distinct().checkpoint()
-    labels = pairs.select("member").distinct().select("member",
-                                                      F.col("member").alias("label"))
-    for i in range(1, max_iter + 1):
-        grp_min = (pairs.join(labels, "member").groupBy("grp")
-                   .agg(F.min("label").alias("glabel")))
-        new = (pairs.join(grp_min, "grp").groupBy("member")
-               .agg(F.min("glabel").alias("label")))
-        new = new.join(labels.select("member", F.col("label").alias("old")), "member") \
-            .select("member", F.least("label", "old").alias("label"),
-                    (F.col("label") < F.col("old")).alias("changed"))
-        new = new.checkpoint()
-        changed = new.where("changed").limit(1).count()
-        labels = new.select("member", "label")
-        if changed == 0:
-            break
-    return labels.select("member", F.col("label").alias("component"))
+    pairs = memberships.select("member", "grp").where("member is not null").distinct()
+    least = pairs.where("grp is not null").groupBy("grp").agg(F.min("member").alias("least"))
+    links = pairs.join(least, "grp", "left").select(
+        F.col("member").alias("a"), F.coalesce("least", "member").alias("b"))
+    return link_components(links).withColumnRenamed("node", "member")

@@ -65,7 +65,9 @@ def merge_events(events: DataFrame) -> DataFrame:
                                     F.col("ord").alias("ord"))).alias("parts"),
             n_events.alias("events")]
     if has_written:
-        aggs.append(F.max("written_at").alias("written_at"))
+        # Of the latest event, the first time it was written: repeating an event changes nothing.
+        aggs.append(F.max_by("written_at", F.struct("ord", -F.unix_micros("written_at")))
+                    .alias("written_at"))
     grouped = events.groupBy("row_key").agg(*aggs)
 
     def entries(part):

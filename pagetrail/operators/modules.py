@@ -111,20 +111,16 @@ def menu_cooccurrence(events: DataFrame, apps: DataFrame) -> DataFrame:
     Each (app, day, visitor) set of distinct menus gives every unordered pair
     once; ``visitor_days`` counts the sets holding both menus.  The set is
     built first (it is bounded by the application's menu vocabulary, not by
-    traffic), pairs come from it with array functions, and the pair counts
-    are combined map-side before the shuffle.
+    traffic); its pairs stream out of two explodes and are combined map-side
+    before the shuffle.
     """
     sets = (module_events(events)
             .groupBy("appid", day_number("timestamp").alias("day_num"), "mid")
             .agg(F.array_sort(F.collect_set("ctpmenu")).alias("menus")))
-    menus = F.col("menus")
-    pairs = F.flatten(F.transform(menus, lambda x, i: F.transform(
-        F.slice(menus, i + 2, F.greatest(F.size(menus), F.lit(1))),
-        lambda y: F.struct(x.alias("menu_a"), y.alias("menu_b")))))
-    counted = (sets.where(F.size(menus) >= 2)
-               .select("appid", F.explode(pairs).alias("p"))
-               .groupBy("appid", F.col("p.menu_a").alias("menu_a"),
-                        F.col("p.menu_b").alias("menu_b"))
+    counted = (sets.select("appid", "menus", F.posexplode("menus").alias("i", "menu_a"))
+               .select("appid", "menu_a", F.explode(F.slice("menus", F.col("i") + 2, F.size("menus")))
+                       .alias("menu_b"))
+               .groupBy("appid", "menu_a", "menu_b")
                .agg(F.count(F.lit(1)).alias("visitor_days")))
     return resolve_apps(counted, apps).select("app_id", "menu_a", "menu_b", "visitor_days")
 

@@ -237,6 +237,29 @@ def inactivity_sessions(events: DataFrame, apps: DataFrame, gap_ms: int = 1_800_
                  F.count_distinct("sid").alias("client_sids")))
 
 
+def session_windows_by_sid(events: DataFrame, apps: DataFrame,
+                           gap_ms: int = 1_800_000) -> DataFrame:
+    """Client sessions (application, visitor, sid) split where the user paused
+    for more than ``gap_ms``.
+
+    One row per window with its number, the session's number of windows, first
+    and last event time, the pause before it, events and page loads.
+    """
+    key = ["app_id", "mid", "sid"]
+    resolved = resolve_apps(events.select("appid", "mid", "sid", "timestamp", "e"), apps)
+    windows = (gap_session_starts(resolved, key, gap_ms)
+               .groupBy(*key, F.col("session_start").alias("start_ts"))
+               .agg(F.max("timestamp").alias("end_ts"), F.count(F.lit(1)).alias("events"),
+                    F.count(F.when(_is_load(), 1)).alias("pageviews")))
+    session = Window.partitionBy(*key)
+    in_time = session.orderBy("start_ts")
+    return windows.select(
+        *key, F.row_number().over(in_time).cast("bigint").alias("window_no"),
+        F.count(F.lit(1)).over(session).alias("windows"), "start_ts", "end_ts",
+        (F.col("start_ts") - F.lag("end_ts").over(in_time)).alias("pause_ms"), "events",
+        "pageviews")
+
+
 # ------------------------------------------------------------- funnels
 
 

@@ -224,15 +224,10 @@ def visitor_app_overlap(events: DataFrame, apps: DataFrame) -> DataFrame:
     per_app = resolve_apps(events.select("appid", "mid").distinct(), apps) \
         .select("app_id", "mid")
     app_sizes = per_app.groupBy("app_id").agg(F.count(F.lit(1)).alias("n"))
-    sets = (per_app.groupBy("mid").agg(F.array_sort(F.collect_set("app_id")).alias("a"))
-            .where(F.size("a") >= 2))
-    a = F.col("a")
-    pairs = F.flatten(F.transform(a, lambda x, i: F.transform(
-        F.slice(a, i + 2, F.greatest(F.size(a), F.lit(1))),
-        lambda y: F.struct(x.alias("app_a"), y.alias("app_b")))))
-    shared = (sets.select(F.explode(pairs).alias("p"))
-              .groupBy(F.col("p.app_a").alias("app_a"), F.col("p.app_b").alias("app_b"))
-              .agg(F.count(F.lit(1)).alias("shared")))
+    sets = per_app.groupBy("mid").agg(F.array_sort(F.collect_set("app_id")).alias("a"))
+    shared = (sets.select("a", F.posexplode("a").alias("i", "app_a"))
+              .select("app_a", F.explode(F.slice("a", F.col("i") + 2, F.size("a"))).alias("app_b"))
+              .groupBy("app_a", "app_b").agg(F.count(F.lit(1)).alias("shared")))
     sa = app_sizes.select(F.col("app_id").alias("app_a"), F.col("n").alias("na"))
     sb = app_sizes.select(F.col("app_id").alias("app_b"), F.col("n").alias("nb"))
     return (shared.join(sa, "app_a").join(sb, "app_b")

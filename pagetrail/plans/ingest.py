@@ -21,6 +21,7 @@ from pagetrail.operators.event_lines import parse_event_lines
 from pagetrail.operators.merge import FIXED_COLUMNS, keyed_beacon_events
 from pagetrail.plans.archive import run_timestamp
 from pagetrail.plans.store import upsert_events
+from pagetrail.session import path_exists
 
 
 def ingest_beacon_lines(spark: SparkSession, lines: DataFrame, store_path: str,
@@ -32,13 +33,27 @@ def ingest_beacon_lines(spark: SparkSession, lines: DataFrame, store_path: str,
     outcome_path = f"{work_dir}/outcomes"
     beacon_outcomes(lines).write.mode("errorifexists").parquet(outcome_path)
     outcomes = spark.read.parquet(outcome_path)
-    rejects_of(outcomes).withColumn("rejected_at", F.lit(run_time).cast("timestamp")) \
-        .write.mode("append").parquet(rejects_path)
+    _add_rejects(spark, rejects_of(outcomes), rejects_path,
+                 ["log_file", "line_no", "session_pos", "action_pos"], run_time)
     events = keyed_beacon_events(events_of(outcomes)) \
         .withColumn("written_at", F.lit(run_time).cast("timestamp"))
     upsert_events(spark, events, store_path, f"{work_dir}/merged")
 
 
+def _add_rejects(spark: SparkSession, rejects: DataFrame, path: str, key: list[str],
+                 run_time: _dt.datetime) -> None:
+    """Append the refusals that are not listed yet, so that a rerun adds none."""
+    new = rejects.withColumn("rejected_at", F.lit(run_time).cast("timestamp"))
+    if path_exists(spark, path):
+        listed = spark.read.schema(new.schema).parquet(path).select(
+            *[F.col(k).alias(f"_{k}") for k in key])
+        same = F.lit(True)
+        for k in key:
+            same = same & F.col(k).eqNullSafe(F.col(f"_{k}"))
+        new = new.join(listed, same, "left_anti")
+    new.write.mode("append").parquet(path)
+
+
 def event_line_order() -> F.Column:
     """Table order of event lines: file, then row inside the file.  Shaped
     like the beacon order so both sources merge into one store."""
@@ -67,10 +82,9 @@ def ingest_event_lines(spark: SparkSession, lines: DataFrame, store_path: str,
         F.col("ok") & F.col("attrs").isNull(), "payload_not_object").otherwise(F.col("reason")))
     parsed.write.mode("errorifexists").parquet(parsed_path)
     parsed = spark.read.parquet(parsed_path)
-    (parsed.where(F.col("reason").isNotNull())
-     .select("_file", "_row", "raw", "reason",
-             F.lit(run_time).cast("timestamp").alias("rejected_at"))
-     .write.mode("append").parquet(rejects_path))
+    _add_rejects(spark, parsed.where(F.col("reason").isNotNull())
+                 .select("_file", "_row", "raw", "reason"), rejects_path, ["_file", "_row"],
+                 run_time)
     accepted = parsed.where(F.col("reason").isNull())
     events = accepted.select(
         row_key("appid", "mid", "page", "timestamp").alias("row_key"), *FIXED_COLUMNS,

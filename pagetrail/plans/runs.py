@@ -340,6 +340,15 @@ def inactivity_sessions(spark: SparkSession, base: str, gap_ms: int = 1_800_000)
     return sessions.inactivity_sessions(*_events_apps(spark, base), gap_ms=gap_ms)
 
 
+def session_windows_by_sid(spark: SparkSession, base: str,
+                           gap_ms: int = 1_800_000) -> DataFrame:
+    """Pauses inside client sessions, over the store and the long-lived tabs."""
+    t = Tables(spark, base)
+    columns = ["appid", "mid", "sid", "timestamp", "e"]
+    events = t.page_events().select(*columns).unionByName(t.open_tab_events().select(*columns))
+    return sessions.session_windows_by_sid(events, t.apps(), gap_ms)
+
+
 def funnel_conversion(spark: SparkSession, base: str, app_id: int | None = None,
                       steps: list[str] | None = None) -> DataFrame:
     """Funnel over the given steps; by default the busiest app's three most

@@ -16,6 +16,8 @@ SCHEMAS = {
     "page_events": ("row_key string, appid string, mid string, sid string, page string, "
                     "timestamp bigint, other string, e string, bv string, ctpmenu string, "
                     "attrs map<string,string>, written_at timestamp"),
+    "open_tab_events": ("event_id bigint, appid string, mid string, sid string, page string, "
+                        "timestamp bigint, e string"),
     "apps": "app_id bigint, app_name string, app_url string, department_id int",
     "page_catalog": "page_url string, app_id bigint",
     "archive_numeric": ("name string, app_id bigint, date1 string, date2 string, period int, "

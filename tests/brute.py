@@ -15,8 +15,19 @@ class Pairs(list):
     """A JSON object as its ordered (key, value) pairs, duplicates kept."""
 
 
+class Number:
+    """A JSON number with a fraction or exponent, as it was written."""
+
+    def __init__(self, text: str):
+        self.text = text
+
+
+def _refuse(name: str):
+    raise ValueError(name)
+
+
 def loads(text: str):
-    return json.loads(text, object_pairs_hook=Pairs)
+    return json.loads(text, object_pairs_hook=Pairs, parse_float=Number, parse_constant=_refuse)
 
 
 def dump(v) -> str:
@@ -25,6 +36,8 @@ def dump(v) -> str:
                               for k, x in v) + "}"
     if isinstance(v, list):
         return "[" + ",".join(dump(x) for x in v) + "]"
+    if isinstance(v, Number):
+        return v.text
     if v is True:
         return "true"
     if v is False:
@@ -100,7 +113,8 @@ def outcomes(lines: list[dict]):
                     continue
                 t = get(action, "t")
                 v = get(action, "v")
-                t_ok = is_int(t) or (isinstance(t, str) and re.fullmatch(r"[0-9]+", t))
+                t_ok = ((is_int(t) or (isinstance(t, str) and re.fullmatch(r"[0-9]+", t)))
+                        and -1 << 63 <= int(t) < 1 << 63)
                 if not t_ok:
                     yield "reject", {**base, "session_pos": si, "action_pos": ai,
                                      "reason": "bad_t"}
@@ -179,7 +193,7 @@ def deep_values(v, key: str, acc: list) -> list:
 def scalar_text(v):
     if isinstance(v, str):
         return v
-    if isinstance(v, bool) or is_int(v) or isinstance(v, float):
+    if isinstance(v, bool) or is_int(v) or isinstance(v, Number):
         return dump(v)
     return None
 
