@@ -60,6 +60,14 @@ def local_time(ts_ms: Column | str, tz: str) -> Column:
     return F.convert_timezone(F.lit("UTC"), F.lit(tz), utc_wall)
 
 
+def wall_clock_ms(ts_ms: Column | str, tz: str) -> Column:
+    """The wall clock of zone ``tz`` as epoch milliseconds, so that its UTC day is the local day."""
+    local = local_time(ts_ms, tz)
+    return (F.unix_date(F.to_date(local)).cast("bigint") * MS_PER_DAY + F.hour(local) * MS_PER_HOUR
+            + F.minute(local) * MS_PER_MINUTE
+            + F.second(local) * 1000 + F.pmod(_col(ts_ms), F.lit(1000)))
+
+
 def local_day(ts_ms: Column | str, tz: str) -> Column:
     """Day ``yyyyMMdd`` of an epoch-millisecond time in time zone ``tz``."""
     if tz.upper() in ("UTC", "Z", "ETC/UTC", "GMT"):
@@ -75,11 +83,6 @@ def week_monday(day_num: Column | str) -> Column:
     return F.date_format(F.date_sub(d, back), "yyyyMMdd")
 
 
-def day_label_to_number(label: Column | str) -> Column:
-    """Inverse of :func:`day_label`."""
-    return F.unix_date(F.to_date(_col(label), "yyyyMMdd"))
-
-
 def utc_minute(ts_ms: Column | str) -> Column:
     """The UTC minute holding an epoch-millisecond time, as TIMESTAMP."""
     return F.timestamp_millis(F.floor(_col(ts_ms) / MS_PER_MINUTE) * MS_PER_MINUTE)

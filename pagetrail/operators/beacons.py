@@ -18,7 +18,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagetrail.functions.columns import row_key
 from pagetrail.functions.json import (NUMBER_MARK, keep_numbers, mark_braced, only_value,
                                       plain_unicode, unmarked)
 
@@ -248,11 +247,6 @@ def ingest_quality_by_file(lines: DataFrame) -> DataFrame:
                     "first_received", "last_received"))
 
 
-def with_row_key(events: DataFrame) -> DataFrame:
-    """Add the store's ``row_key`` to flattened events."""
-    return events.withColumn("row_key", row_key("appid", "mid", "page", "timestamp"))
-
-
 def duplicate_beacons(lines: DataFrame) -> DataFrame:
     """Beacon lines received more than once with byte-identical text."""
     # Lines are grouped by their MD5 digest rather than their text, so the

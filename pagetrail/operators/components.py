@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pagetrail.session import written
+
 
 def link_components(links: DataFrame) -> DataFrame:
     """``node, component`` for every node of ``links`` (columns ``a, b``).
@@ -17,11 +19,12 @@ def link_components(links: DataFrame) -> DataFrame:
     together with itself.  The number of rounds grows with the logarithm of the
     longest chain, and there is no limit on it.  Minima are aggregated before
     the join back, so a node with very many links is combined map-side and its
-    rows can be split by adaptive skew handling.  Each round is checkpointed.
+    rows can be split by adaptive skew handling.  Each round is written and
+    read again, so plans stay small and their sizes true.
     """
     links = links.select("a", "b").where("a is not null and b is not null")
     nodes = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    stars = _larger_first(links).distinct().checkpoint()
+    stars = written(_larger_first(links).distinct(), "stars")
     mark = _fingerprint(stars)
     while True:
         both = stars.unionByName(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -31,7 +34,7 @@ def link_components(links: DataFrame) -> DataFrame:
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         small = (large.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
                  .unionByName(least.select("a", F.col("m").alias("b"))))
-        stars = _larger_first(small).distinct().checkpoint()
+        stars = written(_larger_first(small).distinct(), "stars")
         last, mark = mark, _fingerprint(stars)
         if mark == last:
             break

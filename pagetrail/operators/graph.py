@@ -2,8 +2,8 @@
 components of visitors linked through shared session ids.
 
 Both run as joins and aggregates over whole tables, whatever the size of a
-graph.  Lineage is cut with checkpoints in the session's checkpoint folder, so
-a lost executor costs a few rounds at most.
+graph.  Every few rounds the result is written below the session's checkpoint
+folder, so a lost executor costs a few rounds at most.
 """
 
 from __future__ import annotations
@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagetrail.operators.components import link_components
+from pagetrail.session import written
 
 DAMPING = 0.85
-#: Rounds of PageRank that run in one job, between two checkpoints.
+#: Rounds of PageRank that run in one job.
 ROUNDS_PER_JOB = 6
 
 
@@ -34,15 +35,15 @@ def page_rank(edges: DataFrame, tol: float = 1e-11) -> DataFrame:
     edges = edges.select(F.col("g").cast("bigint").alias("g"), "src", "dst",
                          F.col("w").cast("bigint").alias("w"))
     out = edges.groupBy("g", "src").agg(F.sum("w").alias("total"))
-    links = (edges.join(out, ["g", "src"])
-             .select("g", "src", "dst", (F.lit(DAMPING) * F.col("w") / F.col("total")).alias("p"))
-             .checkpoint())
+    links = written(edges.join(out, ["g", "src"]).select(
+        "g", "src", "dst", (F.lit(DAMPING) * F.col("w") / F.col("total")).alias("p")), "links")
     nodes = (edges.select("g", F.col("src").alias("node"), F.lit(1).alias("leaves"),
                           F.lit(0).cast("bigint").alias("in_w"))
              .unionByName(edges.select("g", F.col("dst").alias("node"), F.lit(0).alias("leaves"),
                                        F.col("w").alias("in_w")))
              .groupBy("g", "node").agg(F.max("leaves").alias("leaves"),
-                                       F.sum("in_w").alias("in_w")).checkpoint())
+                                       F.sum("in_w").alias("in_w")))
+    nodes = written(nodes, "nodes")
     ranks = nodes.select("g", "node", F.lit(1 / (1 - DAMPING)).alias("x"))
     while True:
         x = ranks
@@ -51,8 +52,8 @@ def page_rank(edges: DataFrame, tol: float = 1e-11) -> DataFrame:
                 "g", F.col("dst").alias("node"), (F.col("x") * F.col("p")).alias("x"))
             x = (moved.unionByName(nodes.select("g", "node", F.lit(1.0).alias("x")))
                  .groupBy("g", "node").agg(F.sum("x").alias("x")))
-        after = (nodes.join(x, ["g", "node"])
-                 .join(ranks.withColumnRenamed("x", "before"), ["g", "node"]).checkpoint())
+        after = written(nodes.join(x, ["g", "node"]).join(
+            ranks.withColumnRenamed("x", "before"), ["g", "node"]), "ranks")
         balance = after.groupBy("g").agg((F.count(F.lit(1)) / F.sum(
             F.col("x") * (1 - F.lit(DAMPING) * F.col("leaves")))).alias("scale"))
         after = after.join(balance, "g").withColumn("x", F.col("x") * F.col("scale"))

@@ -14,7 +14,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagetrail.functions.columns import MS_PER_DAY
+from pagetrail.functions.columns import MS_PER_DAY, wall_clock_ms
 from pagetrail.operators.apps import app_lookup
 from pagetrail.operators.modules import module_blob, visitor_hits_by_url
 from pagetrail.operators.visitors import (daily_counts_by_url, daily_visitor_metrics,
@@ -22,25 +22,30 @@ from pagetrail.operators.visitors import (daily_counts_by_url, daily_visitor_met
 from pagetrail.plans import archive
 
 
-def unmatched_hosts(events: DataFrame, apps: DataFrame) -> DataFrame:
-    """Event URLs with no application: ``appid, events``."""
-    return (events.select("appid").join(app_lookup(apps), "appid", "left_anti")
-            .groupBy("appid").agg(F.count(F.lit(1)).alias("events")))
+def restrict_days(events: DataFrame, first_day: str | None, last_day: str | None,
+                  tz: str = "UTC") -> DataFrame:
+    """Events whose day in zone ``tz`` lies in ``[first_day, last_day]`` (``yyyyMMdd``).
 
-
-def restrict_days(events: DataFrame, first_day: str | None, last_day: str | None) -> DataFrame:
-    """Events whose UTC day lies in ``[first_day, last_day]`` (``yyyyMMdd``).
-
-    Expressed on the raw timestamp so the bounds reach the Parquet scan.
+    Their timestamps become the zone's wall clock, so that all daily figures
+    count its days.  Bounds on the stored timestamp, and on the store's
+    ``date`` partitions where events have that column, reach the Parquet scan.
     """
-    out = events
-    if first_day:
-        lo = int(_day_number(first_day)) * MS_PER_DAY
-        out = out.where(F.col("timestamp") >= lo)
-    if last_day:
-        hi = (int(_day_number(last_day)) + 1) * MS_PER_DAY
-        out = out.where(F.col("timestamp") < hi)
-    return out
+    zoned = tz.upper() != "UTC"
+    bounds = []
+    for label, later in ((first_day, False), (last_day, True)):
+        if label:
+            day = _day_number(label) + (zoned if later else -zoned)  # zones are within a day of UTC
+            name = (_dt.date(1970, 1, 1) + _dt.timedelta(days=day)).strftime("%Y%m%d")
+            bounds.append(F.col("timestamp") < (day + 1) * MS_PER_DAY if later
+                          else F.col("timestamp") >= day * MS_PER_DAY)
+            if "date" in events.columns:
+                bounds.append(F.col("date") <= name if later else F.col("date") >= name)
+    for bound in bounds:
+        events = events.where(bound)
+    if not zoned:
+        return events
+    events = events.withColumn("timestamp", wall_clock_ms("timestamp", tz))
+    return restrict_days(events.drop("date"), first_day, last_day)
 
 
 def _day_number(label: str) -> int:
@@ -51,14 +56,15 @@ def _day_number(label: str) -> int:
 def visitor_report(spark: SparkSession, events: DataFrame, apps: DataFrame,
                    catalog_path: str, archive_path: str, work_dir: str,
                    run_time: _dt.datetime | None = None,
-                   first_day: str | None = None, last_day: str | None = None) -> DataFrame:
+                   first_day: str | None = None, last_day: str | None = None,
+                   tz: str = "UTC") -> DataFrame:
     """Register new pages and archive the daily visitor numbers.
 
     Returns the rows this run added to the numeric archive.  Unknown event
-    URLs go to ``<work_dir>/unknown_apps``.
+    URLs go to ``<work_dir>/unknown_apps``.  Days are those of zone ``tz``.
     """
     run_time = run_time or archive.run_timestamp()
-    events = restrict_days(events, first_day, last_day)
+    events = restrict_days(events, first_day, last_day, tz)
     pages = distinct_pages(events, apps).select("page_url", "app_id")
     archive.register_pages(spark, pages, catalog_path, f"{work_dir}/new_pages")
     # The per-URL daily counts are small (URLs x days) and feed both the
@@ -78,14 +84,15 @@ def visitor_report(spark: SparkSession, events: DataFrame, apps: DataFrame,
 def module_report(spark: SparkSession, events: DataFrame, apps: DataFrame,
                   blob_archive_path: str, work_dir: str,
                   run_time: _dt.datetime | None = None,
-                  first_day: str | None = None, last_day: str | None = None) -> DataFrame:
+                  first_day: str | None = None, last_day: str | None = None,
+                   tz: str = "UTC") -> DataFrame:
     """Archive one menu-use document per application and day not archived yet.
 
     Returns the rows this run added.  Unknown event URLs go to
-    ``<work_dir>/unknown_apps``.
+    ``<work_dir>/unknown_apps``.  Days are those of zone ``tz``.
     """
     run_time = run_time or archive.run_timestamp()
-    events = restrict_days(events, first_day, last_day)
+    events = restrict_days(events, first_day, last_day, tz)
     # Menu events per URL, day, menu and visitor feed both the documents and
     # the unknown-host report, so they are aggregated once.
     hits = visitor_hits_by_url(events).persist(StorageLevel.MEMORY_AND_DISK)
@@ -98,4 +105,3 @@ def module_report(spark: SparkSession, events: DataFrame, apps: DataFrame,
     finally:
         hits.unpersist()
     return added
-

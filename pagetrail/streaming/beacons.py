@@ -36,6 +36,7 @@ from pagetrail.operators.merge import keyed_beacon_events
 from pagetrail.operators.sessions import gap_session_starts
 from pagetrail.plans.archive import run_timestamp
 from pagetrail.plans.store import read_store, upsert_events
+from pagetrail.session import path_exists
 from pagetrail.sources.tables import SCHEMAS
 
 LINE_SCHEMA = SCHEMAS["beacon_lines"]
@@ -56,10 +57,13 @@ class View:
 
     ``compute(store_rows, apps)`` returns the view rows for the given store
     rows, with a ``slice_col`` column naming the partition each row belongs
-    to; ``slice_of(events)`` gives the same column for new events.
+    to; ``slice_of(events)`` gives the same column for new events.  ``schema``
+    names the view's columns.  Every refreshed slice also holds a marker row, so
+    that one whose last result is gone is replaced too.
     """
     path: str
     compute: Callable[[DataFrame, DataFrame], DataFrame]
+    schema: str
     slice_col: str = "date"
     slice_of: Callable[[DataFrame], F.Column] = field(
         default=lambda df: event_day("timestamp"))
@@ -76,12 +80,17 @@ class View:
         else:
             store = store.withColumn(self.slice_col, self.slice_of(store))
             rows = store.join(touched, self.slice_col, "left_semi")
-        (self.compute(rows, apps).write.mode("overwrite")
+        result = self.compute(rows, apps).withColumn("present", F.lit(True)).unionByName(
+            touched.withColumn("present", F.lit(False)), allowMissingColumns=True)
+        (result.write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(self.slice_col).parquet(self.path))
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.path).drop(self.slice_col)
+        if not path_exists(spark, self.path):
+            return spark.createDataFrame([], self.schema)
+        return (spark.read.schema(f"{self.schema}, present boolean").parquet(self.path)
+                .where("present").drop("present", self.slice_col))
 
 
 def process_batch(spark: SparkSession, lines: DataFrame, batch_id: int, store_path: str,
@@ -146,7 +155,8 @@ def pageviews_per_minute_view(path: str, late_after_ms: int = 600_000) -> View:
                         F.count(F.when(late, 1)).alias("late_pageviews")))
         return resolve_apps(grouped, apps).select("date", "app_id", "minute", "pageviews",
                                                   "late_pageviews")
-    return View(path, compute)
+    return View(path, compute, "app_id bigint, minute timestamp, pageviews bigint, "
+                               "late_pageviews bigint")
 
 
 def daily_unique_visitors_view(path: str) -> View:
@@ -158,7 +168,8 @@ def daily_unique_visitors_view(path: str) -> View:
                         F.count(F.lit(1)).alias("pageviews")))
         return resolve_apps(grouped, apps).select(
             "date", "app_id", F.col("date").alias("day"), "visitors", "sessions", "pageviews")
-    return View(path, compute)
+    return View(path, compute, "app_id bigint, day string, visitors bigint, sessions bigint, "
+                               "pageviews bigint")
 
 
 def module_hits_view(path: str) -> View:
@@ -170,7 +181,8 @@ def module_hits_view(path: str) -> View:
                         F.count_distinct("mid").alias("visitors")))
         return resolve_apps(grouped, apps).select(
             "date", "app_id", F.col("date").alias("day"), "menu", "hits", "visitors")
-    return View(path, compute)
+    return View(path, compute, "app_id bigint, day string, menu string, hits bigint, "
+                               "visitors bigint")
 
 
 def session_windows_view(path: str, gap_ms: int = 1_800_000, buckets: int = 64) -> View:
@@ -192,7 +204,9 @@ def session_windows_view(path: str, gap_ms: int = 1_800_000, buckets: int = 64)
                 .agg(F.max("timestamp").alias("end_ts"),
                      F.count(F.lit(1)).alias("events"),
                      F.count(F.when(_is_load(), 1)).alias("pageviews")))
-    return View(path, compute, slice_col="visitor_bucket", slice_of=bucket_of)
+    return View(path, compute, "app_id bigint, mid string, start_ts bigint, end_ts bigint, "
+                               "events bigint, pageviews bigint",
+                slice_col="visitor_bucket", slice_of=bucket_of)
 
 
 # ------------------------------------------------------- late-line monitor

@@ -7,6 +7,7 @@ from __future__ import annotations
 import hashlib
 import json
 import re
+from decimal import Decimal
 
 import pyarrow.parquet as pq
 
@@ -127,7 +128,8 @@ def outcomes(lines: list[dict]):
                 yield "event", {
                     **base, "received_at": line["received_at"], "session_pos": si,
                     "action_pos": ai, "appid": get(doc, "appid"), "mid": get(doc, "mid"),
-                    "sid": sid if isinstance(sid, str) else dump(sid),
+                    "sid": sid if isinstance(sid, str) else
+                    format(Decimal(sid.text), "f") if isinstance(sid, Number) else dump(sid),
                     "timestamp": int(t), "page": p if isinstance(p, str) or p is None
                     else dump(p), "other": dump(v)}
 

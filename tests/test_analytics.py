@@ -1,6 +1,8 @@
 """Graphs, approximate aggregates, funnels and skew-safe sessionisation."""
 
 import collections
+import random
+
 import duckdb
 import numpy as np
 
@@ -47,17 +49,44 @@ def test_page_rank_solves_the_linear_system(spark, mid_dir):
         assert abs(sum(by_app[app].values()) - 1.0) < 1e-9
 
 
-def test_distributed_page_rank_agrees(spark):
-    # Made-up graphs: a cycle with a dangling page and a self loop.
-    rows = [(1, "a", "b", 2), (1, "b", "c", 1), (1, "c", "a", 1), (1, "b", "d", 1),
-            (2, "x", "x", 3), (2, "x", "y", 1)]
-    edges = spark.createDataFrame(rows, "g bigint, src string, dst string, w bigint")
-    local = {(r["g"], r["node"]): r["rank"] for r in graph.page_rank(edges).collect()}
-    dist = {(r["g"], r["node"]): r["rank"]
-            for r in graph.page_rank_distributed(edges, tol=1e-12).collect()}
-    assert local.keys() == dist.keys()
-    for k in local:
-        assert abs(local[k] - dist[k]) < 1e-9
+def test_pages_without_links_share_their_rank(spark):
+    edges = [(1, "a", "b", 3), (1, "a", "c", 1), (1, "b", "b", 2), (2, "x", "y", 1)]
+    got = {(r["g"], r["node"]): r["rank"] for r in graph.page_rank(
+        spark.createDataFrame(edges, "g int, src string, dst string, w int")).collect()}
+    want = dict.fromkeys(got, 0.3)
+    size = {1: 3, 2: 2}
+    for _ in range(300):
+        spread = {g: sum(want[g, n] for n in ns) for g, ns in ((1, "c"), (2, "y"))}
+        new = {(g, n): (0.15 + 0.85 * spread[g]) / size[g] for g, n in want}
+        for g, s, d, w in edges:
+            new[g, d] += 0.85 * want[g, s] * w / sum(e[3] for e in edges if e[:2] == (g, s))
+        want = new
+    assert all(abs(got[k] - want[k]) < 1e-9 for k in want)
+
+
+def test_session_windows_match_a_walk(spark):
+    r = random.Random(3)
+    rows = [("u", r.choice("ab"), r.choice(["s", "S"]), r.randrange(0, 3000) * 60_000,
+             r.choice(["pageload", None])) for _ in range(150)]
+    events = spark.createDataFrame(rows + [("u", "c", "s", k, "x") for k in (0, 1_800_000, 3_600_001)],
+                                   "appid string, mid string, sid string, timestamp bigint, e string")
+    apps = spark.createDataFrame([(7, "n", "u", 1)], "app_id bigint, app_name string, "
+                                                     "app_url string, department_id int")
+    want = {}
+    for _, mid, sid, t, e in sorted(events.collect(), key=lambda x: x[3]):
+        windows = want.setdefault((mid, sid), [])
+        if not windows or t - windows[-1][1] > 1_800_000:
+            windows.append([t, t, 0, 0])
+        windows[-1][1:] = [t, windows[-1][2] + 1, windows[-1][3] + (e == "pageload")]
+    got = {(x["mid"], x["sid"], x["window_no"]): x
+           for x in sessions.session_windows_by_sid(events, apps).collect()}
+    assert len(got) == sum(map(len, want.values()))
+    for (mid, sid), windows in want.items():
+        for i, w in enumerate(windows):
+            x = got[mid, sid, i + 1]
+            assert [x["start_ts"], x["end_ts"], x["events"], x["pageviews"]] == w
+            assert x["windows"] == len(windows)
+            assert x["pause_ms"] == (w[0] - windows[i - 1][1] if i else None)
 
 
 def test_identity_components_match_union_find(spark, odd_dir):

@@ -117,3 +117,26 @@ def test_made_up_beacons_cover_every_refusal(spark):
         (6, None, None, "no_appid"), (7, None, None, "no_appid"), (8, None, None, "no_mid"),
         (9, 0, None, "no_sid"), (9, 1, None, "no_sid"), (9, 4, 0, "bad_t"),
         (9, 4, 1, "bad_v"), (9, 4, 4, "bad_t"), (10, None, None, "no_appid")])
+
+
+def test_lines_that_only_look_like_beacons(spark):
+    # Lines made up for the test: near misses of JSON, payloads sent as text, numbers to keep.
+    head = '{"appid":"a","mid":"m","sessions":[{"sid":%s,"pa":[%s]}]}'
+    good = head % (1, '{"t":1,"p":"/x","v":{"e":"pageload"}}')
+    lines = [good, good + " junk", good + good, good.replace('"', "'"), good.replace(":1,", ":NaN,"),
+             head % (2, r'{"t":1,"v":"{\"e\":\"pageload\"}"}'),
+             head % (3, r'"{\"t\":1}",{"t":2,"v":{}}'), head % (4, '{"t":"' + "9" * 20 + '","v":{}}'),
+             head % ("1e21", '{"t":1,"p":"{p","v":{"a":1.10,"b":[1e3,{"{c":-0.50}],"s":"x, 1.50"}}'),
+             head % ("2.50", '{"t":1,"v":{"n":12345678901234567890.123456789,"s":"{\\"k\\":1}"}}'),
+             good.replace('"a"', "1.5")]
+    rows = [{"log_file": "f", "line_no": i, "received_at": None, "value": v}
+            for i, v in enumerate(lines)]
+    df = spark.createDataFrame([tuple(r.values()) for r in rows], "log_file string, "
+                               "line_no bigint, received_at timestamp, value string")
+    expected = list(brute.outcomes(rows))
+    got = {tuple(r[c] for c in FLAT_COLS) for r in beacons.flatten_beacons(df).collect()}
+    assert got == {tuple(r[c] for c in FLAT_COLS) for k, r in expected if k == "event"}
+    cols = ["line_no", "reason"]
+    assert _rows(beacons.reject_bad_beacons(df), cols) == sorted(
+        tuple(r[c] for c in cols) for k, r in expected if k == "reject")
+    assert len(got) == 3
