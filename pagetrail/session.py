@@ -85,15 +85,5 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def list_dir(spark: SparkSession, path: str) -> list[str]:
-    """Names of the entries directly below ``path`` (empty when it is absent)."""
-    if not path_exists(spark, path):
-        return []
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return [status.getPath().getName() for status in fs.listStatus(jpath)]
-
-
 __all__ = ["build_session", "checkpoint_root", "new_work_dir", "written", "path_exists",
-           "list_dir", "local_path"]
+           "local_path"]
