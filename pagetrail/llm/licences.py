@@ -119,7 +119,10 @@ def _whole(lines: Column) -> Column:
 
 def known_digests(spark: SparkSession, known: list[tuple[str, str]]) -> DataFrame:
     """``digest, licence`` of licence texts given as ``(licence, text)``."""
-    table = spark.createDataFrame(known, "licence string, text string")
+    # Literals keep the table inside the JVM; a local one would start Python workers.
+    rows = F.array(*[F.struct(F.lit(name).alias("licence"), F.lit(text).alias("text"))
+                     for name, text in known]).cast("array<struct<licence:string,text:string>>")
+    table = spark.range(1).select(F.explode(rows).alias("known")).select("known.*")
     return (table.select("licence", F.sha2(_whole(canonical_lines(F.col("text"))), 256)
                          .alias("digest")).groupBy("digest").agg(F.min("licence").alias("licence")))
 
