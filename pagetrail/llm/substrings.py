@@ -1,15 +1,15 @@
 """Removing passages that an earlier document, or the same one, already has.
 
 A passage is any run of ``WINDOW`` words.  To find repeated ones without
-shuffling every position, lengths grow level by level and only what repeats at
+shuffling every position, lengths double level by level and only what repeats at
 one level goes on:
 
-1. Five words.  Of the five-word runs inside each window, the one with the least
+1. Ten words.  Of the ten-word runs inside each window, the one with the least
    hash is its anchor.  Equal windows have equal anchors, and neighbouring
-   windows mostly share theirs, so about one position in nine is counted.
-2. Spans.  An anchor that repeats is extended to all windows that it stands for,
-   20 to 35 words that are compared at once.  Repeated spans are settled.
-3. Windows of 20 words, for anchors that repeat inside different spans.
+   windows mostly share theirs, so about one position in six is counted.
+2. Twenty words.  An anchor that repeats is extended to the windows that it
+   stands for.  Those of one place are first compared at once, as a span of 20
+   to 30 words; where spans with one anchor differ, each window by itself.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from pagetrail.llm.text import mix, sequence_hashes, sliced, span_hashes, word_h
 from pagetrail.session import written
 
 WINDOW = 20
-ANCHOR = 5
+ANCHOR = WINDOW // 2
 
 
 def _anchors(runs: np.ndarray, width: int) -> np.ndarray:
@@ -129,7 +129,8 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     one.
     """
     docs = docs.where("doc_id is not null")
-    spans = docs.mapInArrow(_spans, "anchor bigint, span bigint, doc_id bigint, start int, n int")
+    spans = written(docs.mapInArrow(
+        _spans, "anchor bigint, span bigint, doc_id bigint, start int, n int"), "all_spans")
     # Written sums have an exchange of their own, so that Spark can split the join's large keys.
     anchors = written(spans.groupBy("anchor").agg(F.count(F.lit(1)).alias("c")).where("c > 1")
                       .select("anchor"), "anchors")
