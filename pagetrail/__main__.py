@@ -37,6 +37,10 @@ def _parser() -> argparse.ArgumentParser:
     e.add_argument("--rejects", required=True)
     e.add_argument("--work")
 
+    for job in (a, e):
+        job.add_argument("--strict", action="store_true",
+                         help="fail before writing if anything is refused")
+
     for name in ("visitor-report", "module-report"):
         r = sub.add_parser(name)
         r.add_argument("--store", required=True)
@@ -69,10 +73,10 @@ def main(argv: list[str] | None = None) -> int:
             store.init_store(spark.createDataFrame([], tables.SCHEMAS["page_events"]),
                              args.store, key_buckets=args.key_buckets)
         ingest.ingest_beacon_lines(spark, logs.read_log_lines(spark, args.logs), args.store,
-                                   args.rejects, work())
+                                   args.rejects, work(), strict=args.strict)
     elif args.job == "ingest-event-lines":
         ingest.ingest_event_lines(spark, logs.read_event_line_files(spark, args.lines),
-                                  args.store, args.rejects, work())
+                                  args.store, args.rejects, work(), strict=args.strict)
     elif args.job in ("visitor-report", "module-report"):
         events = store.read_store(spark, args.store)
         apps = spark.read.schema(tables.SCHEMAS["apps"]).parquet(args.apps)

@@ -26,13 +26,18 @@ from pagetrail.session import path_exists
 
 def ingest_beacon_lines(spark: SparkSession, lines: DataFrame, store_path: str,
                         rejects_path: str, work_dir: str,
-                        run_time: _dt.datetime | None = None) -> None:
+                        run_time: _dt.datetime | None = None, strict: bool = False) -> None:
     """Flatten beacon lines (``log_file, line_no, received_at, value``),
-    append refusals to ``rejects_path`` and upsert the events."""
+    append refusals to ``rejects_path`` and upsert the events.
+
+    With ``strict``, any refusal raises :class:`RefusedInput` before the store
+    or the rejects table is touched."""
     run_time = run_time or run_timestamp()
     outcome_path = f"{work_dir}/outcomes"
     beacon_outcomes(lines).write.mode("errorifexists").parquet(outcome_path)
     outcomes = spark.read.parquet(outcome_path)
+    if strict:
+        _require_none(rejects_of(outcomes))
     _add_rejects(spark, rejects_of(outcomes), rejects_path,
                  ["log_file", "line_no", "session_pos", "action_pos"], run_time)
     events = keyed_beacon_events(events_of(outcomes)) \
@@ -40,6 +45,16 @@ def ingest_beacon_lines(spark: SparkSession, lines: DataFrame, store_path: str,
     upsert_events(spark, events, store_path, f"{work_dir}/merged")
 
 
+class RefusedInput(ValueError):
+    """Input of a strict run that holds something the ingest refuses."""
+
+
+def _require_none(rejects: DataFrame) -> None:
+    counts = rejects.groupBy("reason").count().orderBy("reason").collect()
+    if counts:
+        raise RefusedInput("refused: " + ", ".join(f"{r['count']} {r.reason}" for r in counts))
+
+
 def _add_rejects(spark: SparkSession, rejects: DataFrame, path: str, key: list[str],
                  run_time: _dt.datetime) -> None:
     """Append the refusals that are not listed yet, so that a rerun adds none."""
@@ -71,9 +86,10 @@ def with_table_order(lines: DataFrame) -> DataFrame:
 
 def ingest_event_lines(spark: SparkSession, lines: DataFrame, store_path: str,
                        rejects_path: str, work_dir: str,
-                       run_time: _dt.datetime | None = None) -> None:
+                       run_time: _dt.datetime | None = None, strict: bool = False) -> None:
     """Parse flat event lines (with ``_file`` and ``_row`` from
-    :func:`with_table_order`), reject malformed ones and upsert the rest."""
+    :func:`with_table_order`), reject malformed ones and upsert the rest.
+    ``strict`` is as in :func:`ingest_beacon_lines`."""
     run_time = run_time or run_timestamp()
     parsed_path = f"{work_dir}/parsed"
     parsed = parse_event_lines(lines, keep=("_file", "_row"))
@@ -82,6 +98,8 @@ def ingest_event_lines(spark: SparkSession, lines: DataFrame, store_path: str,
         F.col("ok") & F.col("attrs").isNull(), "payload_not_object").otherwise(F.col("reason")))
     parsed.write.mode("errorifexists").parquet(parsed_path)
     parsed = spark.read.parquet(parsed_path)
+    if strict:
+        _require_none(parsed.where(F.col("reason").isNotNull()))
     _add_rejects(spark, parsed.where(F.col("reason").isNotNull())
                  .select("_file", "_row", "raw", "reason"), rejects_path, ["_file", "_row"],
                  run_time)

@@ -2,7 +2,10 @@
 
 import datetime as dt
 
+import pytest
+
 from pagetrail.plans import ingest, reports, store
+from pagetrail.session import path_exists
 from pagetrail.streaming import beacons as streams
 
 SCHEMA = "log_file string, line_no bigint, received_at timestamp, value string"
@@ -30,6 +33,25 @@ def test_a_second_run_leaves_events_and_rejects_alone(spark, scratch):
     assert seen[0] == seen[1] and len(seen[0][0]) == 2 and len(seen[0][1]) == 1
 
 
+def test_a_strict_run_writes_nothing_when_it_refuses_a_line(spark, scratch):
+    lines = spark.createDataFrame([_line(1, "pageload"), ("f", 2, None, "junk")], SCHEMA)
+    targets = f"{scratch}/store", f"{scratch}/rejects"
+    with pytest.raises(ingest.RefusedInput, match="1 bad_json"):
+        ingest.ingest_beacon_lines(spark, lines, *targets, f"{scratch}/run", strict=True)
+    assert not any(path_exists(spark, t) for t in targets)
+    ingest.ingest_beacon_lines(spark, lines.where("line_no = 1"), *targets, f"{scratch}/again",
+                               strict=True)
+    assert store.read_store(spark, targets[0]).count() == 1
+
+
+def test_a_strict_run_of_event_lines_refuses_short_ones(spark, scratch):
+    lines = spark.createDataFrame([("a,b", "f", 0)], "value string, _file string, _row bigint")
+    with pytest.raises(ingest.RefusedInput):
+        ingest.ingest_event_lines(spark, lines, f"{scratch}/store", f"{scratch}/rejects",
+                                  f"{scratch}/run", strict=True)
+    assert not path_exists(spark, f"{scratch}/store")
+
+
 def test_a_view_loses_the_row_of_an_overwritten_page_load(spark, scratch):
     apps = spark.createDataFrame([(1, "n", "u", 1)], APPS)
     view = streams.daily_unique_visitors_view(f"{scratch}/view")
