@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,7 +61,46 @@ ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT
 (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS
 SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
 
-#: Licences by SPDX id, with texts and notices that stand for them.
+_APACHE_HEADER = """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at"""
+_APACHE_PLACE = "\nhttp://www.apache.org/licenses/LICENSE-2.0"
+_APACHE_TERMS = """
+Unless required by applicable law or agreed to in writing, software
+distributed under the License is distributed on an "AS IS" BASIS,
+WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+See the License for the specific language governing permissions and
+limitations under the License."""
+_MPL_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at http://mozilla.org/MPL/2.0/."""
+
+
+def _gnu_headers() -> list[tuple[str, str]]:
+    """The headers that the GNU licences ask for in every file."""
+    out = []
+    for short, name, version in [
+            ("GPL", "General", "2"), ("GPL", "General", "3"), ("LGPL", "Lesser General", "2.1"),
+            ("LGPL", "Lesser General", "3"), ("LGPL", "Library General", "2"),
+            ("AGPL", "Affero General", "3")]:
+        spdx = f"{short}-{version if '.' in version else version + '.0'}"
+        for work in ("program", "library", "file", "software"):
+            grant = (f"This {work} is free software: you can redistribute it and/or modify it under "
+                     f"the terms of the GNU {name} Public License as published by the Free Software "
+                     "Foundation, ")
+            later = f"either version {version} of the License, or (at your option) any later version."
+            rest = (f"\nThis {work} is distributed in the hope that it will be useful, but WITHOUT ANY "
+                    "WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A "
+                    f"PARTICULAR PURPOSE. See the GNU {name} Public License for more details.\n"
+                    f"You should have received a copy of the GNU {name} Public License along with "
+                    f"this {work}. If not, see <https://www.gnu.org/licenses/>.")
+            out += [(f"{spdx}-{kind}", grant + which + end) for end in ("", rest)
+                    for kind, which in [("or-later", later), ("only", f"version {version}."),
+                                        ("only", f"version {version} of the License.")]]
+    return out
+
+
+#: Licences by SPDX id, with short texts and notices that stand for them.
 KNOWN = [
     ("MIT", "MIT License\n" + _PERMISSION), ("MIT", "The MIT License (MIT)\n" + _PERMISSION),
     ("MIT", _PERMISSION), ("MIT", "Released under the MIT License."),
@@ -81,7 +123,28 @@ KNOWN = [
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC0-1.0", "Released into the public domain under CC0 1.0."),
     ("LicenseRef-all-rights-reserved", "All rights reserved."),
+    ("Apache-2.0", _APACHE_HEADER.split("\n")[0]), ("Apache-2.0", _APACHE_HEADER),
+    ("Apache-2.0", _APACHE_HEADER + _APACHE_PLACE),
+    ("Apache-2.0", _APACHE_HEADER + _APACHE_PLACE + _APACHE_TERMS),
+    ("MPL-2.0", _MPL_HEADER), *_gnu_headers(),
 ]
+#: The first line of what follows a licence's terms; many copies leave it out.
+_APPENDIX = re.compile(r"^.*\b(?:how to (?:apply|use) th|exhibit a ?-).*$", re.I | re.M)
+_END = re.compile(r"^\s*END OF TERMS AND CONDITIONS\s*\Z", re.M)
+
+
+def full_texts() -> list[tuple[str, str]]:
+    """The long licences shipped with this package, whole and without their appendix."""
+    out = []
+    for file in sorted(resources.files(__package__).joinpath("licence_texts").iterdir(),
+                       key=lambda f: f.name):
+        name, text = file.name.removesuffix(".txt"), file.read_text("utf-8")
+        out.append((name, text))
+        if appendix := _APPENDIX.search(text):
+            terms = text[:appendix.start()]
+            out += [(name, t) for t in dict.fromkeys((terms, _END.sub("", terms)))]
+    return out
+
 
 #: Spellings that mean the same, as patterns over lower-case text without punctuation.
 EQUIVALENT = [
@@ -132,10 +195,10 @@ def find_licences(docs: DataFrame, known: list[tuple[str, str]] | None = None) -
 
     ``scope`` is ``text`` where the entire document equals a known text in
     canonical form, and ``line`` where one of its lines does; ``times`` counts
-    the lines.  Null and empty texts match nothing.  The known texts, a list in
-    code, are the broadcast side of the join, so documents are not shuffled.
+    the lines.  Null and empty texts match nothing.  The known texts, which
+    ship with the package, are the broadcast side of the join, so documents are not shuffled.
     """
-    known = known_digests(docs.sparkSession, KNOWN if known is None else known)
+    known = known_digests(docs.sparkSession, KNOWN + full_texts() if known is None else known)
     units = docs.select("doc_id", canonical_lines(F.col("text")).alias("lines")).select(
         "doc_id", F.explode(F.concat(
             F.array(F.struct(F.lit("text").alias("scope"), _whole(F.col("lines")).alias("unit"))),
