@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
+from functools import reduce
 from importlib import resources
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -151,33 +153,48 @@ EQUIVALENT = [
     ("licenc", "licens"), ("sub licens", "sublicens"), ("non infringement", "noninfringement"),
     (r"\bgnu gpl\b", "gnu general public license"), (r"\bv(?:er(?:sion)?)? ?(?=[0-9])", "version "),
     (r"\bcreative commons attribution\b", "cc by"), (r"\bnon ?commercial\b", "nc"),
-    (r"\bshare ?alike\b", "sa"), (r"\b([0-9]+) 0\b", "$1"),
+    (r"\bshare ?alike\b", "sa"), (r"\bhttps\b", "http"), (r"\b([0-9]+) 0\b", "$1"),
 ]
-_COPYRIGHT = r"^\W*(?:copyright\b|\(c\)|©).*[0-9a-z].*$"
 _RESERVED = "all rights reserved"
+#: In any spelling, each text in :data:`KNOWN` and each long licence has one of these.
+_HINTS = ("licen", "gpl", "permission", "redistribution", "reserved", "domain")
+#: How the text after a copyright notice goes on, where the holder's name ends.
+_AFTER_NAME = (r"(?i:permission\s+(?:is|to)\b|redistribution\b|everyone\s+is\b|licen[sc]ed\b|"
+               r"released\b|this\b|unless\b|contributor\(s\)|gnomovision\s+comes\b)")
+#: The word with a sign, a year or a place for one; a sign with a year; or, at the start
+#: of a line, the word with a name.  The word alone also occurs inside licences.
+_MARK = (r"(?:(?i:(?:(?:\(c\)|©)\s*)?\bcopyright[\s:]*(?:\(c\)|©|(?:19|20)[0-9]{2}\b|"
+         r"[\[{<(](?:yyyy|year)[\]}>)])|(?:\(c\)|©)\s*(?:19|20)[0-9]{2}\b)|©|"
+         r"(?m:^)[^\p{L}\p{N}\n\"“]*Copyright (?!Holder|Owner|Notice|Law|Act|License)(?=\p{Lu}))")
+#: A name may go on in the next lines of its paragraph if a licence follows.
+_NOTICE = (_MARK + r"(?:(?:(?!\n\s*\n)[\s\S]){0,250}?(?=\s+" + _AFTER_NAME + r")|[^\n]*)")
 
 
-def canonical_lines(text: Column) -> Column:
-    """The lines of a text in lower case, with single spaces for punctuation and
-    one spelling for equivalent ones.  Copyright lines and empty lines are gone."""
-    lines = F.filter(F.split(F.lower(text), r"[\r\n]+"), lambda x: ~x.rlike(_COPYRIGHT))
+def _canonical(text: Column) -> Column:
+    """Lines in lower case, with single spaces for punctuation, without copyright notices."""
+    text = F.translate(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\r", "\n")
+    text = F.lower(F.regexp_replace(text, _NOTICE, "\n"))
+    text = F.regexp_replace(F.replace(text, F.lit("&"), F.lit(" and ")), r"[^\p{L}\p{N}\n]+", " ")
+    return F.trim(F.regexp_replace(text, r" ?\n ?", "\n"))
 
-    def canonical(line: Column) -> Column:
-        line = F.trim(F.regexp_replace(F.replace(line, F.lit("&"), F.lit(" and ")),
-                                       r"[^\p{L}\p{N}]+", " "))
-        # Few lines hold one of these spellings; the others skip the replacements.
-        plain = line
-        for pattern, one in EQUIVALENT:
-            line = F.regexp_replace(line, pattern, one)
-        return F.when(plain.rlike("|".join(p for p, _ in EQUIVALENT)), line).otherwise(plain)
 
-    return F.filter(F.transform(lines, canonical), lambda x: x != "")
+def _one_line(text: Column) -> Column:
+    return F.trim(F.regexp_replace(text, r"\n+", " "))
 
 
-def _whole(lines: Column) -> Column:
-    """All lines as one text; "all rights reserved" counts only where it is all there is."""
-    rest = F.array_join(F.filter(lines, lambda x: x != _RESERVED), " ")
-    return F.when((rest == "") & (F.size(lines) > 0), F.lit(_RESERVED)).otherwise(rest)
+def _one_spelling(text: Column) -> Column:
+    """The text with one spelling for equivalent ones."""
+    out = text
+    for pattern, one in EQUIVALENT:
+        out = F.regexp_replace(out, pattern, one)
+    # Few lines hold one of these spellings; the others skip the replacements.
+    return F.when(text.rlike("|".join(p for p, _ in EQUIVALENT)), out).otherwise(text)
+
+
+def _digest(text: Column) -> Column:
+    """Digest of a canonical text; "all rights reserved" counts only where it is all there is."""
+    rest = F.trim(F.regexp_replace(text, rf"(?:^| ){_RESERVED}(?= |$)", ""))
+    return F.sha2(F.when(text.contains(_RESERVED) & (rest != ""), rest).otherwise(text), 256)
 
 
 def known_digests(spark: SparkSession, known: list[tuple[str, str]]) -> DataFrame:
@@ -186,24 +203,39 @@ def known_digests(spark: SparkSession, known: list[tuple[str, str]]) -> DataFram
     rows = F.array(*[F.struct(F.lit(name).alias("licence"), F.lit(text).alias("text"))
                      for name, text in known]).cast("array<struct<licence:string,text:string>>")
     table = spark.range(1).select(F.explode(rows).alias("known")).select("known.*")
-    return (table.select("licence", F.sha2(_whole(canonical_lines(F.col("text"))), 256)
-                         .alias("digest")).groupBy("digest").agg(F.min("licence").alias("licence")))
+    return (table.select("licence", _one_line(_canonical(F.col("text"))).alias("unit"))
+            .select("licence", _digest(_one_spelling(F.col("unit"))).alias("digest")).groupBy("digest").agg(F.min("licence").alias("licence")))
 
 
 def find_licences(docs: DataFrame, known: list[tuple[str, str]] | None = None) -> DataFrame:
     """``doc_id, scope, licence, times``: documents that are a known licence or have its notice.
 
     ``scope`` is ``text`` where the entire document equals a known text in
-    canonical form, and ``line`` where one of its lines does; ``times`` counts
-    the lines.  Null and empty texts match nothing.  The known texts, which
-    ship with the package, are the broadcast side of the join, so documents are not shuffled.
+    canonical form, however its lines are broken, ``paragraph`` where several
+    lines between empty ones do, and ``line`` where a single line does;
+    ``times`` counts them.  Null and empty texts match nothing.  The known texts,
+    which ship with the package, are the broadcast side of the join, so documents
+    are not shuffled.
     """
-    known = known_digests(docs.sparkSession, KNOWN + full_texts() if known is None else known)
-    units = docs.select("doc_id", canonical_lines(F.col("text")).alias("lines")).select(
-        "doc_id", F.explode(F.concat(
-            F.array(F.struct(F.lit("text").alias("scope"), _whole(F.col("lines")).alias("unit"))),
-            F.transform("lines", lambda x: F.struct(F.lit("line").alias("scope"),
-                                                    x.alias("unit"))))).alias("u"))
-    return (units.select("doc_id", "u.scope", F.sha2("u.unit", 256).alias("digest"))
-            .join(F.broadcast(known), "digest")
+    hints = _HINTS if known is None else ("",)
+    known = KNOWN + full_texts() if known is None else known
+
+    def hinted(text: Column) -> Column:
+        return reduce(or_, [text.contains(h) for h in hints])
+
+    def units(scope: str, texts: Column) -> Column:
+        return F.transform(texts, lambda x: F.struct(F.lit(scope).alias("scope"), x.alias("unit")))
+
+    text = F.col("text")
+    clean = docs.where(hinted(F.lower(text))).select("doc_id", _canonical(text).alias("text"))
+    found = clean.select("doc_id", F.explode(F.concat(
+        units("text", F.array(_one_line(text))),
+        units("paragraph", F.transform(F.filter(F.split(text, r"\n{2,}"),
+                                                lambda x: F.trim(x, F.lit("\n")).contains("\n")),
+                                       _one_line)),
+        units("line", F.split(text, r"\n+")))).alias("u")).where(
+        (F.col("u.unit") != "") & hinted(F.col("u.unit")))
+    return (found.select("doc_id", "u.scope", _one_spelling(F.col("u.unit")).alias("unit"))
+            .select("doc_id", "scope", _digest(F.col("unit")).alias("digest"))
+            .join(F.broadcast(known_digests(docs.sparkSession, known)), "digest")
             .groupBy("doc_id", "scope", "licence").agg(F.count(F.lit(1)).alias("times")))
