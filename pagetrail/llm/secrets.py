@@ -20,10 +20,14 @@ _ASSIGN = re.compile(r"""(?ai:(password|passwd|secret|token|api_?key))["']?\x20*
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _TOKEN = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
-#: Encoded keys are at least this long; base64 may be wrapped in lines.
-_ENCODED = re.compile(r"(?:[A-Za-z0-9+/]{40,}\r?\n)*[A-Za-z0-9+/]{40,}={0,2}|[0-9A-Fa-f]{80,}")
-_PEM_LINES = re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----\s+([A-Za-z0-9+/=\s]+?)"
-                        r"\s+-----END [A-Z ]*PRIVATE KEY-----")
+#: Line breaks, also as JSON and other quoted text write them.
+_BREAK = r"(?:\r?\n|(?:\\+r)?\\+n)"
+_GAP = r"(?:\s|\\+[rn])"
+#: Encoded keys are at least this long; base64 may be wrapped in lines, the last of any length.
+_ENCODED = re.compile(rf"([A-Za-z0-9+/]{{40,}}(?:{_BREAK}[A-Za-z0-9+/]{{40,}})*)"
+                      rf"(?:{_BREAK}[A-Za-z0-9+/]+)?={{0,2}}")
+_PEM_LINES = re.compile(rf"-----BEGIN [A-Z ]*PRIVATE KEY-----{_GAP}+"
+                        rf"((?:[A-Za-z0-9+/=]|{_GAP})+?){_GAP}+-----END [A-Z ]*PRIVATE KEY-----")
 REPLACEMENT = "[secret]"
 
 
@@ -74,7 +78,7 @@ def _private_key(data: bytes) -> bool:
 
 
 def _decoded_key(text: str) -> bool:
-    plain = re.sub(r"\s", "", text)
+    plain = re.sub(_GAP, "", text)
     tries = [lambda: base64.b64decode(plain + "=" * (-len(plain) % 4), validate=True)]
     if re.fullmatch("(?:[0-9A-Fa-f]{2})+", plain):
         tries.append(lambda: bytes.fromhex(plain))
@@ -103,7 +107,11 @@ def secret_spans(text: str) -> list[tuple[int, int, str]]:
               if _signed_token(m[0])]
     keys = [(m.start(1), m.end(1), "key") for m in _PEM_LINES.finditer(text)
             if _decoded_key(m[1])]
-    keys += [(m.start(), m.end(), "key") for m in _ENCODED.finditer(text) if _decoded_key(m[0])]
+    for m in _ENCODED.finditer(text):
+        # A short last line may be the next word of the text instead.
+        ends = [end for end in dict.fromkeys((m.end(), m.end(1)))
+                if _decoded_key(text[m.start():end])]
+        keys += [(m.start(), end, "key") for end in ends[:1]]
     found += set(keys)
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2]), s[1]))
 
