@@ -18,8 +18,8 @@ SPACES = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
 #: Words of a window that counts as repeated when its text has it twice.
 WINDOW = 5
-#: Groups of a language and source with fewer texts take their language's limits.
-LEAST_GROUP = 1000
+#: The quantiles of what a group belongs to count like so many texts of its own.
+WIDER_WEIGHT = 50
 #: A figure is unusual beyond its group's median plus this many times the
 #: distance from there to the 75th percentile, and beyond the slack below.
 SPREAD = 6.0
@@ -84,10 +84,10 @@ def keep_usual(docs: DataFrame) -> DataFrame:
     ``base_failed``: fewer than 10 words, or over a fifth of them repeated.
     Other texts are kept unless a figure lies far outside what is usual for
     their language and source.  What is usual comes from quantile sketches of
-    the texts that pass the base rule, one for each language and source; small
-    groups use the merged sketches of their language, and languages without
-    enough texts those of the whole corpus.  Null languages and sources are
-    groups like any other.
+    the texts that pass the base rule, one for each language and source.  A
+    group's quantiles are blended with those of its language, and these with the
+    whole corpus, so that the fewer texts a group has, the less its own count.
+    Null languages and sources are groups like any other.
     """
     share = lambda part, whole: F.coalesce(F.col(part) / F.nullif(F.col(whole), F.lit(0)),
                                            F.lit(0.0))
@@ -104,19 +104,20 @@ def keep_usual(docs: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n"),
              *[F.kll_sketch_agg_double(x).alias(x) for x in figures]), "sketches")
     merged = [F.sum("n").alias("n"), *[F.kll_merge_agg_double(x).alias(x) for x in figures]]
-    levels = [(sketches, ["lang", "source"]), (sketches.groupBy("lang").agg(*merged), ["lang"]),
-              (sketches.agg(*merged), [])]
-    for i, (level, keys) in enumerate(levels):
-        limits = level.where(F.col("n") >= (LEAST_GROUP if keys else 1)).select(
-            *[F.col(k).alias(f"{k}_{i}") for k in keys],
-            F.struct(*[_upper_limit(x).alias(x) for x in figures]).alias(f"limit_{i}"))
-        if limits.count() <= BROADCAST_GROUPS:
-            limits = F.broadcast(limits)
-        same = F.lit(True)
-        for k in keys:
-            same = same & F.col(k).eqNullSafe(F.col(f"{k}_{i}"))
-        rated = rated.join(limits, same, "left")
-    limit = F.coalesce(*[F.col(f"limit_{i}") for i in range(len(levels))])
+    corpus = sketches.agg(*merged).select(*[_quantiles(x).alias(f"all_{x}") for x in figures])
+    langs = sketches.groupBy("lang").agg(*merged).crossJoin(F.broadcast(corpus)).select(
+        F.col("lang").alias("of_lang"),
+        *[_blend(_quantiles(x), F.col(f"all_{x}")).alias(f"lang_{x}") for x in figures])
+    limits = sketches.join(langs, F.col("lang").eqNullSafe(F.col("of_lang"))).select(
+        F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), F.struct(*[
+            _upper_limit(_blend(_quantiles(x), F.col(f"lang_{x}")), SLACK[x]).alias(x)
+            for x in figures]).alias("limit"))
+    if sketches.count() <= BROADCAST_GROUPS:
+        limits = F.broadcast(limits)
+    # Groups without limits have no text that passes the base rule.
+    rated = rated.join(limits, F.col("lang").eqNullSafe(F.col("of_lang"))
+                       & F.col("source").eqNullSafe(F.col("of_source")), "left")
+    limit = F.col("limit")
     usual = F.lit(True)
     for x in figures:
         usual = usual & F.coalesce(F.col(x) <= limit[x], F.lit(True))
@@ -125,6 +126,17 @@ def keep_usual(docs: DataFrame) -> DataFrame:
                         .alias("kept"))
 
 
-def _upper_limit(figure: str) -> Column:
-    median, upper = [F.kll_sketch_get_quantile_double(figure, F.lit(q)) for q in (0.5, 0.75)]
-    return median + F.greatest(SPREAD * (upper - median), F.lit(SLACK[figure]))
+def _quantiles(figure: str) -> Column:
+    """Median and 75th percentile of a sketch."""
+    return F.array(*[F.kll_sketch_get_quantile_double(figure, F.lit(q)) for q in (0.5, 0.75)])
+
+
+def _blend(own: Column, wider: Column) -> Column:
+    """Quantiles of ``n`` texts, drawn towards those of a wider group."""
+    return F.zip_with(own, wider, lambda a, b: (F.col("n") * a + WIDER_WEIGHT * b)
+                      / (F.col("n") + WIDER_WEIGHT))
+
+
+def _upper_limit(quantiles: Column, slack: float) -> Column:
+    return _let(quantiles, lambda q: F.get(q, F.lit(0)) + F.greatest(
+        SPREAD * (F.get(q, F.lit(1)) - F.get(q, F.lit(0))), F.lit(slack)))
