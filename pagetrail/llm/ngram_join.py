@@ -34,8 +34,8 @@ _COLUMNS = 4096
 
 
 def runs_for(recall: float, threshold: float) -> int:
-    """Runs after which a pair just at the threshold, split twice, is found with ``recall``."""
-    return math.ceil(math.log(1 - recall) / math.log(1 - threshold ** 2))
+    """Runs after which a pair just at the threshold is found on paths of full depth with ``recall``."""
+    return math.ceil(math.log(1 - recall) / math.log(1 - threshold ** DEPTH))
 
 
 def shingle_sets(texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
