@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetrail.llm import (embeddings, licences, mixing, ngram_join, pieces, quality, secrets,
-                           substrings, toxicity, warc)
+                           sharding, substrings, token_groups, toxicity, warc)
 from pagetrail.session import new_work_dir, written
 from pagetrail.sources.tables import table_path
 
@@ -86,3 +86,19 @@ def similar_documents(spark: SparkSession, base: str) -> DataFrame:
 def unrepeated_documents(spark: SparkSession, base: str) -> DataFrame:
     """What is left of each document without passages of 20 words that occur earlier."""
     return substrings.remove_repeats(_table(spark, base, "documents"), with_text=False)
+
+
+def aligned_tokens(spark: SparkSession, base: str) -> DataFrame:
+    """How two tokenizers cut each document, and how usual the links between their tokens are."""
+    return token_groups.align_tokens(_table(spark, base, "documents"))
+
+
+def sharded_documents(spark: SparkSession, base: str, shards: int = 40) -> DataFrame:
+    """Shard and slot of each document, with its size and a checksum of its text."""
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    docs = _table(spark, base, "documents").select(
+        "doc_id", "source", (F.octet_length(text) + 16).cast("bigint").alias("size"),
+        F.crc32(text).alias("text_crc32"))
+    return sharding.interleaved_shards(docs, shards).select(
+        "row.doc_id", "row.size", "row.text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"), "row.source")

@@ -95,12 +95,13 @@ def _is_space(data: np.ndarray) -> np.ndarray:
     return (data == 32) | ((data >= 9) & (data <= 13))
 
 
-def sliced(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows in batches that hold about ``SLICE`` bytes of text, one row at least."""
+def sliced(batches: Iterator[pa.RecordBatch], column: str = "text",
+           size: int = SLICE) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches that hold about ``size`` bytes of text, one row at least."""
     for batch in batches:
         texts = batch.column(column)
         lengths = pc.binary_length(texts.cast(pa.large_binary())).fill_null(0)
-        part = np.cumsum(lengths.to_numpy(zero_copy_only=False)) // SLICE
+        part = np.cumsum(lengths.to_numpy(zero_copy_only=False)) // size
         cuts = np.flatnonzero(np.diff(part)) + 1
         for a, b in zip([0, *cuts], [*cuts, batch.num_rows]):
             if b > a:
