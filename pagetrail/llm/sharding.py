@@ -43,10 +43,11 @@ def interleaved_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame
     """``docs`` as one column ``row`` with its ``shard`` and its ``slot`` there, both from 0.
 
     Shards differ by one row at most, and each holds its even share of every
-    source but for a few rows.  A null ``source`` is a source of its own.  Rows
-    are shuffled by ``doc_id`` and then by all their other columns, so repeated
-    ids get places of their own and a rerun deals every row to the same place.
-    Maps take no part in that order.
+    source but for a few rows; sources with fewer rows than shards fall where
+    chance puts them.  A null ``source`` is a source of its own.  Rows are
+    shuffled by ``doc_id`` and then by all their other columns, so repeated ids
+    get places of their own and a rerun deals every row to the same place.  Maps
+    take no part in that order.
     """
     kinds = dict(docs.dtypes)
     content = [F.col(f"`{c}`") for c in docs.columns if "map<" not in kinds[c]]
