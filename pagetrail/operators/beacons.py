@@ -197,22 +197,23 @@ def flatten_beacons(lines: DataFrame) -> DataFrame:
     return events_of(beacon_outcomes(lines)).drop("received_at")
 
 
-def events_of(outcomes: DataFrame) -> DataFrame:
-    """Accepted events of :func:`beacon_outcomes`, keeping ``received_at``."""
+def events_of(outcomes: DataFrame, *keep: str) -> DataFrame:
+    """Accepted events of :func:`beacon_outcomes`, keeping ``received_at`` and columns ``keep``."""
     return (outcomes.where(F.col("kind") == EVENT)
-            .select("log_file", "line_no", "received_at", "session_pos", "action_pos",
+            .select(*keep, "log_file", "line_no", "received_at", "session_pos", "action_pos",
                     "appid", "mid", "sid", "timestamp", "page", "other"))
 
 
-def rejects_of(outcomes: DataFrame) -> DataFrame:
+def rejects_of(outcomes: DataFrame, *keep: str) -> DataFrame:
     """Refusals of :func:`beacon_outcomes`: ``log_file, line_no, session_pos,
-    action_pos, reason``.  Positions are null where they do not apply."""
+    action_pos, reason`` and columns ``keep``.  Positions are null where they do
+    not apply."""
     refused = outcomes.where(F.col("kind").isin(LINE_REFUSED, SESSION_REFUSED, ACTION_REFUSED))
     return refused.select(
         "log_file", "line_no",
         F.when(F.col("kind") != LINE_REFUSED, F.col("session_pos")).alias("session_pos"),
         F.when(F.col("kind") == ACTION_REFUSED, F.col("action_pos")).alias("action_pos"),
-        "reason")
+        "reason", *keep)
 
 
 def reject_bad_beacons(lines: DataFrame) -> DataFrame:

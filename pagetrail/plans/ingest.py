@@ -11,14 +11,16 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pagetrail.functions.columns import row_key
 from pagetrail.functions.json import expand_payload
-from pagetrail.operators.beacons import beacon_outcomes, events_of, rejects_of
+from pagetrail.operators.beacons import (ACTION_REFUSED, LINE_REFUSED, beacon_outcomes, events_of,
+                                         rejects_of)
 from pagetrail.operators.event_lines import parse_event_lines
 from pagetrail.operators.merge import FIXED_COLUMNS, keyed_beacon_events
+from pagetrail.operators.wrapped import wrapped_outcomes
 from pagetrail.plans.archive import run_timestamp
 from pagetrail.plans.store import upsert_events
 from pagetrail.session import path_exists
@@ -45,6 +47,58 @@ def ingest_beacon_lines(spark: SparkSession, lines: DataFrame, store_path: str,
     upsert_events(spark, events, store_path, f"{work_dir}/merged")
 
 
+def ingest_whole_files(spark: SparkSession, lines: DataFrame, store_path: str, rejects_path: str,
+                       failed_path: str, work_dir: str,
+                       run_time: _dt.datetime | None = None) -> DataFrame:
+    """Load each log file whole or not at all.
+
+    A file fails if a line or an action in it is refused; sessions without an id
+    are left out as usual.  Events of the other files are upserted.  Refusals of
+    failed files are appended to ``failed_path``, once each, and returned, so
+    that the files can be repaired and loaded later; those of loaded files go to
+    ``rejects_path``.
+    """
+    run_time = run_time or run_timestamp()
+    beacon_outcomes(lines).write.mode("errorifexists").parquet(f"{work_dir}/outcomes")
+    outcomes = spark.read.parquet(f"{work_dir}/outcomes")
+    (outcomes.where(F.col("kind").isin(LINE_REFUSED, ACTION_REFUSED)).select("log_file").distinct()
+     .write.mode("errorifexists").parquet(f"{work_dir}/failed_files"))
+    failed = spark.read.schema("log_file string").parquet(f"{work_dir}/failed_files")
+    place = ["log_file", "line_no", "session_pos", "action_pos"]
+    refused = rejects_of(outcomes)
+    waiting = refused.join(failed, "log_file", "left_semi")
+    _add_rejects(spark, waiting, failed_path, place, run_time)
+    _add_rejects(spark, refused.join(failed, "log_file", "left_anti"), rejects_path, place, run_time)
+    events = keyed_beacon_events(events_of(outcomes).join(failed, "log_file", "left_anti")) \
+        .withColumn("written_at", F.lit(run_time).cast("timestamp"))
+    upsert_events(spark, events, store_path, f"{work_dir}/merged")
+    return waiting
+
+
+def recover_wrapped_beacons(spark: SparkSession, lines: DataFrame, store_path: str,
+                            rejects_path: str, work_dir: str,
+                            run_time: _dt.datetime | None = None) -> DataFrame:
+    """Upsert the events of beacons that lie inside other objects; returns these events.
+
+    Refusals, with ``no_appid`` and ``no_mid`` for beacons that lack either, are
+    appended to ``rejects_path``, once each.  In the store, a line's wrapped
+    beacons count as earlier than the one at its top level.
+    """
+    run_time = run_time or run_timestamp()
+    wrapped_outcomes(lines).write.mode("errorifexists").parquet(f"{work_dir}/outcomes")
+    outcomes = spark.read.parquet(f"{work_dir}/outcomes")
+    place = ["log_file", "line_no", "beacon_pos", "session_pos", "action_pos"]
+    _add_rejects(spark, rejects_of(outcomes, "beacon_pos"), rejects_path, place, run_time)
+    events = events_of(outcomes, "beacon_pos")
+    # Sessions of all wrapped beacons of a line in one sequence, before its plain ones.
+    in_line = Window.partitionBy("log_file", "line_no").orderBy("beacon_pos", "session_pos")
+    ordered = events.withColumn("session_pos", F.dense_rank().over(in_line) - F.lit(1 << 30))
+    upsert_events(spark, keyed_beacon_events(ordered)
+                  .withColumn("written_at", F.lit(run_time).cast("timestamp")),
+                  store_path, f"{work_dir}/merged")
+    return events.select(*place, "appid", "mid", "sid", "timestamp", "page", "other")
+
+
 class RefusedInput(ValueError):
     """Input of a strict run that holds something the ingest refuses."""
 

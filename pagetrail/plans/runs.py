@@ -282,6 +282,24 @@ def ingest_new_log_files(spark: SparkSession, base: str,
     return store.read_store(spark, path).select(*store.EVENT_COLUMNS)
 
 
+def strict_ingest_by_file(spark: SparkSession, base: str) -> DataFrame:
+    """The event store after loading every log file whole or not at all."""
+    t = Tables(spark, base)
+    work = new_work_dir(spark, "strict_ingest_by_file")
+    path = _store_from_events(spark, t, work)
+    ingest.ingest_whole_files(spark, t.beacon_lines(), path, f"{work}/rejects", f"{work}/failed",
+                              work)
+    return store.read_store(spark, path).select(*store.EVENT_COLUMNS)
+
+
+def recover_wrapped_beacons(spark: SparkSession, base: str) -> DataFrame:
+    """Events of beacons inside other objects, which are then in the event store too."""
+    t = Tables(spark, base)
+    work = new_work_dir(spark, "recover_wrapped_beacons")
+    path = _store_from_events(spark, t, work)
+    return ingest.recover_wrapped_beacons(spark, t.beacon_lines(), path, f"{work}/rejects", work)
+
+
 # ----------------------------------------------------------- archives
 
 

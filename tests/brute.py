@@ -209,3 +209,28 @@ def read_event_line(value: str):
                       parts))
     fields["timestamp"] = int(fields["timestamp"])
     return raw, fields
+
+
+def wrapped(lines: list[dict]):
+    """Lines made of the beacons below each line's top level, with their ``beacon_pos``."""
+    def search(v, appid, mid, top):
+        if isinstance(v, Pairs):
+            appid, mid = (get(v, k) if isinstance(get(v, k), str) else old
+                          for k, old in (("appid", appid), ("mid", mid)))
+            for k, x in v:
+                if k != "sessions" or isinstance(x, Pairs) or not isinstance(x, list):
+                    yield from search(x, appid, mid, False)
+                elif not top:
+                    yield Pairs([("appid", appid), ("mid", mid), ("sessions", x)])
+        elif isinstance(v, list):
+            for x in v:
+                yield from search(x, appid, mid, False)
+
+    for line in lines:
+        try:
+            doc = loads(line["value"])
+        except ValueError:
+            continue
+        if isinstance(doc, Pairs):
+            for i, beacon in enumerate(search(doc, None, None, True)):
+                yield {**line, "value": dump(beacon), "beacon_pos": i}
