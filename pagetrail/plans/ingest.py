@@ -21,19 +21,21 @@ from pagetrail.operators.beacons import (ACTION_REFUSED, LINE_REFUSED, beacon_ou
 from pagetrail.operators.event_lines import parse_event_lines
 from pagetrail.operators.merge import FIXED_COLUMNS, keyed_beacon_events
 from pagetrail.operators.wrapped import wrapped_outcomes
-from pagetrail.plans.archive import run_timestamp
+from pagetrail.plans.archive import read_or_empty, run_timestamp
 from pagetrail.plans.store import upsert_events
 from pagetrail.session import path_exists
 
 
 def ingest_beacon_lines(spark: SparkSession, lines: DataFrame, store_path: str,
                         rejects_path: str, work_dir: str,
-                        run_time: _dt.datetime | None = None, strict: bool = False) -> None:
+                        run_time: _dt.datetime | None = None, strict: bool = False,
+                        erased_path: str | None = None) -> None:
     """Flatten beacon lines (``log_file, line_no, received_at, value``),
     append refusals to ``rejects_path`` and upsert the events.
 
     With ``strict``, any refusal raises :class:`RefusedInput` before the store
-    or the rejects table is touched."""
+    or the rejects table is touched.  Events of visitors listed at
+    ``erased_path`` (see :mod:`pagetrail.plans.erasure`) are left out."""
     run_time = run_time or run_timestamp()
     outcome_path = f"{work_dir}/outcomes"
     beacon_outcomes(lines).write.mode("errorifexists").parquet(outcome_path)
@@ -42,11 +44,17 @@ def ingest_beacon_lines(spark: SparkSession, lines: DataFrame, store_path: str,
         _require_none(rejects_of(outcomes))
     _add_rejects(spark, rejects_of(outcomes), rejects_path,
                  ["log_file", "line_no", "session_pos", "action_pos"], run_time)
-    events = keyed_beacon_events(events_of(outcomes)) \
+    events = keyed_beacon_events(_without_erased(spark, events_of(outcomes), erased_path)) \
         .withColumn("written_at", F.lit(run_time).cast("timestamp"))
     upsert_events(spark, events, store_path, f"{work_dir}/merged")
 
 
+def _without_erased(spark: SparkSession, events: DataFrame, erased_path: str | None) -> DataFrame:
+    if not erased_path:
+        return events
+    return events.join(read_or_empty(spark, erased_path, "mid string"), "mid", "left_anti")
+
+
 def ingest_whole_files(spark: SparkSession, lines: DataFrame, store_path: str, rejects_path: str,
                        failed_path: str, work_dir: str,
                        run_time: _dt.datetime | None = None) -> DataFrame:
@@ -140,10 +148,11 @@ def with_table_order(lines: DataFrame) -> DataFrame:
 
 def ingest_event_lines(spark: SparkSession, lines: DataFrame, store_path: str,
                        rejects_path: str, work_dir: str,
-                       run_time: _dt.datetime | None = None, strict: bool = False) -> None:
+                       run_time: _dt.datetime | None = None, strict: bool = False,
+                       erased_path: str | None = None) -> None:
     """Parse flat event lines (with ``_file`` and ``_row`` from
     :func:`with_table_order`), reject malformed ones and upsert the rest.
-    ``strict`` is as in :func:`ingest_beacon_lines`."""
+    ``strict`` and ``erased_path`` are as in :func:`ingest_beacon_lines`."""
     run_time = run_time or run_timestamp()
     parsed_path = f"{work_dir}/parsed"
     parsed = parse_event_lines(lines, keep=("_file", "_row"))
@@ -157,7 +166,7 @@ def ingest_event_lines(spark: SparkSession, lines: DataFrame, store_path: str,
     _add_rejects(spark, parsed.where(F.col("reason").isNotNull())
                  .select("_file", "_row", "raw", "reason"), rejects_path, ["_file", "_row"],
                  run_time)
-    accepted = parsed.where(F.col("reason").isNull())
+    accepted = _without_erased(spark, parsed.where(F.col("reason").isNull()), erased_path)
     events = accepted.select(
         row_key("appid", "mid", "page", "timestamp").alias("row_key"), *FIXED_COLUMNS,
         "attrs", event_line_order().alias("ord"),
@@ -171,7 +180,8 @@ LEDGER_SCHEMA = "log_file string, ingested_at timestamp"
 def ingest_new_log_files(spark: SparkSession, lines: DataFrame, store_path: str,
                          ledger_path: str, rejects_path: str, work_dir: str,
                          already_ingested: tuple[str, ...] = (),
-                         run_time: _dt.datetime | None = None) -> int:
+                         run_time: _dt.datetime | None = None,
+                         erased_path: str | None = None) -> int:
     """Ingest the lines of log files not yet in the ledger, then record them.
 
     The set of files is fixed first (written to the run's work folder), its
@@ -181,7 +191,6 @@ def ingest_new_log_files(spark: SparkSession, lines: DataFrame, store_path: str,
     nothing because the store keeps every value's arrival order.  Returns
     the number of files this run recorded.
     """
-    from pagetrail.plans.archive import read_or_empty
     run_time = run_time or run_timestamp()
     done = read_or_empty(spark, ledger_path, LEDGER_SCHEMA).select("log_file")
     if already_ingested:
@@ -195,7 +204,8 @@ def ingest_new_log_files(spark: SparkSession, lines: DataFrame, store_path: str,
     if n_files == 0:
         return 0
     todo = lines.join(files, "log_file", "left_semi")
-    ingest_beacon_lines(spark, todo, store_path, rejects_path, work_dir, run_time)
+    ingest_beacon_lines(spark, todo, store_path, rejects_path, work_dir, run_time,
+                        erased_path=erased_path)
     (files.select("log_file", F.lit(run_time).cast("timestamp").alias("ingested_at"))
      .write.mode("append").parquet(ledger_path))
     return n_files

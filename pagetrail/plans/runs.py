@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pagetrail.operators import (apps as app_ops, approx, beacons, event_lines, graph,
                                  merge, models, modules, payloads, sessions, traffic,
                                  visitors)
-from pagetrail.plans import archive, ingest, reports, store
+from pagetrail.plans import archive, erasure, ingest, nightly, refresh, reports, store
 from pagetrail.session import new_work_dir
 from pagetrail.sources.tables import Tables
 
@@ -300,6 +300,43 @@ def recover_wrapped_beacons(spark: SparkSession, base: str) -> DataFrame:
     return ingest.recover_wrapped_beacons(spark, t.beacon_lines(), path, f"{work}/rejects", work)
 
 
+def refresh_archived_metrics(spark: SparkSession, base: str) -> DataFrame:
+    """The numeric archive after bringing outdated days up to date."""
+    t = Tables(spark, base)
+    work = new_work_dir(spark, "refresh_archived_metrics")
+    target = _copy_of(spark, t.archive_numeric(), f"{work}/archive_numeric")
+    refresh.refresh_archived_metrics(spark, t.page_events(), t.apps(), target, work)
+    return spark.read.schema(archive.NUMERIC_SCHEMA).parquet(target)
+
+
+def nightly_reports_from_logs(spark: SparkSession, base: str, tz: str = "Asia/Shanghai",
+                              last_day: str = "20250629") -> DataFrame:
+    """Numbers and documents that a whole nightly run adds to the archives."""
+    t = Tables(spark, base)
+    work = new_work_dir(spark, "nightly_reports")
+    targets = nightly.Targets(
+        store=_store_from_events(spark, t, work), rejects=f"{work}/rejects",
+        catalog=_copy_of(spark, t.page_catalog(), f"{work}/page_catalog"),
+        numeric=_copy_of(spark, t.archive_numeric(), f"{work}/archive_numeric"),
+        blob=_copy_of(spark, t.archive_blob(), f"{work}/archive_blob"))
+    return nightly.nightly_reports(spark, t.beacon_lines(), t.apps(), targets, f"{work}/run", tz,
+                                   last_day)
+
+
+def erase_visitors(spark: SparkSession, base: str, mids: tuple[str, ...] = ()) -> DataFrame:
+    """The blob archive after erasing visitors everywhere; by default the busiest one."""
+    t = Tables(spark, base)
+    work = new_work_dir(spark, "erase_visitors")
+    if not mids:
+        busiest = erasure.busiest_visitor(t.page_events())
+        mids = (busiest,) if busiest else ()
+    tables = {name: _copy_of(spark, getattr(t, name)(), f"{work}/{name}")
+              for name in ("beacon_lines", "event_lines", "open_tab_events", "archive_blob")}
+    erasure.erase_visitors(spark, mids, _store_from_events(spark, t, work), tables,
+                           f"{work}/erased", f"{work}/run")
+    return spark.read.schema(archive.BLOB_SCHEMA).parquet(tables["archive_blob"])
+
+
 # ----------------------------------------------------------- archives
 
 
