@@ -166,8 +166,9 @@ _AFTER_NAME = (r"(?i:permission\s+(?:is|to)\b|redistribution\b|everyone\s+is\b|l
 _MARK = (r"(?:(?i:(?:(?:\(c\)|©)\s*)?\bcopyright[\s:]*(?:\(c\)|©|(?:19|20)[0-9]{2}\b|"
          r"[\[{<(](?:yyyy|year)[\]}>)])|(?:\(c\)|©)\s*(?:19|20)[0-9]{2}\b)|©|"
          r"(?m:^)[^\p{L}\p{N}\n\"“]*Copyright (?!Holder|Owner|Notice|Law|Act|License)(?=\p{Lu}))")
-#: A name may go on in the next lines of its paragraph if a licence follows.
-_NOTICE = (_MARK + r"(?:(?:(?!\n\s*\n)[\s\S]){0,250}?(?=\s+" + _AFTER_NAME + r")|[^\n]*)")
+#: Names may go on in the next lines of their paragraph, up to the licence or the next notice.
+_NOTICE = (_MARK + r"(?:(?:(?!\n\s*\n)[\s\S])*?(?<!\s)(?=\s+" + _AFTER_NAME
+           + r"|\n[^\p{L}\p{N}\n]*(?i:copyright\b|\(c\)|©))|[^\n]*)")
 
 
 def _canonical(text: Column) -> Column:

@@ -95,11 +95,15 @@ def _part(seed: int | Column) -> Column:
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The documents that the mix takes, each as many times as it takes them."""
-    taken = take(docs, mix_plan(docs, word_count(docs["text"])))
-    return (taken.where("copies > 0")
-            .withColumn("copies", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-            .select(*[docs[c] for c in docs.columns]))
+    """The documents that the mix takes, each as many times as it takes them.
+
+    Null texts have no words.  Rows with equal ``doc_id``, or without one, are
+    taken together.  Other columns may have any name.
+    """
+    rows = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"),
+                       F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    return (take(rows, mix_plan(rows, F.col("size"))).where("copies > 0")
+            .select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*"))
 
 
 def word_count(text: Column) -> Column:

@@ -70,15 +70,15 @@ def _signed(runs: int):
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
             sets, one, two = shingle_sets(batch.column("text"))
-            some = np.flatnonzero([len(s) for s in sets])
-            if not len(some):
-                continue
-            sets = [sets[i] for i in some]
+            sizes = np.array([len(s) for s in sets])
+            some = sizes > 0
+            paths = iter(_paths([s for s in sets if len(s)], runs) if some.any() else ())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(some)), pa.array(one[some].view(np.int64)),
-                 pa.array(two[some].view(np.int64)), pa.array([len(s) for s in sets], pa.int32()),
-                 pa.array(list(_paths(sets, runs)), pa.list_(pa.int64()))],
-                ["doc_id", "h1", "h2", "n", "paths"])
+                [batch.column("doc_id"), batch.column("version"),
+                 pa.array(one.view(np.int64), mask=~some), pa.array(two.view(np.int64), mask=~some),
+                 pa.array(sizes, pa.int32()),
+                 pa.array([next(paths) if s else None for s in some], pa.list_(pa.int64()))],
+                ["doc_id", "version", "h1", "h2", "n", "paths"])
     return sign
 
 
@@ -90,8 +90,9 @@ def _buckets(texts: DataFrame, runs: int) -> DataFrame:
     done = None
     for depth in range(DEPTH):
         rows = rows.withColumn("key", F.get("path", F.lit(depth)))
-        sizes = (rows.groupBy("key").agg(F.count(F.lit(1)).alias("texts"), F.sum("n").alias("all"))
-                 .where("texts > 1"))
+        # Written first, so that few large buckets are broadcast and no key's rows meet in one task.
+        sizes = written(rows.groupBy("key").agg(F.count(F.lit(1)).alias("texts"), F.sum("n").alias("all"))
+                        .where("texts > 1"), "bucket_sizes")
         rows = written(rows.join(sizes, "key"), "buckets")
         ready = rows.where(f"texts <= {SMALL_BUCKET}") if depth < DEPTH - 1 else rows
         done = ready if done is None else done.unionByName(ready)
@@ -153,6 +154,8 @@ def _compare(threshold: float):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Links among the texts of each bucket, each pair in its first common bucket."""
         for group in whole_groups(batches, ["key", "low", "high"]):
+            _, first = np.unique(group["id"].to_numpy(), return_index=True)
+            group = group.take(pa.array(first))  # repeated rows bring a text more than once
             n = group.num_rows
             if n < 2:
                 continue
@@ -179,44 +182,81 @@ def _compare(threshold: float):
     return compare
 
 
-def join_similar(docs: DataFrame, threshold: float = 0.8, recall: float = 0.9999) -> DataFrame:
-    """``doc_id, class_id, n_links``: the group of similar texts each document is in.
+def _version(docs: DataFrame) -> DataFrame:
+    """``doc_id, version, text``, where ``version`` tells texts with the same ``doc_id`` apart."""
+    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"),
+                       F.xxhash64("text").alias("version"), "text")
 
-    Two documents are linked when the Jaccard similarity of their five-word
-    shingles is ``threshold`` or more.  ``n_links`` counts the documents linked
-    directly, copies included; ``class_id`` is the smallest ``doc_id`` that links
-    reach, the document's own if it has none.
 
-    Texts with the same words are compared once.  Null texts, texts without
-    words and rows without ``doc_id`` link with nothing.
-    """
+def _classes(docs: DataFrame, threshold: float, recall: float) -> DataFrame:
+    """``doc_id, version, first, n_links`` of every row; ``first`` has the least ``doc_id`` and
+    ``version`` of the row's class, and is null for rows that link with nothing."""
     runs = runs_for(recall, threshold)
-    signed = written(docs.selectExpr("cast(doc_id as bigint) as doc_id", "text")
-                     .where("doc_id is not null").mapInArrow(
-        _signed(runs), "doc_id bigint, h1 bigint, h2 bigint, n int, paths array<bigint>"), "texts")
-    texts = written(signed.groupBy("h1", "h2").agg(
-        F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("copies"), F.first("n").alias("n"),
-        F.first("paths").alias("paths")), "distinct")
+    known = "doc_id is not null"
+    signed = written(_version(docs).withColumn("text", F.when(F.expr(known), F.col("text"))).mapInArrow(
+        _signed(runs), "doc_id bigint, version bigint, h1 bigint, h2 bigint, n int, "
+                       "paths array<bigint>"), "texts")
+    first = F.struct("doc_id", "version")
+    texts = written(signed.where("n > 0").groupBy("h1", "h2").agg(
+        F.min(first).alias("first"), F.count(F.lit(1)).alias("copies"), F.first("n").alias("n"),
+        F.first("paths").alias("paths")).withColumn("id", F.monotonically_increasing_id()), "distinct")
     places = (_buckets(texts, runs).groupBy("id")
               .agg(F.collect_list(F.struct("run", "key", "tiles")).alias("places"))
-              .join(texts.select("id", "copies"), "id"))
+              .join(texts.select("id", "copies", "first.*"), "id"))
     found = written(
-        docs.select(F.col("doc_id").cast("bigint").alias("id"), "text").join(places, "id")
+        _version(docs).join(places, ["doc_id", "version"]).select("id", "text", "copies", "places")
         .mapInArrow(_sets_by_bucket, _SET).repartition("key", "low", "high")
         .sortWithinPartitions("key", "low", "high")
         .mapInArrow(_compare(threshold), "id bigint, links bigint, root bigint"), "links")
-    parts = link_components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
+    parts = written(link_components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
+                    .withColumnRenamed("node", "id").join(texts.select("id", "first"), "id"), "parts")
     linked = (found.groupBy("id").agg(F.sum("links").alias("links"))
-              .join(parts.withColumnRenamed("node", "id"), "id"))
-    linked = written(texts.select("h1", "h2", "id", "copies").join(linked, "id", "left")
+              .join(parts.select("id", "component"), "id")
+              .join(parts.groupBy("component").agg(F.min("first").alias("class")), "component"))
+    linked = written(texts.select("h1", "h2", "id", "copies", "first").join(linked, "id", "left")
                      .where("copies > 1 or links is not null")
-                     .select("h1", "h2", F.coalesce("component", "id").alias("class_id"),
+                     .select("h1", "h2", F.coalesce("class", "first").alias("first"),
                              (F.coalesce("links", F.lit(0)) + F.col("copies") - 1)
                              .alias("n_links")), "classes")
-    linked = (signed.select("doc_id", "h1", "h2").join(linked, ["h1", "h2"])
-              .groupBy("doc_id").agg(F.min("class_id").alias("class_id"),
-                                     F.max("n_links").alias("n_links")))
-    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id")).join(
-        linked, "doc_id", "left").select(
-        "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"),
+    return signed.select("doc_id", "version", "h1", "h2").join(linked, ["h1", "h2"], "left").select(
+        "doc_id", "version", "first", "n_links")
+
+
+def join_similar(docs: DataFrame, threshold: float = 0.8, recall: float = 0.9999) -> DataFrame:
+    """``doc_id, class_id, n_links``: the group of similar texts each document is in.
+
+    Two documents are linked when the Jaccard similarity of their five-word
+    shingles is ``threshold`` or more.  ``n_links`` counts the documents linked
+    directly, copies included; ``class_id`` is the smallest ``doc_id`` that links
+    reach, the document's own if it has none.
+
+    Texts with the same words are compared once.  Null texts, texts without
+    words and rows without ``doc_id`` link with nothing.  Rows that share a
+    ``doc_id`` are documents of their own.
+    """
+    return _classes(docs, threshold, recall).select(
+        "doc_id", F.coalesce("first.doc_id", "doc_id").alias("class_id"),
         F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links"))
+
+
+def drop_similar(docs: DataFrame, threshold: float = 0.8, recall: float = 0.9999) -> DataFrame:
+    """The rows of ``docs``, with all their columns, without those similar to one that stays.
+
+    Of each class of similar texts the one with the smallest ``doc_id`` stays, and
+    of rows that repeat its id and text, one.  Rows without words or without
+    ``doc_id`` all stay.
+    """
+    linked = _classes(docs, threshold, recall).where("first is not null")
+    linked = written(linked.groupBy("doc_id", "version").agg(
+        F.first("first").alias("first"), F.count(F.lit(1)).alias("times")).select(
+        F.struct(F.col("doc_id"), F.col("version")).alias("key"), "times",
+        (F.struct("doc_id", "version") == F.col("first")).alias("stays")), "similar")
+    names = docs.columns
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in names]).alias("row"), F.struct(
+        F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("version")).alias("key"))
+    # Only texts with repeated rows are brought together to choose one of these.
+    repeated = linked.where("stays and times > 1").select("key")
+    return (rows.join(linked.where("not stays or times > 1").select("key"), "key", "left_anti")
+            .select("row").unionByName(
+                rows.join(repeated, "key").groupBy("key").agg(F.first("row").alias("row")).select("row"))
+            .select("row.*"))

@@ -16,15 +16,19 @@ import re
 from collections.abc import Iterator
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from pagetrail.llm.kept import Kept
+from pagetrail.llm.text import sliced
+
 SPACE = "▁"
 _CHUNK = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
-#: Encodings of words that a task keeps for reuse, and the longest word kept.
-KEPT_WORDS, KEPT_LENGTH = 900_000, 48
-#: Pairs of pieces whose compatibility a task keeps.
-KEPT_PAIRS = 2_000_000
+#: Bytes of word encodings, and of answers on pairs of pieces, that a Python worker keeps for reuse.
+KEPT_WORDS, KEPT_PAIRS = 20 << 20, 10 << 20
+#: Bytes of text encoded at a time.
+SLICE = 1 << 20
 MODEL_FILE = "piece_bpe_32k.model"
 
 
@@ -52,8 +56,8 @@ class PieceEncoder:
         self._automaton.make_automaton()
         # Where no piece has a space after another character, none spans the start of a word.
         self._by_words = not any(SPACE in p.lstrip(SPACE) for p in self._id)
-        self._pairs: dict[int, bool] = {}
-        self._words = _Kept(lambda word: self._encode_chunk(SPACE + word))
+        self._pairs = Kept(self._may_follow, KEPT_PAIRS)
+        self._words = Kept(lambda word: self._encode_chunk(SPACE + word), KEPT_WORDS)
 
     def _merged(self, text: str) -> list[str]:
         """Pieces of a short text by merging the best pair, the leftmost of equals, until none is left."""
@@ -69,12 +73,10 @@ class PieceEncoder:
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
         return parts
 
-    def _may_follow(self, left: int, right: int) -> bool:
-        if len(self._pairs) >= KEPT_PAIRS:
-            self._pairs.clear()
-        pair = [self._piece[left], self._piece[right]]
-        fits = self._pairs[left << 32 | right] = self._merged("".join(pair)) == pair
-        return fits
+    def _may_follow(self, ids: int) -> bool:
+        """Whether a piece may follow another, whose id stands 32 bits higher."""
+        pair = [self._piece[ids >> 32], self._piece[ids & 0xFFFFFFFF]]
+        return self._merged("".join(pair)) == pair
 
     def _encode_chunk(self, chunk: str) -> tuple[int, ...]:
         last, starts = [-1] * (len(chunk) + 1), [0] * (len(chunk) + 1)  # -1: no piece ends here
@@ -83,10 +85,8 @@ class PieceEncoder:
             if end != done:
                 start = end + 1 - length
                 before = last[start]
-                if before >= 0:
-                    fits = pairs.get(before << 32 | piece)
-                    if not (self._may_follow(before, piece) if fits is None else fits):
-                        continue
+                if before >= 0 and not pairs[before << 32 | piece]:
+                    continue
                 last[end + 1], starts[end + 1], done = piece, start, end
         ids, at = [], len(chunk)
         while at:
@@ -102,8 +102,6 @@ class PieceEncoder:
     def encode(self, text: str) -> list[int]:
         """The ids of a text, with the end id."""
         text = self.library.normalize(text)
-        if len(self._words) >= KEPT_WORDS:
-            self._words.clear()
         if not self._by_words:
             chunks = [self._encode_chunk(text)]
         elif text[:1] == SPACE and SPACE * 2 not in text:
@@ -119,19 +117,6 @@ class PieceEncoder:
         return self.library.decode(ids)
 
 
-class _Kept(dict):
-    """Results of a function, kept for short arguments."""
-
-    def __init__(self, function):
-        self._function = function
-
-    def __missing__(self, word: str):
-        result = self._function(word)
-        if len(word) <= KEPT_LENGTH:
-            self[word] = result
-        return result
-
-
 _encoders: dict[bytes, PieceEncoder] = {}
 
 
@@ -160,22 +145,22 @@ def encode_documents(docs: DataFrame, model_path: str | None = None,
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(model)
         decimal = [str(i) for i in range(encoder.library.get_piece_size())]
-        for batch in batches:
-            for start in range(0, batch.num_rows, 200):
-                part = batch.slice(start, 200)
-                rows = []
-                for text in part.column("text"):
-                    ids = encoder.encode(text.as_py() or "")
-                    joined = " ".join(map(decimal.__getitem__, ids))
-                    rows.append((len(ids), hashlib.sha256(joined.encode()).hexdigest(),
-                                 hashlib.sha256(encoder.decode(ids).encode()).hexdigest(),
-                                 ids if with_ids else None))
-                counts, digests, decoded, ids = zip(*rows)
-                columns = [part.column("doc_id"), pa.array(counts, pa.int64()),
-                           pa.array(digests, pa.string()), pa.array(decoded, pa.string())]
-                if with_ids:
-                    columns.append(pa.array(ids, pa.list_(pa.int32())))
-                yield pa.RecordBatch.from_arrays(columns, names[:len(columns)])
+        for part in sliced(batches, size=SLICE):
+            rows = []
+            for text in part.column("text"):
+                ids = encoder.encode(text.as_py() or "")
+                joined = " ".join(map(decimal.__getitem__, ids))
+                rows.append((len(ids), hashlib.sha256(joined.encode()).hexdigest(),
+                             hashlib.sha256(encoder.decode(ids).encode()).hexdigest(),
+                             pa.array(ids, pa.int32()) if with_ids else None))
+            counts, digests, decoded, ids = zip(*rows)
+            columns = [part.column("doc_id"), pa.array(counts, pa.int64()),
+                       pa.array(digests, pa.string()), pa.array(decoded, pa.string())]
+            if with_ids:
+                ends = np.cumsum([0, *counts])
+                columns.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
+                                                        pa.concat_arrays(ids)))
+            yield pa.RecordBatch.from_arrays(columns, names[:len(columns)])
 
     names = ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "ids"]
     schema = "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string"

@@ -19,22 +19,24 @@ _ASSIGN = re.compile(r"""(?ai:(password|passwd|secret|token|api_?key))["']?\x20*
                      r"([A-Za-z0-9+/_.=-]+)")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
-_TOKEN = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
+#: Three parts with dots between them, looked up once for each part, so that long ones take linear time.
+_DOTTED = re.compile(r"(?<![A-Za-z0-9_-])(?=([A-Za-z0-9_-]++)\.[A-Za-z0-9_-]++\.([A-Za-z0-9_-]*+))")
 #: Line breaks, also as JSON and other quoted text write them.
 _BREAK = r"(?:\r?\n|(?:\\+r)?\\+n)"
 _GAP = r"(?:\s|\\+[rn])"
 #: Encoded keys are at least this long; base64 may be wrapped in lines, the last of any length.
 _ENCODED = re.compile(rf"([A-Za-z0-9+/]{{40,}}(?:{_BREAK}[A-Za-z0-9+/]{{40,}})*)"
                       rf"(?:{_BREAK}[A-Za-z0-9+/]+)?={{0,2}}")
-_PEM_LINES = re.compile(rf"-----BEGIN [A-Z ]*PRIVATE KEY-----{_GAP}+"
-                        rf"((?:[A-Za-z0-9+/=]|{_GAP})+?){_GAP}+-----END [A-Z ]*PRIVATE KEY-----")
+_BEGIN = re.compile(r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----")
+_END = re.compile(r"-----END [A-Z ]{0,40}PRIVATE KEY-----")
+#: What lies between them: gaps and pieces of base64.
+_PEM_PART = re.compile(rf"{_GAP}++|([A-Za-z0-9+/=]++)")
 REPLACEMENT = "[secret]"
 
 
-def _signed_token(text: str) -> bool:
+def _signed_token(head: str) -> bool:
     """Whether the first part of a dotted token is a header that names its algorithm."""
     try:
-        head = text.split(".")[0]
         header = json.loads(base64.urlsafe_b64decode(head + "=" * (-len(head) % 4)))
     except (ValueError, RecursionError):
         return False
@@ -77,6 +79,31 @@ def _private_key(data: bytes) -> bool:
             or len(tags) > 1 and tags[1] == 4)          # elliptic curve: key
 
 
+def _between_markers(text: str) -> Iterator[tuple[int, int]]:
+    """Where the base64 between the BEGIN and END lines of private keys starts and ends."""
+    for begin in _BEGIN.finditer(text):
+        end = text.find("-----", begin.end())
+        if end < 0 or not _END.match(text, end):
+            continue
+        at, pieces = begin.end(), []
+        while part := _PEM_PART.match(text, at, end):
+            at = part.end()
+            if part[1]:
+                pieces.append(part.span())
+        if at == end and pieces:
+            yield pieces[0][0], pieces[-1][1]
+
+
+def _signed_tokens(text: str) -> Iterator[tuple[int, int]]:
+    """Places of dotted tokens whose header decodes."""
+    done = 0
+    for m in _DOTTED.finditer(text):
+        start = m.start() + m[1].find("eyJ")
+        if start >= max(done, m.start()) and _signed_token(text[start:m.end(1)]):
+            done = m.end(2)
+            yield start, done
+
+
 def _decoded_key(text: str) -> bool:
     plain = re.sub(_GAP, "", text)
     tries = [lambda: base64.b64decode(plain + "=" * (-len(plain) % 4), validate=True)]
@@ -103,10 +130,9 @@ def secret_spans(text: str) -> list[tuple[int, int, str]]:
              if len(m[2]) >= 6]
     found += [(m.start(), m.end(), "access") for m in _ACCESS.finditer(text)]
     found += [(m.start(), m.end(), "hex") for m in _HEX.finditer(text)]
-    found += [(m.start(), m.end(), "token") for m in _TOKEN.finditer(text)
-              if _signed_token(m[0])]
-    keys = [(m.start(1), m.end(1), "key") for m in _PEM_LINES.finditer(text)
-            if _decoded_key(m[1])]
+    found += [(start, end, "token") for start, end in _signed_tokens(text)]
+    keys = [(start, end, "key") for start, end in _between_markers(text)
+            if _decoded_key(text[start:end])]
     for m in _ENCODED.finditer(text):
         # A short last line may be the next word of the text instead.
         ends = [end for end in dict.fromkeys((m.end(), m.end(1)))

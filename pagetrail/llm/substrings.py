@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetrail.llm.text import mix, sequence_hashes, sliced, span_hashes, word_hashes
@@ -27,6 +27,9 @@ from pagetrail.session import written
 
 WINDOW = 20
 ANCHOR = WINDOW // 2
+#: A place is the number of a word in its text.  The upper half of the 64 bits holds a hash of the
+#: text, which tells texts with the same ``doc_id`` apart.
+_PLACE = 0xFFFFFFFF
 
 
 def _anchors(runs: np.ndarray, width: int) -> np.ndarray:
@@ -70,21 +73,33 @@ def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         anchor, span, text, place, n = window_spans(batch.column("text"))
         yield pa.RecordBatch.from_arrays(
             [pa.array(anchor.view(np.int64)), pa.array(span.view(np.int64)),
-             batch.column("doc_id").take(pa.array(text)), pa.array(place.astype(np.int32)),
+             batch.column("doc_id").take(pa.array(text)),
+             pa.array(batch.column("mark").to_numpy()[text] | place),
              pa.array(n.astype(np.int32))], ["anchor", "span", "doc_id", "start", "n"])
 
 
+def _marked(docs: DataFrame) -> DataFrame:
+    """``doc_id, mark, text``, where ``mark`` is the upper half of the text's places."""
+    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), _text_of(
+        F.xxhash64("text")).alias("mark"), "text")
+
+
+def _text_of(place: Column) -> Column:
+    return place.bitwiseAND(F.lit(~_PLACE))
+
+
 def _packed(docs: DataFrame) -> DataFrame:
-    """``doc_id, size, packed``: texts in compressed form, for the shuffle."""
+    """``doc_id, mark, size, packed``: texts in compressed form, for the shuffle."""
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = pa.Codec("zstd", 3)
         for batch in batches:
             texts = [t.as_buffer() or b"" for t in batch.column("text").cast(pa.large_binary())]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([len(t) for t in texts], pa.int64()),
+                [batch.column("doc_id"), batch.column("mark"),
+                 pa.array([len(t) for t in texts], pa.int64()),
                  pa.array([codec.compress(t, asbytes=True) for t in texts], pa.binary())],
-                ["doc_id", "size", "packed"])
-    return docs.mapInArrow(pack, "doc_id bigint, size bigint, packed binary")
+                ["doc_id", "mark", "size", "packed"])
+    return docs.mapInArrow(pack, "doc_id bigint, mark bigint, size bigint, packed binary")
 
 
 def _unpack(batch: pa.RecordBatch) -> list[bytes]:
@@ -97,7 +112,7 @@ def _ranges(places: pa.ListScalar) -> tuple[np.ndarray, np.ndarray]:
     values = places.values
     if values is None:
         return np.zeros(0, int), np.zeros(0, int)
-    return (values.field("start").to_numpy().astype(int), values.field("n").to_numpy().astype(int))
+    return values.field("start").to_numpy() & _PLACE, values.field("n").to_numpy().astype(int)
 
 
 def _open_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,18 +134,19 @@ def _open_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(one[at].view(np.int64)), pa.array(two[at].view(np.int64)),
                  part.column("doc_id").take(pa.array(text)),
-                 pa.array((at - bounds[text]).astype(np.int32))], ["h1", "h2", "doc_id", "start"])
+                 pa.array(part.column("mark").to_numpy()[text] | (at - bounds[text]))],
+                ["h1", "h2", "doc_id", "start"])
 
 
 def repeated_windows(docs: DataFrame) -> DataFrame:
     """``doc_id, start, n``: runs of windows whose words also start earlier.
 
-    Earlier means in a document with a smaller ``doc_id``, or before in the same
-    one.
+    ``docs`` are as :func:`_marked` returns them.  Earlier means in a document
+    with a smaller ``doc_id``, or before in the same one.
     """
     docs = docs.where("doc_id is not null")
     spans = written(docs.mapInArrow(
-        _spans, "anchor bigint, span bigint, doc_id bigint, start int, n int"), "all_spans")
+        _spans, "anchor bigint, span bigint, doc_id bigint, start bigint, n int"), "all_spans")
     # Written sums have an exchange of their own, so that Spark can split the join's large keys.
     anchors = written(spans.groupBy("anchor").agg(F.count(F.lit(1)).alias("c")).where("c > 1")
                       .select("anchor"), "anchors")
@@ -144,9 +160,10 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     varied = written(firsts.groupBy("anchor").agg(F.count(F.lit(1)).alias("c")).where("c > 1")
                      .select("anchor"), "varied")
     unsettled = (firsts.join(varied, "anchor").select("first.*", "n")
-                 .groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("places")))
-    windows = written(_packed(docs).join(unsettled, "doc_id").mapInArrow(
-        _open_windows, "h1 bigint, h2 bigint, doc_id bigint, start int"), "windows")
+                 .groupBy("doc_id", _text_of(F.col("start")).alias("mark"))
+                 .agg(F.collect_list(F.struct("start", "n")).alias("places")))
+    windows = written(_packed(docs).join(unsettled, ["doc_id", "mark"]).mapInArrow(
+        _open_windows, "h1 bigint, h2 bigint, doc_id bigint, start bigint"), "windows")
     again = written(windows.groupBy("h1", "h2").agg(
         F.min(F.struct("doc_id", "start")).alias("first"), F.count(F.lit(1)).alias("uses"))
         .where("uses > 1"), "again")
@@ -161,11 +178,12 @@ def remove_repeats(docs: DataFrame, with_text: bool = True) -> DataFrame:
     Returns ``doc_id, n_words, n_removed, kept_sha256`` and, if asked for,
     ``text``: the words that are left, joined by single spaces.  Windows are
     judged on the texts as given.  Null and empty texts have no words.  Rows
-    without ``doc_id`` stay whole and take no part; rows that share one have the
-    same place in the order, so neither counts as the earlier.
+    without ``doc_id`` stay whole and take no part.  Different texts that share
+    one stand in the order of a hash, so what they have in common stays in one of
+    them; repeated rows are treated alike.
     """
-    docs = docs.selectExpr("cast(doc_id as bigint) as doc_id", "text")
-    places = repeated_windows(docs).groupBy("doc_id").agg(
+    docs = _marked(docs)
+    places = repeated_windows(docs).groupBy("doc_id", _text_of(F.col("start")).alias("mark")).agg(
         F.collect_list(F.struct("start", "n")).alias("places"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -187,6 +205,6 @@ def remove_repeats(docs: DataFrame, with_text: bool = True) -> DataFrame:
                 [batch.column("doc_id"), *columns][:4 + with_text],
                 ["doc_id", "n_words", "n_removed", "kept_sha256", "text"][:4 + with_text])
 
-    return _packed(docs).join(places, "doc_id", "left").mapInArrow(
+    return _packed(docs).join(places, ["doc_id", "mark"], "left").mapInArrow(
         cut, "doc_id bigint, n_words bigint, n_removed bigint, kept_sha256 string"
              + ", text string" * with_text)

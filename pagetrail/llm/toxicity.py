@@ -2,30 +2,31 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pagetrail.llm.kept import Kept
 from pagetrail.llm.lexicon import LOOKALIKES, Lexicon
 from pagetrail.session import written
 
 #: The model is fitted on at most this many labelled documents of each class,
 #: chosen by a hash of their id.  Everything else covers all rows.
 TOXIC_SAMPLE, CLEAN_SAMPLE = 2000, 4000
-#: Most terms that a lexicon holds, and the least evidence for one (twice the
-#: log likelihood ratio of its use in toxic and in clean documents).
-MOST_TERMS, LEAST_EVIDENCE = 3000, 25.0
+#: The least evidence for a term: twice the log likelihood ratio of its use in
+#: toxic and in clean documents.
+LEAST_EVIDENCE = 25.0
 STEM_LENGTHS = range(4, 9)
 #: Words on either side of a term that tell quotation from abuse.
 CONTEXT = 6
-QUOTING = frozenset("said says say called calls wrote writes word words term quote quoted quotes "
-                    "slur insult insults phrase means".split())
 QUOTES = "\"“”„«»"
-KEPT_WORDS = 1_000_000
+#: Bytes of looked-up words that a Python worker keeps.
+KEPT_WORDS = 30 << 20
 THRESHOLD = 0.3
 _WORD = re.compile(r"[^\W_]+")
 
@@ -34,40 +35,36 @@ _WORD = re.compile(r"[^\W_]+")
 class ToxicityModel:
     words: dict[str, float]
     stems: dict[str, float]
+    quoting: frozenset[str] = frozenset()  #: words that stand around terms where nobody is abused
     coefficients: tuple[float, ...] = ()
 
 
-class _Known(dict):
-    """What the lexicon says about each word seen so far."""
+def known_words(model: ToxicityModel) -> Kept:
+    """What the model's lexicon says about each word: weight and edits, or None."""
+    find = Lexicon(model.words, model.stems).find
+    return Kept(lambda word: find(word if word.isalpha() or word.isdigit()
+                                  else word.translate(LOOKALIKES)), KEPT_WORDS)
 
-    def __init__(self, lexicon: Lexicon):
-        self._lexicon = lexicon
 
-    def __missing__(self, word: str):
-        found = self[word] = self._lexicon.find(
-            word if word.isalpha() or word.isdigit() else word.translate(LOOKALIKES))
-        return found
-
-
-def text_evidence(text: str, known: _Known) -> tuple[float, float, float, float]:
+def text_evidence(text: str, known: Kept,
+                  quoting: frozenset[str]) -> tuple[float, float, float, float]:
     """Weights of a text's terms as abuse, in quotation and misspelled, and their density.
 
     A term is in quotation when a quotation mark stands on both sides within the
-    context window, or a word of speaking or naming stands there.
+    context window, or one of the ``quoting`` words stands there.
     """
     text = text.lower()
     words = _WORD.findall(text)
-    found = [i for i, hit in enumerate(map(known.__getitem__, words)) if hit]
+    found = [(i, hit) for i, hit in enumerate(map(known.__getitem__, words)) if hit]
     if not found:
         return 0.0, 0.0, 0.0, 0.0
     abuse = quoted = misspelled = 0.0
     places = [m.span() for m in _WORD.finditer(text)]
-    for i in found:
-        weight, edits = known[words[i]]
+    for i, (weight, edits) in found:
         first, last = max(0, i - CONTEXT), min(len(words) - 1, i + CONTEXT)
         before, after = text[places[first][0]:places[i][0]], text[places[i][1]:places[last][1] + 1]
         if (any(q in before for q in QUOTES) and any(q in after for q in QUOTES)
-                or not QUOTING.isdisjoint(words[first:last + 1])):
+                or not quoting.isdisjoint(words[first:last + 1])):
             quoted += weight
         elif edits:
             misspelled += weight
@@ -77,6 +74,15 @@ def text_evidence(text: str, known: _Known) -> tuple[float, float, float, float]
     return tuple(float(np.log1p(x)) for x in (abuse, quoted, misspelled, density))
 
 
+def words_around(text: str, known: Kept) -> tuple[list[str], list[str]]:
+    """Distinct words within the context window of a term, and those elsewhere, if there is a term."""
+    words = _WORD.findall(text.lower())
+    terms = [i for i, hit in enumerate(map(known.__getitem__, words)) if hit]
+    near = {k for i in terms for k in range(max(0, i - CONTEXT), i + CONTEXT + 1)} - set(terms)
+    inside = {w for i, w in enumerate(words) if i in near}
+    return sorted(inside), sorted(set(words) - inside) if terms else []
+
+
 def _sample(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``text, toxic`` of the documents that the model is fitted on."""
     order = F.xxhash64("doc_id")
@@ -110,34 +116,70 @@ def _terms(sample: DataFrame) -> DataFrame:
         uses.select(stems.alias("word"), "t", "c").where("word is not null").groupBy("word")
         .agg(F.sum("t").alias("t"), F.sum("c").alias("c"), F.count(F.lit(1)).alias("n"))
         .where("n > 2").select("word", F.lit(True).alias("stem"), "t", "c"))
-    share = all_t / (all_t + all_c)
-    part = lambda n, expected: F.when(F.col(n) > 0, F.col(n) * F.log(
-        F.col(n) / ((F.col("t") + F.col("c")) * F.lit(expected)))).otherwise(0.0)
-    return (terms.withColumn("evidence", 2 * (part("t", share) + part("c", 1 - share)))
-            .withColumn("weight", F.log((F.col("t") + 0.5) / all_t)
-                        - F.log((F.col("c") + 0.5) / all_c))
-            .where(f"weight > 2 and evidence > {LEAST_EVIDENCE}")
-            .orderBy(F.desc("evidence"), "word", "stem").limit(MOST_TERMS)
+    return (terms.withColumn("weight", F.log((F.col("t") + 0.5) / all_t)
+                             - F.log((F.col("c") + 0.5) / all_c))
+            .where((F.col("weight") > 2) & (_surprise(all_t / (all_t + all_c)) > LEAST_EVIDENCE))
             .select("word", "stem", "weight"))
 
 
-_lexicons: dict[tuple, _Known] = {}
+def _surprise(share: Column | float) -> Column:
+    """Evidence that columns ``t`` and ``c`` are not split as ``share`` says."""
+    part = lambda n, expected: F.when(F.col(n) > 0, F.col(n) * F.log(
+        F.col(n) / ((F.col("t") + F.col("c")) * expected))).otherwise(0.0)
+    share = share if isinstance(share, Column) else F.lit(share)
+    return 2 * (part("t", share) + part("c", 1 - share))
+
+
+def _quoting(sample: DataFrame, model: ToxicityModel) -> frozenset[str]:
+    """Words that stand near terms mostly in clean documents.
+
+    How often clean and toxic documents with terms have the word elsewhere is
+    taken into account, so the common words of a language don't count.
+    """
+    key = _key(model)
+
+    @F.pandas_udf("near array<string>, far array<string>")
+    def around(texts: pd.Series) -> pd.DataFrame:
+        known = _worker_words(key, model)
+        return pd.DataFrame([words_around(t or "", known) for t in texts], columns=["near", "far"])
+
+    words = sample.select("toxic", around("text").alias("w"))
+    uses = [words.select("toxic", F.explode(f"w.{place}").alias("word"),
+                         F.lit(place == "near").alias("near")) for place in ("near", "far")]
+    count = lambda near, toxic: F.count_if((F.col("near") == near) & (F.col("toxic") == toxic))
+    uses = uses[0].unionByName(uses[1]).groupBy("word").agg(
+        count(True, 1).alias("t"), count(True, 0).alias("c"),
+        (count(False, 1) + 0.5).alias("far_t"), (count(False, 0) + 0.5).alias("far_c"))
+    share = F.col("far_t") / (F.col("far_t") + F.col("far_c"))
+    found = uses.where((F.col("t") < share * (F.col("t") + F.col("c")))
+                       & (_surprise(share) > LEAST_EVIDENCE))
+    return frozenset(r["word"] for r in found.select("word").collect())
+
+
+_words: dict[str, Kept] = {}
+
+
+def _key(model: ToxicityModel) -> str:
+    terms = sorted(model.words.items()), sorted(model.stems.items())
+    return hashlib.sha256(repr(terms).encode()).hexdigest()
+
+
+def _worker_words(key: str, model: ToxicityModel) -> Kept:
+    """The model's known words, kept in the Python worker from task to task."""
+    if key not in _words:
+        _words.clear()
+        _words[key] = known_words(model)
+    return _words[key]
 
 
 def _evidence(model: ToxicityModel, text: str) -> Column:
-    """A column with :func:`text_evidence` of another; words looked up before are kept."""
+    """A column with :func:`text_evidence` of another."""
+    key = _key(model)
+
     @F.pandas_udf("array<double>")
     def rate(texts: pd.Series) -> pd.Series:
-        key = (len(model.words), len(model.stems), model.coefficients, *list(model.words)[:50])
-        if key not in _lexicons:
-            _lexicons.clear()
-            _lexicons[key] = _Known(Lexicon(model.words, model.stems))
-        rows = []
-        for value in texts:
-            if len(_lexicons[key]) > KEPT_WORDS:
-                _lexicons[key].clear()
-            rows.append(text_evidence(value or "", _lexicons[key]))
-        return pd.Series(rows, dtype=object)
+        known = _worker_words(key, model)
+        return pd.Series([text_evidence(t or "", known, model.quoting) for t in texts], dtype=object)
 
     return rate(text)
 
@@ -151,9 +193,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     terms = _terms(sample).collect()
     model = ToxicityModel({r["word"]: r["weight"] for r in terms if not r["stem"]},
                           {r["word"]: r["weight"] for r in terms if r["stem"]})
+    model = replace(model, quoting=_quoting(sample, model))
     n = dict(labels.where("toxic in (0, 1)").groupBy("toxic").count().collect())
     if len(n) < 2:
-        return ToxicityModel({}, {}, (-30.0, 0.0, 0.0, 0.0, 0.0))
+        return ToxicityModel({}, {}, coefficients=(-30.0, 0.0, 0.0, 0.0, 0.0))
     rows = sample.select("toxic", _evidence(model, "text").alias("evidence")).collect()
     x = np.array([[1.0, *r["evidence"]] for r in rows])
     y = np.array([r["toxic"] for r in rows], float)
@@ -169,7 +212,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
         beta += step
         if np.abs(step).max() < 1e-8:
             break
-    return ToxicityModel(model.words, model.stems, tuple(map(float, beta)))
+    return replace(model, coefficients=tuple(map(float, beta)))
 
 
 def toxicity_score(model: ToxicityModel, text: str = "text") -> Column:

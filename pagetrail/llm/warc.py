@@ -8,9 +8,12 @@ written again: its page gets a revisit record.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
+import io
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +25,8 @@ from pagetrail.session import written
 SEGMENT = 16 << 10
 CHUNK = 4 << 10
 RECORDS_PER_FILE = 2000
+#: Bytes of records that a reader hands on at a time.
+HELD = 8 << 20
 _DATE = "2025-01-01T00:00:00Z"
 
 
@@ -103,32 +108,53 @@ def write_archive(pages: DataFrame, path: str, segment: int = SEGMENT) -> None:
      .option("maxRecordsPerFile", RECORDS_PER_FILE).text(path))
 
 
-def _records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Headers (names in lower case) and block of each record of a WARC file."""
-    at = 0
-    while (at := _skip_lines(data, at)) < len(data):
-        if not data.startswith(b"WARC/", at):
-            raise ValueError(f"no WARC record at byte {at}")
-        end = data.index(b"\r\n\r\n", at)
-        lines = data[at:end].decode().split("\r\n")[1:]
-        headers = {k.lower(): v.strip() for k, _, v in (x.partition(":") for x in lines)}
-        at = end + 4 + int(headers["content-length"])
-        if at > len(data):
+def _records(file: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
+    """Headers (names in lower case) and block of each record of a WARC file, one at a time."""
+    while line := file.readline():
+        if not line.strip():
+            continue
+        if not line.startswith(b"WARC/"):
+            raise ValueError(f"no WARC record begins with {line[:40]!r}")
+        headers = _headers(iter(lambda: file.readline().rstrip(b"\r\n"), b""))
+        size = int(headers["content-length"])
+        block = file.read(size)
+        if len(block) < size:
             raise ValueError(f"record {headers.get('warc-record-id')} is cut short")
-        yield headers, data[end + 4:at]
+        yield headers, block
 
 
-def _skip_lines(data: bytes, at: int) -> int:
-    while data[at:at + 2] == b"\r\n":
-        at += 2
-    return at
+def _headers(lines: Iterable[bytes]) -> dict[str, str]:
+    """Values by name in lower case; those of a repeated name are joined by commas."""
+    found, name = {}, ""
+    for line in lines:
+        text = line.decode("utf-8", "replace")
+        if text[:1] in (" ", "\t") and name:  # goes on from the line before
+            found[name] += " " + text.strip()
+            continue
+        name, _, value = text.partition(":")
+        name = name.strip().lower()
+        found[name] = f"{found[name]}, {value.strip()}" if name in found else value.strip()
+    return found
 
 
 def http_payload(block: bytes) -> bytes:
-    """The body of an HTTP message, without chunked framing if it has that."""
+    """The body of an HTTP message as it was before transfer: unchunked and unpacked.
+
+    Its ``Content-Encoding`` belongs to the payload and stays.
+    """
     head, _, body = block.partition(b"\r\n\r\n")
-    if b"transfer-encoding: chunked" not in head.lower():
-        return body
+    codings = _headers(head.split(b"\r\n")[1:]).get("transfer-encoding", "").lower()
+    for coding in reversed([c.strip() for c in codings.split(",")]):
+        if coding == "chunked":
+            body = _unchunked(body)
+        elif coding in ("gzip", "x-gzip"):
+            body = gzip.decompress(body)
+        elif coding == "deflate":
+            body = zlib.decompress(body)
+    return body
+
+
+def _unchunked(body: bytes) -> bytes:
     out, at = [], 0
     while True:
         end = body.index(b"\r\n", at)
@@ -151,41 +177,41 @@ _READ = ("origin string, segment int, total bigint, kind string, refers_to strin
 
 
 def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Records of whole files; blocks stay only where a payload spans records."""
+    """Records of files, unpacked one by one; blocks stay only where a payload spans records."""
     for batch in batches:
         for content in batch.column("content"):
-            data = content.as_py()
-            if data[:2] == b"\x1f\x8b":  # one gzip member after another
-                parts = []
-                while data:
-                    member = zlib.decompressobj(31)
-                    parts.append(member.decompress(data))
-                    data = member.unused_data
-                data = b"".join(parts)
-            rows = []
-            for headers, block in _records(data):
+            file = pa.BufferReader(content.as_buffer())
+            packed = content.as_buffer()[:2].to_pybytes() == b"\x1f\x8b"
+            rows, held = [], 0
+            for headers, block in _records(gzip.open(file) if packed else io.BufferedReader(file)):
                 own = headers["warc-record-id"]
                 segment = int(headers.get("warc-segment-number", 0))
                 kind, size, digest = headers["warc-type"], None, None
                 if kind == "revisit":
-                    lengths = [x.split(b":")[1] for x in block.lower().split(b"\r\n")
-                               if x.startswith(b"content-length:")]
-                    size = int(lengths[0]) if lengths else None
+                    length = _headers(block.split(b"\r\n")[1:]).get("content-length")
+                    size = int(length) if length else None
                     digest = headers.get("warc-payload-digest", "").removeprefix("sha1:")
                 elif kind == "response" and not segment:
                     size, digest = _facts(http_payload(block))
                 elif kind not in ("response", "continuation"):
                     continue
+                total = headers.get("warc-segment-total-length")
                 rows.append((headers.get("warc-segment-origin-id", own), segment,
-                             headers.get("warc-segment-total-length"), kind,
-                             headers.get("warc-refers-to"), size, digest,
+                             total and int(total), kind, headers.get("warc-refers-to"), size, digest,
                              block if segment else None))
-            columns = list(zip(*rows)) or [()] * 8
-            columns[2] = [None if x is None else int(x) for x in columns[2]]
-            kinds = [pa.string(), pa.int32(), pa.int64(), pa.string(), pa.string(), pa.int64(),
-                     pa.string(), pa.binary()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
-                                             [x.split()[0] for x in _READ.split(", ")])
+                held += len(block) if segment else 200
+                if held > HELD:
+                    yield _as_batch(rows)
+                    rows, held = [], 0
+            yield _as_batch(rows)
+
+
+def _as_batch(rows: list[tuple]) -> pa.RecordBatch:
+    kinds = [pa.string(), pa.int32(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string(),
+             pa.binary()]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(c, k) for c, k in zip(list(zip(*rows)) or [()] * len(kinds), kinds)],
+        [x.split()[0] for x in _READ.split(", ")])
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:

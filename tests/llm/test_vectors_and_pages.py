@@ -1,7 +1,9 @@
 """Vectors against all pairs, and web archives against the pages they were made of."""
 
 import base64
+import gzip
 import hashlib
+import io
 import random
 
 import numpy as np
@@ -68,4 +70,30 @@ def test_a_missing_segment_is_an_error(spark):
     with pytest.raises(ValueError):
         warc.http_payload(block)
     with pytest.raises(ValueError):
-        list(warc._records(b"WARC/1.1\r\nContent-Length: 9\r\n\r\nabc"))
+        list(warc._records(io.BytesIO(b"WARC/1.1\r\nContent-Length: 9\r\n\r\nabc")))
+
+
+@pytest.mark.parametrize("header, packed", [
+    ("Transfer-Encoding: chunked", False), ("Transfer-Encoding:chunked", False),
+    ("TRANSFER-ENCODING:  Chunked ", False), ("Transfer-Encoding: gzip, chunked", True),
+    ("Transfer-Encoding: gzip\r\nTransfer-Encoding: chunked", True),
+    ("Transfer-Encoding: gzip,\r\n chunked", True)])
+def test_transfer_codings_are_undone_however_they_are_written(header, packed):
+    payload = b"0\r\n\r\nno chunk" * 40
+    data = gzip.compress(payload) if packed else payload
+    chunks = b"".join(b"%x;a=b\r\n%b\r\n" % (len(c), c) for c in (data[:7], data[7:]))
+    block = f"HTTP/1.1 200 OK\r\n{header}\r\n\r\n".encode() + chunks + b"0\r\n\r\n"
+    assert warc.http_payload(block) == payload
+
+
+def test_archives_with_a_packed_member_for_each_record_are_read(spark, tmp_path):
+    records = [warc._record("response", f"urn:{i}", b"HTTP/1.1 200 OK\r\nContent-Length: 3\r\n\r\nab%d" % i)
+               for i in range(5)]
+    info = warc._record("warcinfo", "urn:info", b"software: none")
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(map(gzip.compress, [info, *records])))
+    (tmp_path / "b.warc").write_bytes(warc._record("response", "urn:9", b"HTTP/1.1 200 OK\r\n\r\nplain"))
+    got = {r["record_id"].strip("<>"): (r["payload_bytes"], r["payload_digest"])
+           for r in warc.read_archive(spark, str(tmp_path)).collect()}
+    want = {f"urn:{i}": b"ab%d" % i for i in range(5)} | {"urn:9": b"plain"}
+    assert got == {i: (len(p), base64.b32encode(hashlib.sha1(p).digest()).decode())
+                   for i, p in want.items()}
