@@ -16,19 +16,29 @@ from pagetrail.sources.tables import table_path
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Drop documents that a model fitted on the folder's ``labels`` finds toxic."""
+    """Drop documents that a model fitted on the folder's ``labels`` finds toxic.
+
+    Every row is judged by its own text, so repeated rows and rows without an id
+    are treated alike; null and empty texts are not toxic.
+    """
     labels = spark.read.parquet(table_path(base, "labels"))
     return toxicity.drop_toxic(docs, runs.toxicity_model(docs, labels))
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of similar texts."""
-    others = ngram_join.join_similar(docs).where("class_id <> doc_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of each group of similar texts: the one with the smallest id.
+
+    Rows that share an id are told apart by their texts; null and empty texts,
+    and rows without an id, are similar to nothing and stay.
+    """
+    return ngram_join.drop_similar(docs)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Replace passwords, keys and tokens inside the texts."""
+    """Replace passwords, keys and tokens inside the texts.
+
+    Every row stays, whatever its id; null texts stay null.
+    """
     return secrets.redact_documents(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
