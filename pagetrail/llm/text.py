@@ -28,7 +28,7 @@ _known_powers: dict[int, np.ndarray] = {}
 
 def _powers(base: int, n: int) -> np.ndarray:
     """base ** 0 .. n - 1 modulo 2 ** 64, kept between calls."""
-    if len(_known_powers.get(base, ())) < n:
+    if base not in _known_powers or len(_known_powers[base]) < n:
         factors = np.full(max(n, BLOCK), np.uint64(base))
         factors[0] = 1
         _known_powers[base] = np.multiply.accumulate(factors)

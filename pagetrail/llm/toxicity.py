@@ -122,19 +122,18 @@ def _terms(sample: DataFrame) -> DataFrame:
             .select("word", "stem", "weight"))
 
 
-def _surprise(share: Column | float) -> Column:
+def _surprise(share: float) -> Column:
     """Evidence that columns ``t`` and ``c`` are not split as ``share`` says."""
     part = lambda n, expected: F.when(F.col(n) > 0, F.col(n) * F.log(
-        F.col(n) / ((F.col("t") + F.col("c")) * expected))).otherwise(0.0)
-    share = share if isinstance(share, Column) else F.lit(share)
+        F.col(n) / ((F.col("t") + F.col("c")) * F.lit(expected)))).otherwise(0.0)
     return 2 * (part("t", share) + part("c", 1 - share))
 
 
 def _quoting(sample: DataFrame, model: ToxicityModel) -> frozenset[str]:
-    """Words that stand near terms mostly in clean documents.
+    """Words that stand near terms in clean documents more than in toxic ones.
 
-    How often clean and toxic documents with terms have the word elsewhere is
-    taken into account, so the common words of a language don't count.
+    Words that clean documents also have more often elsewhere, such as the common
+    ones of a language, don't count.
     """
     key = _key(model)
 
@@ -143,16 +142,20 @@ def _quoting(sample: DataFrame, model: ToxicityModel) -> frozenset[str]:
         known = _worker_words(key, model)
         return pd.DataFrame([words_around(t or "", known) for t in texts], columns=["near", "far"])
 
-    words = sample.select("toxic", around("text").alias("w"))
+    words = written(sample.select("toxic", around("text").alias("w")).where("size(w.near) > 0"),
+                    "contexts")
+    toxic, clean = words.agg(F.count_if(F.col("toxic") == 1), F.count_if(F.col("toxic") == 0)).first()
+    if not toxic or not clean:
+        return frozenset()
     uses = [words.select("toxic", F.explode(f"w.{place}").alias("word"),
                          F.lit(place == "near").alias("near")) for place in ("near", "far")]
     count = lambda near, toxic: F.count_if((F.col("near") == near) & (F.col("toxic") == toxic))
     uses = uses[0].unionByName(uses[1]).groupBy("word").agg(
         count(True, 1).alias("t"), count(True, 0).alias("c"),
-        (count(False, 1) + 0.5).alias("far_t"), (count(False, 0) + 0.5).alias("far_c"))
-    share = F.col("far_t") / (F.col("far_t") + F.col("far_c"))
-    found = uses.where((F.col("t") < share * (F.col("t") + F.col("c")))
-                       & (_surprise(share) > LEAST_EVIDENCE))
+        count(False, 1).alias("far_t"), count(False, 0).alias("far_c"))
+    found = uses.where("(t + 0.5) / (c + 0.5) < (far_t + 0.5) / (far_c + 0.5) / 4").where(
+        (F.col("t") * clean < F.col("c") * toxic)
+        & (_surprise(toxic / (toxic + clean)) > LEAST_EVIDENCE))
     return frozenset(r["word"] for r in found.select("word").collect())
 
 
