@@ -8,6 +8,8 @@ order or partitioning.  Quantiles use Spark's mergeable quantile summaries
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -78,3 +80,55 @@ WITH c AS (SELECT l.app_id, e.page, count(*) AS n
            WHERE e.e = 'pageload' GROUP BY 1, 2)
 SELECT app_id, page, n AS pageviews_est FROM c WHERE n >= 0.01 * (SELECT sum(n) FROM c)
 """
+
+
+#: Visitors that a stored summary holds exactly; beyond them it keeps this many hashes (8 bytes
+#: each), for a standard error of 0.8% of all visitors concerned.
+SUMMARY_ENTRIES_LOG2 = 14
+
+
+def daily_visitor_summaries(events: DataFrame, apps: DataFrame) -> DataFrame:
+    """``app_id, day_num, visitors``: a mergeable summary of each day's visitors with page loads.
+
+    Its size has an upper limit, however many visitors there are.  Such summaries
+    can be stored and answer questions on any days by :func:`range_visitors`.
+    """
+    visitor = F.when(F.col("mid").isNotNull(), F.xxhash64("mid"))
+    daily = (page_loads(events).groupBy("appid", day_number("timestamp").alias("day_num"))
+             .agg(F.theta_sketch_agg(visitor, SUMMARY_ENTRIES_LOG2).alias("visitors")))
+    return resolve_apps(daily, apps).select("app_id", "day_num", "visitors")
+
+
+def day_ranges(first_day: str, last_day: str, lengths: tuple[int, ...]) -> list[tuple[str, str]]:
+    """Every run of so many days within two days ``yyyyMMdd``."""
+    first, last = (_dt.datetime.strptime(d, "%Y%m%d") for d in (first_day, last_day))
+    return [((first + _dt.timedelta(i)).strftime("%Y%m%d"),
+             (first + _dt.timedelta(i + n - 1)).strftime("%Y%m%d"))
+            for n in lengths for i in range((last - first).days + 2 - n)]
+
+
+def range_visitors(summaries: DataFrame, ranges: list[tuple[str, str]]) -> DataFrame:
+    """Estimated visitors of each application in ranges of days, both ends included.
+
+    ``summaries`` are those of :func:`daily_visitor_summaries`.  Returns
+    ``app_id, first_day, last_day, visitors_est`` and ``returning_est``, the
+    visitors who also came in the equally long range directly before.
+    Applications without a visitor in a range have no row for it.
+    """
+    def number(day: str):
+        return F.datediff(F.to_date(day, "yyyyMMdd"), F.lit("1970-01-01").cast("date"))
+
+    spark = summaries.sparkSession
+    days = spark.createDataFrame(ranges, "first_day string, last_day string").distinct().select(
+        "first_day", "last_day", number("first_day").alias("first"), number("last_day").alias("last")) \
+        .select("first_day", "last_day", "first",
+                F.explode(F.sequence(F.expr("2 * first - last - 1"), "last")).alias("day_num"))
+    inside = F.col("day_num") >= F.col("first")
+    union = lambda which: F.theta_union_agg(F.when(which, F.col("visitors")), SUMMARY_ENTRIES_LOG2)
+    found = summaries.join(days, "day_num").groupBy("app_id", "first_day", "last_day").agg(
+        F.max(inside).alias("any"), union(inside).alias("now"), union(~inside).alias("before"))
+    return found.where("any").select(
+        "app_id", "first_day", "last_day",
+        F.theta_sketch_estimate("now").cast("double").alias("visitors_est"),
+        F.coalesce(F.theta_sketch_estimate(F.theta_intersection("now", "before")), F.lit(0))
+        .cast("double").alias("returning_est"))

@@ -17,10 +17,10 @@ def link_components(links: DataFrame) -> DataFrame:
     Alternates two steps until the links no longer change: every node hangs its
     larger neighbours under its smallest neighbour, then its smaller ones
     together with itself.  The number of rounds grows with the logarithm of the
-    longest chain, and there is no limit on it.  Minima are aggregated before
-    the join back, so a node with very many links is combined map-side and its
-    rows can be split by adaptive skew handling.  Each round is written and
-    read again, so plans stay small and their sizes true.
+    longest chain, and there is no limit on it.  Minima are combined map-side
+    and written before the join back: small ones are broadcast, so that links
+    needn't be brought together by node, and with large ones the rows of a node
+    with very many links can be split by adaptive skew handling.
     """
     links = links.select("a", "b").where("a is not null and b is not null")
     nodes = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
@@ -28,10 +28,10 @@ def link_components(links: DataFrame) -> DataFrame:
     mark = _fingerprint(stars)
     while True:
         both = stars.unionByName(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
+        least = written(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m")), "least")
         large = _larger_first(both.join(least, "a").where("b > a").select(F.col("b").alias("a"),
                                                                        F.col("m").alias("b")))
-        least = large.groupBy("a").agg(F.min("b").alias("m"))
+        least = written(large.groupBy("a").agg(F.min("b").alias("m")), "least")
         small = (large.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
                  .unionByName(least.select("a", F.col("m").alias("b"))))
         stars = written(_larger_first(small).distinct(), "stars")

@@ -515,6 +515,15 @@ def heavy_hitter_pages(spark: SparkSession, base: str) -> DataFrame:
     return approx.heavy_hitter_pages(*_events_apps(spark, base))
 
 
+def visitor_range_estimates(spark: SparkSession, base: str,
+                            ranges: list[tuple[str, str]] | None = None) -> DataFrame:
+    """Visitors in ranges of days, from stored daily summaries; by default weeks and months."""
+    path = f"{new_work_dir(spark, 'visitor_range_estimates')}/summaries"
+    approx.daily_visitor_summaries(*_events_apps(spark, base)).write.parquet(path)
+    return approx.range_visitors(spark.read.parquet(path), ranges or approx.day_ranges(
+        "20250602", "20250629", (7, 14, 28)))
+
+
 # ------------------------------------------------------- graphs, models
 
 
