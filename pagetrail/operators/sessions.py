@@ -267,37 +267,26 @@ def funnel_conversion(events: DataFrame, app_id: int, steps: list[str],
                       apps: DataFrame) -> DataFrame:
     """Sessions (visitor, sid) of one application reaching each funnel step
     in order; each step uses the earliest qualifying load after the
-    previous step's load (time, then row key)."""
-    loads = resolve_apps(page_loads(events).select("appid", "mid", "sid", "page",
-                                                   "timestamp", "row_key"), apps)
-    loads = loads.where(F.col("app_id") == app_id).where(F.col("page").isin(*steps))
-    spark = events.sparkSession
-    reached = None
-    counts = []
-    for k, page in enumerate(steps, start=1):
-        step_loads = loads.where(F.col("page") == page) \
-            .select("mid", "sid", F.struct("timestamp", "row_key").alias("o"))
-        if reached is None:
-            cur = step_loads.groupBy("mid", "sid").agg(F.min("o").alias("at"))
-        else:
-            cur = (step_loads.join(reached, ["mid", "sid"])
-                   .where(F.col("o") > F.col("at"))
-                   .groupBy("mid", "sid").agg(F.min("o").alias("at")))
-        counts.append(cur.select(F.lit(k).alias("step"), F.lit(page).alias("page"),
-                                 F.lit(1).alias("one")))
-        reached = cur
-    steps_df = spark.createDataFrame([(k, p) for k, p in enumerate(steps, start=1)],
-                                     "step int, page string")
-    tallies = counts[0]
-    for c in counts[1:]:
-        tallies = tallies.unionByName(c)
-    per_step = tallies.groupBy("step").agg(F.count(F.lit(1)).alias("sessions"))
-    out = steps_df.join(per_step, "step", "left").select(
-        "step", "page", F.coalesce("sessions", F.lit(0)).cast("bigint").alias("sessions"))
-    first = Window.orderBy("step").rowsBetween(Window.unboundedPreceding,
-                                               Window.unboundedFollowing)
-    base = F.first("sessions").over(first)
-    return out.withColumn("rate", F.when(base > 0, F.col("sessions") / base))
+    previous step's load (time, then row key).
+
+    The loads are read and shuffled once; all steps are followed over the same
+    sorted session, which spills to disk if it is long."""
+    loads = resolve_apps(page_loads(events).where(F.col("page").isin(*steps)).select(
+        "appid", "mid", "sid", "page", F.struct("timestamp", "row_key").alias("at")), apps)
+    loads = loads.where(F.col("app_id") == app_id).select("mid", "sid", "page", "at")
+    session = Window.partitionBy("mid", "sid")
+    for k, page in enumerate(steps):
+        counts = F.col("page") == page
+        if k:
+            counts = counts & (F.col("at") > F.col(f"step{k - 1}"))
+        loads = loads.withColumn(f"step{k}", F.min(F.when(counts, F.col("at"))).over(session))
+    reached = loads.groupBy("mid", "sid").agg(
+        *[F.max(F.col(f"step{k}").isNotNull()).alias(f"step{k}") for k in range(len(steps))])
+    reached = reached.agg(*[F.count_if(f"step{k}").alias(f"step{k}") for k in range(len(steps))])
+    return reached.select("step0", F.explode(F.array(*[
+        F.struct(F.lit(k + 1).alias("step"), F.lit(page).alias("page"),
+                 F.col(f"step{k}").alias("sessions")) for k, page in enumerate(steps)])).alias("s")) \
+        .select("s.*", F.when(F.col("step0") > 0, F.col("s.sessions") / F.col("step0")).alias("rate"))
 
 
 def funnel_defaults(events: DataFrame, apps: DataFrame, n_steps: int = 3):

@@ -11,27 +11,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from pagetrail.session import written
+
 
 def read_log_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Read beacon log files as ``log_file, line_no, received_at, value``.
 
-    Large files still split across read tasks.  The position of a line is
-    ordered by the split's start offset, then by the row id that grows
-    inside each read task; a window per file turns that order into 1-based
-    line numbers.  A collector file holds one hour of one collector, so a
-    window group stays bounded however large the whole log is.
-    ``received_at`` is the file's modification time, the best arrival time a
-    plain file carries.
+    Line numbers take two passes, so that a huge file is never brought together
+    in one task: lines are counted in each split that Spark reads, and what
+    precedes a split in its file is added to a line's place inside the split.
+    Both passes read the same splits.  ``received_at`` is the file's modification
+    time, the best arrival time a plain file carries.
     """
+    split = ["log_file", "_block"]
     raw = (spark.read.format("text").load(paths)
            .select(F.col("value"),
                    F.col("_metadata.file_path").alias("log_file"),
                    F.col("_metadata.file_modification_time").alias("received_at"),
                    F.col("_metadata.file_block_start").alias("_block"),
                    F.monotonically_increasing_id().alias("_pos")))
-    w = Window.partitionBy("log_file").orderBy("_block", "_pos")
-    return raw.select("log_file", F.row_number().over(w).cast("bigint").alias("line_no"),
-                      "received_at", "value")
+    # Written for its true size: with few splits, lines are numbered without a shuffle.
+    splits = written(raw.groupBy(*split).agg(F.count(F.lit(1)).alias("_lines"),
+                                             F.min("_pos").alias("_first")), "splits")
+    upto = F.sum("_lines").over(Window.partitionBy("log_file").orderBy("_block"))
+    splits = splits.select(*split, (upto - F.col("_lines") - F.col("_first") + 1).alias("_before"))
+    return raw.join(splits, split).select(
+        "log_file", (F.col("_before") + F.col("_pos")).alias("line_no"), "received_at", "value")
 
 
 def drop_empty_lines(lines: DataFrame) -> DataFrame:

@@ -97,7 +97,8 @@ def test_refreshed_numbers_match_a_full_recount(spark, request, scratch, folder)
         FROM page_events e JOIN (SELECT app_url, max(app_id) AS app_id FROM apps
                                  WHERE app_url IS NOT NULL GROUP BY 1) l ON app_url = appid
         GROUP BY 1, 2""").fetchall())
-    names = {n for n, _, _ in fresh} | {"pageview", "uniquevisitor", "session"}
+    names = {"pageview", "uniquevisitor", "session", "IE6", "IE7", "IE8", "IE9", "IE11", "Chrome",
+             "browser_unknown"}
     old = db.execute("SELECT name, app_id, date1, period, ts_archived, value FROM archive_numeric").fetchall()
     want, renewed = [], 0
     for name, app, day, period, at, value in old:
