@@ -26,7 +26,8 @@ from pagetrail.llm.text import sliced
 SPACE = "▁"
 _CHUNK = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 #: Bytes of word encodings, and of answers on pairs of pieces, that a Python worker keeps for reuse.
-KEPT_WORDS, KEPT_PAIRS = 20 << 20, 10 << 20
+#: The second has room for all pairs of usual texts, which take about 30 MB.
+KEPT_WORDS, KEPT_PAIRS = 20 << 20, 64 << 20
 #: Bytes of text encoded at a time.
 SLICE = 1 << 20
 MODEL_FILE = "piece_bpe_32k.model"
