@@ -27,8 +27,8 @@ class Lexicon:
         self._words, self._stems = words, stems
         self._stem_lengths = sorted({len(s) for s in stems})
         fuzzy = [w for w in words if len(w) >= LEAST_FUZZY]
-        self._starts = {w[:2] for w in fuzzy}
-        self._ends = {w[-2:] for w in fuzzy}
+        self._starts = {w[:3] for w in fuzzy}
+        self._ends = {w[-n:] for w in fuzzy for n in (2, 3)}
 
     def find(self, word: str) -> tuple[float, int] | None:
         """Weight and number of edits (0 or 1) of the best term for a word, if any has one."""
@@ -36,8 +36,9 @@ class Lexicon:
         exact += [self._stems.get(word[:n], 0.0) for n in self._stem_lengths if n <= len(word)]
         if max(exact) > 0:
             return max(exact), 0
-        # One edit leaves the first two or the last two letters as they are.
-        if len(word) >= LEAST_FUZZY - 1 and (word[:2] in self._starts or word[-2:] in self._ends):
+        # One edit leaves the first three letters as they are, or the last two, three of long words.
+        if len(word) >= LEAST_FUZZY - 1 and (
+                word[:3] in self._starts or word[-3 if len(word) > 7 else -2:] in self._ends):
             weight = self._one_edit(word)
             if weight:
                 return weight, 1

@@ -1,5 +1,6 @@
 """Word hashes, groups of sorted rows and components against plain Python."""
 
+import random
 import re
 
 import numpy as np
@@ -8,6 +9,7 @@ import pytest
 
 from pagetrail.llm import text
 from pagetrail.llm.groups import local_roots, whole_groups
+from pagetrail.llm.lexicon import Lexicon
 from pagetrail.operators.components import link_components
 
 TEXTS = ["a b  a", None, "", " \t\n", "é\x0bé\x0c文字 b", "x" * 5000 + " a", "a", "b"]
@@ -44,3 +46,23 @@ def test_a_chain_of_300_is_one_component(spark):
     links = [(i, i + 1) for i in range(1, 300)] + [(900, 901), (5000, 5000), (None, 3)]
     got = dict(link_components(spark.createDataFrame(links, "a bigint, b bigint")).collect())
     assert got == {i: 1 for i in range(1, 301)} | {900: 900, 901: 900, 5000: 5000}
+
+
+def test_lexicon_finds_words_with_one_edit_as_a_full_comparison_does():
+    r = random.Random(4)
+    word = lambda: "".join(r.choices("abc", k=r.randint(3, 10)))
+    terms = {word(): float(i + 1) for i in range(60)}
+    lexicon = Lexicon(terms, {})
+
+    def edits(term):
+        cuts = [(term[:i], term[i:]) for i in range(len(term) + 1)]
+        return {a + b[1:] for a, b in cuts if b} | {a + c + b[k:] for a, b in cuts for c in "abc"
+                                                    for k in (0, 1)}
+
+    near = {t: edits(t) for t in terms if len(t) >= 5}
+    for _ in range(3000):
+        w = word()
+        want = (terms[w], 0) if w in terms else None
+        if not want and (found := [terms[t] for t, e in near.items() if w in e]):
+            want = max(found), 1
+        assert lexicon.find(w) == want, w
