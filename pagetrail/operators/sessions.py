@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from pagetrail.functions.columns import MS_PER_HOUR, day_label, day_number, event_day
+from pagetrail.functions.columns import (MS_PER_DAY, MS_PER_HOUR, MS_PER_MINUTE, day_label, day_number,
+                                         event_day)
 from pagetrail.operators.apps import resolve_apps
 from pagetrail.operators.visitors import PAGELOAD, page_loads
 
@@ -237,6 +238,60 @@ def inactivity_sessions(events: DataFrame, apps: DataFrame, gap_ms: int = 1_800_
                  F.count_distinct("sid").alias("client_sids")))
 
 
+def join_session_parts(parts: DataFrame, gap_ms: int = 1_800_000) -> DataFrame:
+    """Whole sessions from parts of them that were found separately, such as day by day.
+
+    ``parts`` has ``app_id, mid, start_ts, end_ts, events, pageviews``.  Parts of a
+    visitor don't overlap; those no more than ``gap_ms`` apart are one session.
+    """
+    in_time = Window.partitionBy("app_id", "mid").orderBy("start_ts")
+    pause = F.col("start_ts") - F.lag("end_ts").over(in_time)
+    begun = parts.withColumn("begins", F.coalesce(pause > gap_ms, F.lit(True)))
+    return (begun.withColumn("session", F.max(F.when(F.col("begins"), F.col("start_ts"))).over(in_time))
+            .groupBy("app_id", "mid", F.col("session").alias("start_ts"))
+            .agg(F.max("end_ts").alias("end_ts"), F.sum("events").alias("events"),
+                 F.sum("pageviews").alias("pageviews")))
+
+
+def peak_active_visitors(events: DataFrame, apps: DataFrame,
+                         gap_ms: int = 1_800_000) -> DataFrame:
+    """Most visitors active at the same millisecond, per application and UTC day, and when first.
+
+    A visitor is active from the first to the last event of an inactivity-gap
+    session, both included.  Sessions over midnight count on each of their days.
+
+    Starts and ends are summed per millisecond first.  Running totals then work on
+    one minute at a time, on top of the totals of the day's earlier minutes, so no
+    task grows with the number of visitors.
+    """
+    s = inactivity_sessions(events, apps, gap_ms).select(
+        "app_id", "start_ts", "end_ts", day_number("start_ts").alias("first"),
+        day_number("end_ts").alias("last"))
+    day = F.col("day_num")
+    midnight = day.cast("bigint") * MS_PER_DAY
+    opens = F.when(day == F.col("first"), F.col("start_ts")).otherwise(midnight)
+    closes = F.when(day == F.col("last"), F.col("end_ts")).otherwise(midnight + (MS_PER_DAY - 1))
+    key = ["app_id", "day_num"]
+    changes = (s.withColumn("day_num", F.explode(F.sequence("first", "last")))
+               .select(*key, F.explode(F.array(
+                   F.struct(opens.alias("ts"), F.lit(1).alias("opened"), F.lit(0).alias("closed")),
+                   F.struct(closes.alias("ts"), F.lit(0).alias("opened"), F.lit(1).alias("closed"))))
+                   .alias("c"))
+               .groupBy(*key, F.floor(F.col("c.ts") / MS_PER_MINUTE).alias("minute"), "c.ts")
+               .agg(F.sum("c.opened").alias("opened"), F.sum("c.closed").alias("closed")))
+    net = F.sum(F.col("opened") - F.col("closed"))
+    earlier = Window.partitionBy(*key).orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    minutes = (changes.groupBy(*key, "minute").agg(net.alias("net"))
+               .select(*key, "minute", F.coalesce(F.sum("net").over(earlier), F.lit(0)).alias("before")))
+    # Those who leave at a millisecond are still active in it.
+    level = (F.col("before") + F.col("closed")
+             + net.over(Window.partitionBy(*key, "minute").orderBy("ts")))
+    return (changes.join(minutes, [*key, "minute"]).select(*key, "ts", level.alias("level"))
+            .groupBy(*key).agg(F.max("level").alias("peak"),
+                               F.min_by("ts", F.struct(-F.col("level"), "ts")).alias("peak_ts"))
+            .select("app_id", day_label("day_num").alias("day"), "peak", "peak_ts"))
+
+
 def session_windows_by_sid(events: DataFrame, apps: DataFrame,
                            gap_ms: int = 1_800_000) -> DataFrame:
     """Client sessions (application, visitor, sid) split where the user paused
@@ -393,3 +448,16 @@ SELECT app_id, mid, min(timestamp) AS start_ts, max(timestamp) AS end_ts, count(
        count(*) FILTER (WHERE e = 'pageload') AS pageviews, count(DISTINCT sid) AS client_sids
 FROM n GROUP BY app_id, mid, k
 """
+
+PEAK_ACTIVE_VISITORS_SQL = f"""
+WITH s AS ({INACTIVITY_SESSIONS_SQL}),
+d AS (SELECT app_id, start_ts, end_ts,
+             unnest(range(start_ts // 86400000, end_ts // 86400000 + 1)) AS day FROM s),
+p AS (SELECT app_id, day, greatest(start_ts, day * 86400000) AS a,
+             least(end_ts, day * 86400000 + 86399999) AS b FROM d),
+c AS (SELECT app_id, day, a AS ts, 1 AS n FROM p UNION ALL SELECT app_id, day, b + 1, -1 FROM p),
+l AS (SELECT app_id, day, ts, sum(n) OVER (PARTITION BY app_id, day ORDER BY ts) AS level FROM c)
+SELECT app_id, strftime(epoch_ms(day * 86400000), '%Y%m%d') AS day, max(level)::BIGINT AS peak,
+       arg_min(ts, (-level, ts)) AS peak_ts
+FROM l GROUP BY app_id, l.day
+"""

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from pagetrail.functions.columns import (MS_PER_DAY, browser_family, day_label,
+from pagetrail.functions.columns import (MS_PER_DAY, MS_PER_HOUR, browser_family, day_label,
                                          day_number, local_time, week_monday)
 from pagetrail.operators.apps import resolve_apps, resolve_departments
 from pagetrail.operators.visitors import PAGELOAD, page_loads
@@ -272,6 +272,50 @@ def viewport_distribution(events: DataFrame, apps: DataFrame) -> DataFrame:
                                               "page_loads", "visitors")
 
 
+def click_heatmap(events: DataFrame, apps: DataFrame, cells: int = 20) -> DataFrame:
+    """Clicks and visitors per application, page and cell of the browser window.
+
+    The window is cut into ``cells`` columns and as many rows; clicks beyond it keep
+    their higher cell numbers.  Its size is that of the session's latest page load up
+    to the click, on any page, that sent a usable one.  Clicks without a position (two
+    whole numbers of at most 17 digits) or without a window are left out.
+
+    A session's timeline is cut into hours, so that one that never ends is still
+    spread over many tasks.
+    """
+    def attr(name: str) -> F.Column:
+        return F.try_element_at("attrs", F.lit(name))
+
+    def number(text: F.Column) -> F.Column:
+        return F.when(text.rlike(r"^0*[0-9]{1,17}\z"), text).cast("bigint")
+
+    size = r"^\s*\[\s*([1-9][0-9]{0,16})\s*,\s*([1-9][0-9]{0,16})\s*\]\s*\z"
+    w, h = [number(F.regexp_extract(attr("viewport"), size, i)) for i in (1, 2)]
+    is_load = F.col("e") == PAGELOAD
+    window = F.when(is_load & w.isNotNull(), F.struct("timestamp", "row_key", w.alias("w"), h.alias("h")))
+    session = ["appid", "mid", "sid"]
+    rows = (events.where(is_load | (F.col("e") == "click"))
+            .select(*session, "page", "timestamp", F.floor(F.col("timestamp") / MS_PER_HOUR).alias("hour"),
+                    window.alias("window"), F.when(~is_load, number(attr("x"))).alias("x"),
+                    F.when(~is_load, number(attr("y"))).alias("y"))
+            .where("window is not null or (x is not null and y is not null)"))
+    earlier = Window.partitionBy(*session).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = (rows.groupBy(*session, "hour").agg(F.max("window").alias("last"))
+             .select(*session, "hour", F.max("last").over(earlier).alias("before")))
+    # By time alone, so that a load in the click's own millisecond counts.
+    so_far = F.max("window").over(Window.partitionBy(*session, "hour").orderBy("timestamp"))
+    clicks = (rows.withColumn("so_far", so_far).where("x is not null")
+              .join(hours, [*session, "hour"])
+              .withColumn("seen", F.coalesce("so_far", "before")).where("seen is not null"))
+
+    def cell(at: str, length: str) -> F.Column:
+        return F.expr(f"{cells} * {at} div seen.{length}")
+
+    grouped = (clicks.groupBy("appid", "page", cell("x", "w").alias("cell_x"), cell("y", "h").alias("cell_y"))
+               .agg(F.count(F.lit(1)).alias("clicks"), F.count_distinct("mid").alias("visitors")))
+    return resolve_apps(grouped, apps).select("app_id", "page", "cell_x", "cell_y", "clicks", "visitors")
+
+
 def keyboard_activity(events: DataFrame, apps: DataFrame) -> DataFrame:
     """Key presses per application and page with modifier and target use."""
     def attr(k: str) -> F.Column:
@@ -472,6 +516,24 @@ SELECT app_id, CAST(floor(CAST(x.w AS BIGINT) / 100) * 100 AS INTEGER) AS width_
 FROM v WHERE x.w <> '' AND x.h <> '' GROUP BY 1, 2, 3
 """
 
+CLICK_HEATMAP_SQL = f"""
+WITH r AS (SELECT l.app_id, e.mid, e.sid, e.page, e.timestamp, e.row_key, e.e,
+                  e.attrs['x'] AS x, e.attrs['y'] AS y,
+                  regexp_extract(e.attrs['viewport'],
+                    '^\\s*\\[\\s*([1-9][0-9]*)\\s*,\\s*([1-9][0-9]*)\\s*\\]\\s*$', ['w', 'h']) AS v
+           FROM page_events e JOIN {_LOOKUP} l USING (appid)),
+c AS (SELECT *, row_number() OVER () AS i FROM r WHERE e = 'click' AND regexp_full_match(x, '[0-9]+')
+      AND regexp_full_match(y, '[0-9]+')),
+w AS (SELECT c.i, any_value(c.app_id) AS app_id, any_value(c.page) AS page, any_value(c.mid) AS mid,
+             any_value(c.x)::BIGINT AS x, any_value(c.y)::BIGINT AS y,
+             arg_max(p.v, (p.timestamp, p.row_key)) AS v
+      FROM c JOIN r p ON p.app_id = c.app_id AND p.mid = c.mid AND p.sid = c.sid
+                     AND p.timestamp <= c.timestamp AND p.e = 'pageload' AND p.v.w <> ''
+      GROUP BY c.i)
+SELECT app_id, page, 20 * x // v.w::BIGINT AS cell_x, 20 * y // v.h::BIGINT AS cell_y,
+       count(*) AS clicks, count(DISTINCT mid) AS visitors FROM w GROUP BY 1, 2, 3, 4
+"""
+
 KEYBOARD_ACTIVITY_SQL = f"""
 SELECT l.app_id, e.page, count(*) AS keyups,
        count(*) FILTER (WHERE e.attrs['ctrlkey'] = 'true') AS ctrl,

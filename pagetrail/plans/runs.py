@@ -395,6 +395,10 @@ def inactivity_sessions(spark: SparkSession, base: str, gap_ms: int = 1_800_000)
     return sessions.inactivity_sessions(*_events_apps(spark, base), gap_ms=gap_ms)
 
 
+def peak_active_visitors(spark: SparkSession, base: str, gap_ms: int = 1_800_000) -> DataFrame:
+    return sessions.peak_active_visitors(*_events_apps(spark, base), gap_ms=gap_ms)
+
+
 def session_windows_by_sid(spark: SparkSession, base: str,
                            gap_ms: int = 1_800_000) -> DataFrame:
     """Pauses inside client sessions, over the store and the long-lived tabs."""
@@ -488,6 +492,10 @@ def viewport_distribution(spark: SparkSession, base: str) -> DataFrame:
     return traffic.viewport_distribution(*_events_apps(spark, base))
 
 
+def click_heatmap(spark: SparkSession, base: str) -> DataFrame:
+    return traffic.click_heatmap(*_events_apps(spark, base))
+
+
 def keyboard_activity(spark: SparkSession, base: str) -> DataFrame:
     return traffic.keyboard_activity(*_events_apps(spark, base))
 

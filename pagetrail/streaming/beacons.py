@@ -12,8 +12,8 @@ Each micro-batch is handled in ``foreachBatch``:
 3. events are upserted into the date-partitioned store.  The store keeps the
    arrival order of every column and attribute, so a replayed batch or a
    late line converges to the same rows as a single batch run;
-4. every registered view recomputes the slices the batch touched (days, or
-   visitor buckets) from the store and overwrites just those partitions.
+4. every registered view recomputes the days the batch touched from the
+   store and overwrites just those partitions.
 
 Views therefore count merged events: a re-sent beacon never counts twice,
 and a late event lands in its day however late it arrives.
@@ -23,7 +23,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +33,7 @@ from pagetrail.functions.columns import MS_PER_HOUR, event_day, utc_minute
 from pagetrail.operators.apps import resolve_apps
 from pagetrail.operators.beacons import beacon_outcomes, events_of, line_event_stats, rejects_of
 from pagetrail.operators.merge import keyed_beacon_events
-from pagetrail.operators.sessions import gap_session_starts
+from pagetrail.operators.sessions import gap_session_starts, join_session_parts
 from pagetrail.plans.archive import run_timestamp
 from pagetrail.plans.store import read_store, upsert_events
 from pagetrail.session import path_exists
@@ -53,44 +53,37 @@ def beacon_stream(spark: SparkSession, inbox: str,
 
 @dataclass
 class View:
-    """A table derived from the store and refreshed slice by slice.
+    """A table derived from the store and refreshed day by day.
 
-    ``compute(store_rows, apps)`` returns the view rows for the given store
-    rows, with a ``slice_col`` column naming the partition each row belongs
-    to; ``slice_of(events)`` gives the same column for new events.  ``schema``
-    names the view's columns.  Every refreshed slice also holds a marker row, so
-    that one whose last result is gone is replaced too.
+    ``compute(store_rows, apps)`` returns the view rows for the store rows of some
+    UTC days, with the day in ``date``; ``schema`` names the view's other columns.
+    Every refreshed day also holds a marker row, so that one whose last result is
+    gone is replaced too.  ``finish`` turns the kept rows into the result, for views
+    whose rows can go on over midnight.
     """
     path: str
     compute: Callable[[DataFrame, DataFrame], DataFrame]
     schema: str
-    slice_col: str = "date"
-    slice_of: Callable[[DataFrame], F.Column] = field(
-        default=lambda df: event_day("timestamp"))
+    finish: Callable[[DataFrame], DataFrame] | None = None
 
     def refresh(self, spark: SparkSession, store_path: str, new_events: DataFrame,
                 apps: DataFrame) -> None:
-        touched = new_events.select(self.slice_of(new_events).alias(self.slice_col)).distinct()
-        store = read_store(spark, store_path)
-        if self.slice_col in store.columns:
-            # A slice the store is partitioned by (its day): the touched days
-            # are a short list, and filtering on it prunes the scan to them.
-            days = [r[0] for r in touched.collect()]
-            rows = store.where(F.col(self.slice_col).isin(days))
-        else:
-            store = store.withColumn(self.slice_col, self.slice_of(store))
-            rows = store.join(touched, self.slice_col, "left_semi")
+        touched = new_events.select(event_day("timestamp").alias("date")).distinct()
+        # The touched days are a short list, and filtering on it prunes the scan to them.
+        days = [r["date"] for r in touched.collect()]
+        rows = read_store(spark, store_path).where(F.col("date").isin(days))
         result = self.compute(rows, apps).withColumn("present", F.lit(True)).unionByName(
             touched.withColumn("present", F.lit(False)), allowMissingColumns=True)
         (result.write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
-         .partitionBy(self.slice_col).parquet(self.path))
+         .partitionBy("date").parquet(self.path))
 
     def read(self, spark: SparkSession) -> DataFrame:
         if not path_exists(spark, self.path):
             return spark.createDataFrame([], self.schema)
-        return (spark.read.schema(f"{self.schema}, present boolean").parquet(self.path)
-                .where("present").drop("present", self.slice_col))
+        rows = (spark.read.schema(f"{self.schema}, present boolean").parquet(self.path)
+                .where("present").drop("present", "date"))
+        return self.finish(rows) if self.finish else rows
 
 
 def process_batch(spark: SparkSession, lines: DataFrame, batch_id: int, store_path: str,
@@ -185,28 +178,23 @@ def module_hits_view(path: str) -> View:
                                "visitors bigint")
 
 
-def session_windows_view(path: str, gap_ms: int = 1_800_000, buckets: int = 64) -> View:
+def session_windows_view(path: str, gap_ms: int = 1_800_000) -> View:
     """Inactivity-gap sessions per app and visitor.
 
-    Sessions can span days, so the view is sliced by a hash bucket of the
-    visitor instead: a batch recomputes every visitor of the buckets it
-    touched, from all of their stored events.
+    The view keeps each day's sessions, so a batch reads only the days of its
+    events.  Those that go on over midnight are joined when the view is read.
     """
-    def bucket_of(df: DataFrame) -> F.Column:
-        return F.pmod(F.xxhash64("appid", "mid"), F.lit(buckets)).cast("int")
-
     def compute(rows: DataFrame, apps: DataFrame) -> DataFrame:
-        resolved = resolve_apps(rows.select("visitor_bucket", "appid", "mid", "timestamp", "e"),
-                                apps)
-        tagged = gap_session_starts(resolved, ["app_id", "mid"], gap_ms)
-        return (tagged.groupBy("visitor_bucket", "app_id", "mid",
-                               F.col("session_start").alias("start_ts"))
+        key = ["date", "app_id", "mid"]
+        resolved = resolve_apps(rows.select("date", "appid", "mid", "timestamp", "e"), apps)
+        return (gap_session_starts(resolved, key, gap_ms)
+                .groupBy(*key, F.col("session_start").alias("start_ts"))
                 .agg(F.max("timestamp").alias("end_ts"),
                      F.count(F.lit(1)).alias("events"),
                      F.count(F.when(_is_load(), 1)).alias("pageviews")))
     return View(path, compute, "app_id bigint, mid string, start_ts bigint, end_ts bigint, "
                                "events bigint, pageviews bigint",
-                slice_col="visitor_bucket", slice_of=bucket_of)
+                finish=lambda parts: join_session_parts(parts, gap_ms))
 
 
 # ------------------------------------------------------- late-line monitor

@@ -1,8 +1,11 @@
 """Structured Streaming ingest over an inbox folder."""
 
+import random
+
 from pyspark.sql import functions as F
 
-from pagetrail.operators import beacons, merge
+from pagetrail.functions.columns import event_day
+from pagetrail.operators import beacons, merge, sessions
 from pagetrail.operators.apps import resolve_apps
 from pagetrail.plans import ingest, store
 from pagetrail.sources.tables import read_table
@@ -19,8 +22,9 @@ def test_stream_equals_batch_ingest_and_view(spark, scratch, small_dir):
     inbox = f"{scratch}/inbox"
     lines.repartitionByRange(3, "received_at").write.parquet(inbox)
     view = streams.module_hits_view(f"{scratch}/view")
+    visits = streams.session_windows_view(f"{scratch}/visits")
     streams.run_beacon_stream(spark, inbox, f"{scratch}/store", f"{scratch}/work", apps=apps,
-                              views=(view,), max_files_per_trigger=1)
+                              views=(view, visits), max_files_per_trigger=1)
     ingest.ingest_beacon_lines(spark, lines, f"{scratch}/batch", f"{scratch}/rejects",
                                f"{scratch}/w")
     cols = ["row_key", "sid", "other", "e", "bv", "ctpmenu", "date"]
@@ -36,3 +40,23 @@ def test_stream_equals_batch_ingest_and_view(spark, scratch, small_dir):
         .agg(F.count(F.lit(1)).alias("hits"), F.count_distinct("mid").alias("visitors")),
         apps).select("app_id", "day", "menu", "hits", "visitors")
     _same(view.read(spark).select("app_id", "day", "menu", "hits", "visitors"), expected)
+
+    whole = sessions.inactivity_sessions(merged, apps).drop("client_sids")
+    _same(visits.read(spark), whole)
+
+
+def test_sessions_kept_by_day_are_joined_over_midnight(spark):
+    rng, gap = random.Random(5), 1_800_000
+    rows = []
+    for mid in ("a", "b"):
+        at = 1_749_000_000_000
+        for _ in range(400):
+            at += rng.choice([0, 1, gap - 1, gap, gap, gap, gap + 1, 3 * 86_400_000])
+            rows.append(("u", mid, "s", at, rng.choice(["pageload", "click", None])))
+    events = spark.createDataFrame(rows, "appid string, mid string, sid string, timestamp bigint, e string")
+    apps = spark.createDataFrame([(1, "u")], "app_id bigint, app_url string")
+    view = streams.session_windows_view("unused", gap)
+    by_day = view.compute(events.withColumn("date", event_day("timestamp")), apps)
+    whole = sessions.inactivity_sessions(events, apps, gap).drop("client_sids")
+    assert by_day.count() > whole.count()
+    _same(view.finish(by_day.drop("date")), whole)
