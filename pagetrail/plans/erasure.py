@@ -53,14 +53,7 @@ def _erase_from_store(spark: SparkSession, path: str, mids: Collection[str], wor
     touched = [(r["date"], r["key_bucket"]) for r in slices]
     rest = stored.where(store.in_slices(touched)).where(
         ~F.coalesce(F.col("mid").isin(*mids), F.lit(False)))
-    rest.write.mode("errorifexists").parquet(f"{work_dir}/rest")
-    staged = spark.read.schema(store.STORE_SCHEMA).parquet(f"{work_dir}/rest")
-    store.write_store(staged, path, mode="overwrite")
-    # Replacing slices by what is left in them leaves alone those in which nothing is.
-    left = set(map(tuple, staged.select(*store.PARTITION_COLUMNS).distinct().collect()))
-    nothing = spark.createDataFrame([], store.STORE_SCHEMA).drop(*store.PARTITION_COLUMNS)
-    for date, bucket in sorted(set(touched) - left):
-        nothing.write.mode("overwrite").parquet(f"{path}/date={date}/key_bucket={bucket}")
+    store.replace_slices(spark, rest, path, touched, f"{work_dir}/rest")
     return sum(r["count"] for r in slices)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pagetrail.operators import (apps as app_ops, approx, beacons, event_lines, graph,
                                  merge, models, modules, payloads, sessions, traffic,
                                  visitors)
-from pagetrail.plans import archive, erasure, ingest, nightly, refresh, reports, store
+from pagetrail.plans import archive, erasure, ingest, nightly, refresh, repair, reports, store
 from pagetrail.session import new_work_dir
 from pagetrail.sources.tables import Tables
 
@@ -309,6 +309,15 @@ def refresh_archived_metrics(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.schema(archive.NUMERIC_SCHEMA).parquet(target)
 
 
+def repair_app_hosts(spark: SparkSession, base: str) -> DataFrame:
+    """The event store after giving misspelled application URLs their registered form."""
+    t = Tables(spark, base)
+    work = new_work_dir(spark, "repair_app_hosts")
+    path = _store_from_events(spark, t, work)
+    repair.repair_app_hosts(spark, path, t.apps(), f"{work}/run")
+    return store.read_store(spark, path).select(*store.EVENT_COLUMNS).drop("date")
+
+
 def nightly_reports_from_logs(spark: SparkSession, base: str, tz: str = "Asia/Shanghai",
                               last_day: str = "20250629") -> DataFrame:
     """Numbers and documents that a whole nightly run adds to the archives."""

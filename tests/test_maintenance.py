@@ -1,14 +1,16 @@
 """Erasing visitors, refreshing archives and the nightly run, against plain Python and DuckDB."""
 
 import datetime
+import hashlib
 import json
+import re
 
 import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from pagetrail.operators import approx
-from pagetrail.plans import archive, erasure, ingest, nightly, refresh, runs, store
+from pagetrail.plans import archive, erasure, ingest, nightly, refresh, repair, runs, store
 from pagetrail.sources.tables import SCHEMAS, Tables
 
 
@@ -192,3 +194,54 @@ def test_range_estimates_stay_within_the_error(spark, request, folder):
     for key, (now, before) in want.items():
         assert abs(got[key]["visitors_est"] - len(now)) <= 0.05 * len(now) + 2
         assert abs(got[key]["returning_est"] - len(now & before)) <= 0.05 * len(now | before) + 2
+
+
+def _plain(url):
+    url = re.sub("[A-Z]", lambda m: m[0].lower(), url.strip(" "))
+    return re.sub("^https?://", "", url, count=1).rstrip("/")
+
+
+def _repaired(rows, urls):
+    """Plain statement of the repair over rows as dicts, by row key."""
+    meant, out = {}, {}
+    for url in set(urls):
+        meant.setdefault(_plain(url), []).append(url)
+    md5 = lambda text: hashlib.md5(text.encode()).hexdigest().upper()
+    for r in sorted(rows, key=lambda r: (r["written_at"], r["row_key"].encode())):
+        r = dict(r)
+        fits = meant.get(_plain(r["appid"]), [])
+        if r["appid"] not in urls and _plain(r["appid"]) and len(fits) == 1:
+            r["appid"] = fits[0]
+            r["row_key"] = md5(r["appid"]) + md5(r["mid"]) + md5(r["page"]) + str(r["timestamp"])
+        before = out.setdefault(r["row_key"], r)
+        attrs = {**(before["attrs"] or {}), **(r["attrs"] or {})}
+        before.update({k: v for k, v in r.items() if v is not None}, attrs=attrs)
+    return out
+
+
+@pytest.mark.parametrize("folder,buckets", [("mid_dir", 1), ("odd_dir", 3)])
+def test_misspelled_urls_are_repaired(spark, request, scratch, folder, buckets):
+    t = Tables(spark, request.getfixturevalue(folder))
+    events = t.page_events()
+    # Made up for the test: copies of a few events under another spelling of their URL.
+    known = t.apps().groupBy(F.lower("app_url")).agg(F.min("app_url").alias("appid")).select("appid")
+    again = events.join(known, "appid").orderBy("row_key").limit(40).select(
+        F.concat(F.lit(" "), F.upper("appid"), F.lit("//")).alias("appid"), "mid", "sid", "page", "timestamp",
+        F.lit("{}").alias("other"), F.lit(None).cast("string").alias("e"), F.lit("new").alias("bv"),
+        F.lit(None).cast("string").alias("ctpmenu"),
+        F.create_map(F.lit("bv"), F.lit("new")).alias("attrs"),
+        (F.col("written_at") + F.expr("make_dt_interval(0, 0, 0, if(timestamp % 2 = 0, 1, -1))")).alias("written_at"),
+        F.concat(F.lit("old"), "row_key").alias("row_key"))
+    path = f"{scratch}/store"
+    store.init_store(events.unionByName(again.select(*events.columns)), path, buckets)
+    columns = [c for c in store.EVENT_COLUMNS if c != "date"] + ["written_at"]
+    read = lambda: [r.asDict() for r in store.read_store(spark, path).select(*columns).collect()]
+    before = read()
+    replaced = repair.repair_app_hosts(spark, path, t.apps(), f"{scratch}/1").collect()
+    urls = {r["app_url"] for r in t.apps().collect()} - {None}
+    want, got = _repaired(before, urls), read()
+    assert len(got) == len(want) < len(before)
+    assert {r["row_key"]: r for r in got} == want
+    assert sum(r["rows"] for r in replaced) == sum(
+        r["appid"] not in urls for r in before) - sum(r["appid"] not in urls for r in got) >= 40
+    assert repair.repair_app_hosts(spark, path, t.apps(), f"{scratch}/2").count() == 0
