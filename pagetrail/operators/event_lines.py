@@ -7,9 +7,12 @@ expressions (``split`` with a limit, ``concat_ws``); nothing leaves the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pagetrail.functions.json import (expand_payload, find_key_values, only_value,
+                                      single_string_text)
+
 FIELDS = ["appid", "mid", "sid", "timestamp", "page", "event", "menu", "other"]
 _UNSAFE = r"[,\r\n]"
 
@@ -48,6 +51,53 @@ def read_event_lines(lines: DataFrame) -> DataFrame:
     return parse_event_lines(lines).drop("reason")
 
 
+def recover_shifted_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Take apart the lines in which a comma of the page, event or menu shifted the fields.
+
+    These are the lines that :func:`parse_event_lines` accepts although their last
+    field is no JSON object.  The payload is the object that ends the line, and it
+    names the menu.  The event is what lies before the menu, back to a comma; a list
+    of events, ``List(a, b)``, keeps its commas.  The page is all that is left.
+    Output: ``raw``, the eight fields and the ``keep`` columns; where a line doesn't
+    fit, all fields are null.
+    """
+    parsed = parse_event_lines(lines, keep).where("ok")
+    shifted = parsed.where(expand_payload("other").isNull()).select(
+        *keep, "raw", F.split("raw", ",", 5).alias("parts"), F.get(F.split("raw", ",", 5), 4).alias("rest"))
+    # Objects inside the payload start later, so the first one that is whole is the payload.
+    starts = F.when(F.col("rest").rlike(r"\}\s*\z"), F.split("rest", r",(?=\{)"))
+    tail = F.aggregate(
+        F.sequence(F.lit(2), F.size("starts")), F.lit(None).cast("string"),
+        lambda found, i: F.when(found.isNotNull(), found).otherwise(_object_from(F.col("starts"), i)))
+    found = shifted.withColumn("starts", starts).withColumn(
+        "payload", F.when(F.size("starts") > 1, tail))
+    menu = F.coalesce(single_string_text(find_key_values("payload", "ctpmenu")), F.lit(""))
+    head = F.col("rest").substr(F.lit(1), F.length("rest") - F.length("payload") - 1)
+    found = found.withColumn("found_menu", menu).withColumn("head", head)
+    before = F.when(F.endswith("head", F.concat(F.lit(","), "found_menu")), F.col("head").substr(
+        F.lit(1), F.length("head") - F.length("found_menu") - 1))
+    found = found.withColumn("before", before)
+    several, one = r"(?s)^(.*),(List\(.*\))\z", r"(?s)^(.*),([^,]*)\z"
+    fits = F.col("before").contains(",")
+
+    def part(i: int) -> Column:
+        return F.when(fits, F.when(F.col("before").rlike(several), F.regexp_extract("before", several, i))
+                      .otherwise(F.regexp_extract("before", one, i)))
+
+    fields = {"page": part(1), "event": part(2),
+              "menu": F.when(fits, F.col("found_menu")), "other": F.when(fits, F.col("payload")),
+              "timestamp": F.when(fits, F.get("parts", F.lit(3)).try_cast("bigint"))}
+    for i, name in enumerate(FIELDS[:3]):
+        fields[name] = F.when(fits, F.get("parts", F.lit(i)))
+    return found.select(*keep, "raw", *[fields[name].alias(name) for name in FIELDS])
+
+
+def _object_from(starts: Column, i: Column) -> Column:
+    """The text from part ``i`` (from 1) on if it is one JSON object, else null."""
+    text = F.array_join(F.slice(starts, i, F.size(starts)), ",")
+    return F.when(only_value(text, "string").isNotNull(), text)
+
+
 def render_event_lines(events: DataFrame) -> DataFrame:
     """Render stored events as lines; returns ``row_key, line, reason``.
 

@@ -18,7 +18,7 @@ from pagetrail.functions.columns import row_key
 from pagetrail.functions.json import expand_payload
 from pagetrail.operators.beacons import (ACTION_REFUSED, LINE_REFUSED, beacon_outcomes, events_of,
                                          rejects_of)
-from pagetrail.operators.event_lines import parse_event_lines
+from pagetrail.operators.event_lines import FIELDS, parse_event_lines, recover_shifted_lines
 from pagetrail.operators.merge import FIXED_COLUMNS, keyed_beacon_events
 from pagetrail.operators.wrapped import wrapped_outcomes
 from pagetrail.plans.archive import read_or_empty, run_timestamp
@@ -167,11 +167,35 @@ def ingest_event_lines(spark: SparkSession, lines: DataFrame, store_path: str,
                  .select("_file", "_row", "raw", "reason"), rejects_path, ["_file", "_row"],
                  run_time)
     accepted = _without_erased(spark, parsed.where(F.col("reason").isNull()), erased_path)
-    events = accepted.select(
+    upsert_events(spark, _keyed_lines(accepted, run_time), store_path, f"{work_dir}/merged")
+
+
+def _keyed_lines(parsed: DataFrame, run_time: _dt.datetime) -> DataFrame:
+    return parsed.select(
         row_key("appid", "mid", "page", "timestamp").alias("row_key"), *FIXED_COLUMNS,
         "attrs", event_line_order().alias("ord"),
         F.lit(run_time).cast("timestamp").alias("written_at"))
-    upsert_events(spark, events, store_path, f"{work_dir}/merged")
+
+
+def recover_shifted_event_lines(spark: SparkSession, lines: DataFrame, store_path: str,
+                                rejects_path: str, work_dir: str,
+                                run_time: _dt.datetime | None = None,
+                                erased_path: str | None = None) -> DataFrame:
+    """Upsert the events of flat lines whose fields a comma shifted; returns their fields.
+
+    Lines that stay unreadable are appended to ``rejects_path``, once each.
+    ``lines`` and ``erased_path`` are as in :func:`ingest_event_lines`.
+    """
+    run_time = run_time or run_timestamp()
+    (recover_shifted_lines(lines, keep=("_file", "_row")).withColumn("attrs", expand_payload("other"))
+     .write.mode("errorifexists").parquet(f"{work_dir}/shifted"))
+    shifted = spark.read.parquet(f"{work_dir}/shifted")
+    _add_rejects(spark, shifted.where("attrs is null").select(
+        "_file", "_row", "raw", F.lit("payload_not_object").alias("reason")),
+        rejects_path, ["_file", "_row"], run_time)
+    found = _without_erased(spark, shifted.where("attrs is not null"), erased_path)
+    upsert_events(spark, _keyed_lines(found, run_time), store_path, f"{work_dir}/merged")
+    return found.select(*FIELDS)
 
 
 LEDGER_SCHEMA = "log_file string, ingested_at timestamp"

@@ -300,6 +300,15 @@ def recover_wrapped_beacons(spark: SparkSession, base: str) -> DataFrame:
     return ingest.recover_wrapped_beacons(spark, t.beacon_lines(), path, f"{work}/rejects", work)
 
 
+def recover_shifted_event_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Fields of flat lines shifted by a comma, whose events are then in the event store too."""
+    t = Tables(spark, base)
+    work = new_work_dir(spark, "recover_shifted_event_lines")
+    return ingest.recover_shifted_event_lines(
+        spark, ingest.with_table_order(t.event_lines()), _store_from_events(spark, t, work),
+        f"{work}/rejects", work)
+
+
 def refresh_archived_metrics(spark: SparkSession, base: str) -> DataFrame:
     """The numeric archive after bringing outdated days up to date."""
     t = Tables(spark, base)

@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 
 import pytest
 
@@ -100,3 +101,71 @@ def test_whole_files_equal_an_ingest_of_the_good_ones(spark, scratch, which):
     one, two = (sorted(map(repr, store.read_store(spark, p).select(*columns).collect()))
                 for p in (paths[0], f"{scratch}/good"))
     assert one == two and one
+
+
+def _objects(value):
+    """All ``e``-like members of a JSON value at any depth, as pairs."""
+    if isinstance(value, _Members):
+        for k, v in value:
+            yield k, v
+            yield from _objects(v)
+    elif isinstance(value, list):
+        for v in value:
+            yield from _objects(v)
+
+
+class _Members(list):
+    """An object's members, repeated names included."""
+
+
+def _parse(text):
+    try:
+        value = json.loads(text, object_pairs_hook=_Members)
+    except ValueError:
+        return None
+    return value if isinstance(value, _Members) else None
+
+
+def _unshifted(line):
+    line = line.removesuffix("\r")
+    parts = line.split(",", 7)
+    if len(parts) < 8 or not re.fullmatch("-?[0-9]+", parts[3]) or _parse(parts[7]) is not None:
+        return None
+    appid, mid, sid, ts, rest = line.split(",", 4)
+    for at in [m.start() for m in re.finditer(r",\{", rest)]:
+        payload = _parse(rest[at + 1:])
+        if payload is None:
+            continue
+        menus = [v for k, v in _objects(payload) if k == "ctpmenu"]
+        menu = menus[0] if len(menus) == 1 and isinstance(menus[0], str) else ""
+        head = rest[:at]
+        if not head.endswith("," + menu):
+            return None
+        head = head[:len(head) - len(menu) - 1]
+        cut = head.rfind(",List(") if head.endswith(")") else -1
+        cut = head.rfind(",") if cut < 0 else cut
+        if cut < 0:
+            return None
+        return appid, mid, sid, int(ts), head[:cut], head[cut + 1:], menu, rest[at + 1:]
+    return None
+
+
+@pytest.mark.parametrize("folder", ["mid_dir", "odd_dir", None])
+def test_shifted_event_lines(spark, request, scratch, folder):
+    if folder:
+        lines = read_table(spark, request.getfixturevalue(folder), "event_lines")
+    else:  # made up for the test
+        start = "u,m,s,0012,"
+        lines = spark.createDataFrame([(start + v,) for v in [
+            '/a,b,click,,{"e":"click"}', '/a,List(x, y),Me,nu,{"z":[{"ctpmenu":"Me,nu"},{"e":1}]}\r',
+            '/p,,q,List(a),,{}', '/p,(x),y),,{"a":",{}"}', 'a,b,c,d,{"ctpmenu":"no"}', '/p,a,e,,{"a":1', "a,b,c,,{},{}",
+            '/{x,{y,e,,{"a":{"b":1}}', '/a,b,e,,{"ctpmenu":"m","b":{"ctpmenu":"n"}}', 'x,{"a":1}', ',,,,{"a":1}']],
+            "value string")
+    lines.write.parquet(f"{scratch}/lines")
+    want = [r for r in (_unshifted(r["value"]) for r in lines.collect()) if r]
+    path = f"{scratch}/store"
+    table = ingest.with_table_order(spark.read.parquet(f"{scratch}/lines"))
+    got = ingest.recover_shifted_event_lines(spark, table, path, f"{scratch}/rejects", f"{scratch}/run")
+    assert sorted(map(tuple, got.collect())) == sorted(want) and want
+    stored = {(r["appid"], r["mid"], r["page"], r["timestamp"]) for r in store.read_store(spark, path).collect()}
+    assert stored == {(r[0], r[1], r[4], r[3]) for r in want}
