@@ -14,12 +14,11 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pagetrail.functions.columns import row_key
 from pagetrail.functions.json import expand_payload
 from pagetrail.operators.beacons import (ACTION_REFUSED, LINE_REFUSED, beacon_outcomes, events_of,
                                          rejects_of)
 from pagetrail.operators.event_lines import FIELDS, parse_event_lines, recover_shifted_lines
-from pagetrail.operators.merge import FIXED_COLUMNS, keyed_beacon_events
+from pagetrail.operators.merge import FIXED_COLUMNS, ordered_beacon_events
 from pagetrail.operators.wrapped import wrapped_outcomes
 from pagetrail.plans.archive import read_or_empty, run_timestamp
 from pagetrail.plans.store import upsert_events
@@ -44,7 +43,7 @@ def ingest_beacon_lines(spark: SparkSession, lines: DataFrame, store_path: str,
         _require_none(rejects_of(outcomes))
     _add_rejects(spark, rejects_of(outcomes), rejects_path,
                  ["log_file", "line_no", "session_pos", "action_pos"], run_time)
-    events = keyed_beacon_events(_without_erased(spark, events_of(outcomes), erased_path)) \
+    events = ordered_beacon_events(_without_erased(spark, events_of(outcomes), erased_path)) \
         .withColumn("written_at", F.lit(run_time).cast("timestamp"))
     upsert_events(spark, events, store_path, f"{work_dir}/merged")
 
@@ -77,7 +76,7 @@ def ingest_whole_files(spark: SparkSession, lines: DataFrame, store_path: str, r
     waiting = refused.join(failed, "log_file", "left_semi")
     _add_rejects(spark, waiting, failed_path, place, run_time)
     _add_rejects(spark, refused.join(failed, "log_file", "left_anti"), rejects_path, place, run_time)
-    events = keyed_beacon_events(events_of(outcomes).join(failed, "log_file", "left_anti")) \
+    events = ordered_beacon_events(events_of(outcomes).join(failed, "log_file", "left_anti")) \
         .withColumn("written_at", F.lit(run_time).cast("timestamp"))
     upsert_events(spark, events, store_path, f"{work_dir}/merged")
     return waiting
@@ -101,7 +100,7 @@ def recover_wrapped_beacons(spark: SparkSession, lines: DataFrame, store_path: s
     # Sessions of all wrapped beacons of a line in one sequence, before its plain ones.
     in_line = Window.partitionBy("log_file", "line_no").orderBy("beacon_pos", "session_pos")
     ordered = events.withColumn("session_pos", F.dense_rank().over(in_line) - F.lit(1 << 30))
-    upsert_events(spark, keyed_beacon_events(ordered)
+    upsert_events(spark, ordered_beacon_events(ordered)
                   .withColumn("written_at", F.lit(run_time).cast("timestamp")),
                   store_path, f"{work_dir}/merged")
     return events.select(*place, "appid", "mid", "sid", "timestamp", "page", "other")
@@ -167,13 +166,12 @@ def ingest_event_lines(spark: SparkSession, lines: DataFrame, store_path: str,
                  .select("_file", "_row", "raw", "reason"), rejects_path, ["_file", "_row"],
                  run_time)
     accepted = _without_erased(spark, parsed.where(F.col("reason").isNull()), erased_path)
-    upsert_events(spark, _keyed_lines(accepted, run_time), store_path, f"{work_dir}/merged")
+    upsert_events(spark, _ordered_lines(accepted, run_time), store_path, f"{work_dir}/merged")
 
 
-def _keyed_lines(parsed: DataFrame, run_time: _dt.datetime) -> DataFrame:
+def _ordered_lines(parsed: DataFrame, run_time: _dt.datetime) -> DataFrame:
     return parsed.select(
-        row_key("appid", "mid", "page", "timestamp").alias("row_key"), *FIXED_COLUMNS,
-        "attrs", event_line_order().alias("ord"),
+        *FIXED_COLUMNS, event_line_order().alias("ord"),
         F.lit(run_time).cast("timestamp").alias("written_at"))
 
 
@@ -194,7 +192,7 @@ def recover_shifted_event_lines(spark: SparkSession, lines: DataFrame, store_pat
         "_file", "_row", "raw", F.lit("payload_not_object").alias("reason")),
         rejects_path, ["_file", "_row"], run_time)
     found = _without_erased(spark, shifted.where("attrs is not null"), erased_path)
-    upsert_events(spark, _keyed_lines(found, run_time), store_path, f"{work_dir}/merged")
+    upsert_events(spark, _ordered_lines(found, run_time), store_path, f"{work_dir}/merged")
     return found.select(*FIELDS)
 
 

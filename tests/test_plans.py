@@ -45,3 +45,14 @@ def test_merge_is_one_shuffle_on_the_row_key(spark, small_dir):
     df = merge.merge_events_by_key(events_of(beacon_outcomes(lines)))
     plan = _plan(df)
     assert plan.count("Exchange hashpartitioning") <= 1
+
+
+def test_new_events_are_shuffled_once_and_without_what_follows_from_them(spark, small_dir):
+    from pagetrail.operators.beacons import events_of
+    from pagetrail.plans.store import _merged_among_themselves
+    events = merge.ordered_beacon_events(events_of(beacon_outcomes(
+        read_table(spark, small_dir, "beacon_lines")))).selectExpr("*", "current_timestamp() AS written_at")
+    df = _merged_among_themselves(events, buckets=1)
+    assert _plan(df).count("Exchange hashpartitioning") == 1
+    shuffled = df._jdf.queryExecution().optimizedPlan().toString().split("RepartitionByExpression")[1]
+    assert "row_key" not in shuffled and "attrs" not in shuffled
