@@ -7,7 +7,7 @@ job resumes where it left off.
 
 Each micro-batch is handled in ``foreachBatch``:
 
-1. the lines are flattened once and the outcome kept for the batch's steps;
+1. the lines are flattened once and the outcome written for the batch's steps;
 2. refusals are written to ``rejects/batch_id=<id>`` (overwritten on replay);
 3. events are upserted into the date-partitioned store.  The store keeps the
    arrival order of every column and attribute, so a replayed batch or a
@@ -25,14 +25,13 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetrail.functions.columns import MS_PER_HOUR, event_day, utc_minute
 from pagetrail.operators.apps import resolve_apps
 from pagetrail.operators.beacons import beacon_outcomes, events_of, line_event_stats, rejects_of
-from pagetrail.operators.merge import keyed_beacon_events
+from pagetrail.operators.merge import ordered_beacon_events
 from pagetrail.operators.sessions import gap_session_starts, join_session_parts
 from pagetrail.plans.archive import run_timestamp
 from pagetrail.plans.store import read_store, upsert_events
@@ -44,11 +43,15 @@ LINE_SCHEMA = SCHEMAS["beacon_lines"]
 
 def beacon_stream(spark: SparkSession, inbox: str,
                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """Beacon lines arriving as Parquet files in ``inbox``."""
+    """Beacon lines arriving as Parquet files in ``inbox``.
+
+    Lines are dealt to all tasks before they are parsed: a file that holds few row
+    groups would otherwise keep one core busy and leave the others idle.
+    """
     reader = spark.readStream.schema(LINE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(inbox)
+    return reader.parquet(inbox).repartition("log_file", "line_no")
 
 
 @dataclass
@@ -92,21 +95,16 @@ def process_batch(spark: SparkSession, lines: DataFrame, batch_id: int, store_pa
     """Ingest one micro-batch of beacon lines and refresh the views."""
     run_time = run_timestamp()
     attempt = f"{work_dir}/batches/{batch_id}-{uuid.uuid4().hex[:8]}"
-    # A micro-batch is bounded and replayable from its source files, so its
-    # parsed outcome is kept in memory (spilling to disk) for the steps
-    # below; a lost executor recomputes it from the files.
-    outcomes = beacon_outcomes(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        (rejects_of(outcomes).withColumn("rejected_at", F.lit(run_time).cast("timestamp"))
-         .write.mode("overwrite").parquet(f"{work_dir}/rejects/batch_id={batch_id}"))
-        events = keyed_beacon_events(events_of(outcomes)) \
-            .withColumn("written_at", F.lit(run_time).cast("timestamp"))
-        upsert_events(spark, events, store_path, f"{attempt}/merged")
-        new = spark.read.parquet(f"{attempt}/merged/new")
-        for view in views:
-            view.refresh(spark, store_path, new, apps)
-    finally:
-        outcomes.unpersist()
+    beacon_outcomes(lines).write.mode("errorifexists").parquet(f"{attempt}/outcomes")
+    outcomes = spark.read.parquet(f"{attempt}/outcomes")
+    (rejects_of(outcomes).withColumn("rejected_at", F.lit(run_time).cast("timestamp"))
+     .write.mode("overwrite").parquet(f"{work_dir}/rejects/batch_id={batch_id}"))
+    events = ordered_beacon_events(events_of(outcomes)) \
+        .withColumn("written_at", F.lit(run_time).cast("timestamp"))
+    upsert_events(spark, events, store_path, f"{attempt}/merged")
+    new = spark.read.parquet(f"{attempt}/merged/new")
+    for view in views:
+        view.refresh(spark, store_path, new, apps)
 
 
 def run_beacon_stream(spark: SparkSession, inbox: str, store_path: str, work_dir: str,

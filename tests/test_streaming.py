@@ -60,3 +60,9 @@ def test_sessions_kept_by_day_are_joined_over_midnight(spark):
     whole = sessions.inactivity_sessions(events, apps, gap).drop("client_sids")
     assert by_day.count() > whole.count()
     _same(view.finish(by_day.drop("date")), whole)
+
+
+def test_lines_are_dealt_to_all_tasks_before_they_are_parsed(spark, scratch, small_dir):
+    read_table(spark, small_dir, "beacon_lines").coalesce(1).write.parquet(f"{scratch}/inbox")
+    plan = streams.beacon_stream(spark, f"{scratch}/inbox")._jdf.queryExecution().analyzed().toString()
+    assert plan.startswith("RepartitionByExpression [log_file")
