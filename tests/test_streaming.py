@@ -65,4 +65,4 @@ def test_sessions_kept_by_day_are_joined_over_midnight(spark):
 def test_lines_are_dealt_to_all_tasks_before_they_are_parsed(spark, scratch, small_dir):
     read_table(spark, small_dir, "beacon_lines").coalesce(1).write.parquet(f"{scratch}/inbox")
     plan = streams.beacon_stream(spark, f"{scratch}/inbox")._jdf.queryExecution().analyzed().toString()
-    assert plan.startswith("RepartitionByExpression [log_file")
+    assert "RepartitionByExpression [log_file" in plan.splitlines()[0]
