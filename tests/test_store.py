@@ -243,3 +243,14 @@ def test_ingest_event_lines_matches_python(spark, scratch, odd_dir):
         for c in ["sid", "other", "e", "bv", "ctpmenu"]:
             assert got[key][c] == w[c], (key, c)
         assert dict(got[key]["attrs"]) == w["attrs"]
+
+
+def test_store_files_and_tasks_hold_few_rows(spark, scratch, small_dir, monkeypatch):
+    """However well payloads compress, no task has to sort more than some rows at a time."""
+    monkeypatch.setattr(store, "ROWS_PER_FILE", 50)
+    lines = read_table(spark, small_dir, "beacon_lines")
+    for run in ("first", "again"):  # the second run finds every key stored, and replaces all slices
+        ingest.ingest_beacon_lines(spark, lines, f"{scratch}/store", f"{scratch}/r", f"{scratch}/{run}")
+        rows = store.read_store(spark, f"{scratch}/store")
+        assert rows.count() == rows.select("row_key").distinct().count() > 500
+        assert rows.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0] <= 50
