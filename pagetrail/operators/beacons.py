@@ -91,6 +91,11 @@ def _t_ok(action) -> F.Column:
                                           & _as_text(action["t"]).try_cast("bigint").isNotNull())
 
 
+def _time(action) -> F.Column:
+    """The time of an action whose ``t`` is valid: a whole number, or its digits as text."""
+    return F.try_variant_get(action["t"], "$", "bigint")
+
+
 def _v_ok(action) -> F.Column:
     return F.coalesce(action["v"].startswith("{"), F.lit(False))
 
@@ -147,7 +152,7 @@ def beacon_outcomes(lines: DataFrame) -> DataFrame:
         F.col("action_pos").cast("int").alias("action_pos"),
         kind.alias("kind"), reason.alias("reason"),
         "appid", "mid", "sid",
-        F.when(_t_ok(F.col("a")), _as_text("a.t").try_cast("bigint")).alias("timestamp"),
+        F.when(_t_ok(F.col("a")), _time(F.col("a"))).alias("timestamp"),
         unmarked("a.p").alias("page"), plain_unicode(unmarked("a.v")).alias("other"))
     return out.where(F.col("kind").isNotNull())
 
@@ -183,7 +188,7 @@ def flatten_events(sessions: DataFrame) -> DataFrame:
     return (actions.where(a.isNotNull() & _t_ok(a) & _v_ok(a))
             .select("log_file", "line_no", "received_at", "session_pos",
                     F.col("action_pos").cast("int").alias("action_pos"), "appid", "mid", "sid",
-                    _as_text("a.t").try_cast("bigint").alias("timestamp"),
+                    _time(F.col("a")).alias("timestamp"),
                     unmarked("a.p").alias("page"),
                     plain_unicode(unmarked("a.v")).alias("other")))
 
@@ -275,7 +280,7 @@ def line_event_stats(lines: DataFrame) -> DataFrame:
         pa = s["pa"]
         pa_ok = (F.size(pa) > 0) & F.get(pa, 0).isNotNull()
         accepted = F.filter(pa, lambda a: a.isNotNull() & _t_ok(a) & _v_ok(a))
-        times = F.transform(accepted, lambda a: _as_text(a["t"]).try_cast("bigint"))
+        times = F.transform(accepted, _time)
         return F.when(sid_ok & F.coalesce(pa_ok, F.lit(False)), times) \
             .otherwise(F.array().cast("array<bigint>"))
 

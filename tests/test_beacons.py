@@ -140,3 +140,19 @@ def test_lines_that_only_look_like_beacons(spark):
     assert _rows(beacons.reject_bad_beacons(df), cols) == sorted(
         tuple(r[c] for c in cols) for k, r in expected if k == "reject")
     assert len(got) == 3
+
+
+def test_event_times_are_read_from_numbers_and_digits(spark):
+    # A made-up beacon whose times are numbers, digits as text, and neither.
+    times = ["12", '"0013"', "1.5", '"1e3"', '"99999999999999999999"', '"9223372036854775807"', "null"]
+    actions = ",".join(f'{{"t":{t},"p":"/p","v":{{}}}}' for t in times)
+    line = f'{{"appid":"a","mid":"m","sessions":[{{"sid":"s","pa":[{actions}]}}]}}'
+    lines = spark.createDataFrame([("f", 1, line)], "log_file string, line_no bigint, value string") \
+        .selectExpr("*", "timestamp_millis(0) as received_at")
+    flat = beacons.flatten_beacons(lines)
+    assert [r["timestamp"] for r in flat.orderBy("action_pos").collect()] == [12, 13, 2 ** 63 - 1]
+    stats = beacons.line_event_stats(lines)
+    assert stats.select("events", "max_event_ts").first() == (3, 2 ** 63 - 1)
+    # Each time is read as a number at once, not through its text.
+    plan = stats._jdf.queryExecution().analyzed().toString()
+    assert "try_variant_get" in plan
