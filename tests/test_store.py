@@ -254,3 +254,23 @@ def test_store_files_and_tasks_hold_few_rows(spark, scratch, small_dir, monkeypa
         rows = store.read_store(spark, f"{scratch}/store")
         assert rows.count() == rows.select("row_key").distinct().count() > 500
         assert rows.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0] <= 50
+
+
+def test_a_large_day_is_written_by_several_tasks(spark, scratch, monkeypatch):
+    """No task has to sort a whole day, however many rows it has."""
+    monkeypatch.setattr(store, "SHUFFLED_BYTES", 20_000)
+    setting = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    usual = spark.conf.get(setting)
+    # Made-up events of one day.
+    events = spark.range(0, 4000, 1, 8).select(
+        F.sha2(F.col("id").cast("string"), 256).alias("row_key"), F.lit("http://a").alias("appid"),
+        F.md5(F.col("id").cast("string")).alias("mid"), F.lit("s").alias("sid"),
+        F.lit("/p").alias("page"), (F.lit(1748822508364) + F.col("id")).alias("timestamp"),
+        F.lit("{}").alias("other"), F.expr("cast(map() as map<string,string>)").alias("attrs"),
+        F.current_timestamp().alias("written_at"))
+    store.init_store(events, f"{scratch}/store")
+    rows = store.read_store(spark, f"{scratch}/store")
+    by_task = rows.groupBy(F.regexp_extract(F.input_file_name(), "part-([0-9]+)", 1)).count()
+    assert rows.count() == 4000
+    assert by_task.agg(F.max("count")).first()[0] <= 2000
+    assert spark.conf.get(setting) == usual
