@@ -41,9 +41,10 @@ class PieceEncoder:
         import sentencepiece
 
         self.library = m = sentencepiece.SentencePieceProcessor(model_proto=model)
+        self._size = m.get_piece_size()
         self._bytes = {}
         self._score, self._id = {}, {}
-        for i in range(m.get_piece_size()):
+        for i in range(self._size):
             piece = m.id_to_piece(i)
             if m.is_byte(i):
                 self._bytes[int(piece[3:5], 16)] = i
@@ -75,18 +76,21 @@ class PieceEncoder:
         return parts
 
     def _may_follow(self, ids: int) -> bool:
-        """Whether a piece may follow another, whose id stands 32 bits higher."""
-        pair = [self._piece[ids >> 32], self._piece[ids & 0xFFFFFFFF]]
+        """Whether a piece may follow another, whose id is multiplied by the number of pieces.
+
+        With usual models such a number has less than 30 bits, which Python handles fastest.
+        """
+        pair = [self._piece[i] for i in divmod(ids, self._size)]
         return self._merged("".join(pair)) == pair
 
     def _encode_chunk(self, chunk: str) -> tuple[int, ...]:
         last, starts = [-1] * (len(chunk) + 1), [0] * (len(chunk) + 1)  # -1: no piece ends here
-        pairs, done = self._pairs, -1
+        pairs, size, done = self._pairs, self._size, -1
         for end, (piece, length) in self._automaton.iter(chunk):
             if end != done:
                 start = end + 1 - length
                 before = last[start]
-                if before >= 0 and not pairs[before << 32 | piece]:
+                if before >= 0 and not pairs[before * size + piece]:
                     continue
                 last[end + 1], starts[end + 1], done = piece, start, end
         ids, at = [], len(chunk)
