@@ -1,6 +1,7 @@
 """Plan shape: no Python in the hot path, pruned scans, pushed filters,
 broadcast dimension joins and partial aggregation."""
 
+from pagetrail.functions.json import expand_payload
 from pagetrail.operators import merge, modules, sessions, traffic, visitors
 from pagetrail.operators.beacons import beacon_outcomes
 from pagetrail.sources.tables import read_table
@@ -56,3 +57,9 @@ def test_new_events_are_shuffled_once_and_without_what_follows_from_them(spark,
     assert _plan(df).count("Exchange hashpartitioning") == 1
     shuffled = df._jdf.queryExecution().optimizedPlan().toString().split("RepartitionByExpression")[1]
     assert "row_key" not in shuffled and "attrs" not in shuffled
+
+
+def test_payloads_are_parsed_once_to_expand_them(spark):
+    df = spark.createDataFrame([('{"E": "click", "sc": {"x": 1.50}}',)], "other string")
+    plan = df.select(expand_payload("other"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(StructField(b,ArrayType(MapType") == 1
