@@ -50,11 +50,13 @@ def test_merge_is_one_shuffle_on_the_row_key(spark, small_dir):
 
 def test_new_events_are_shuffled_once_and_without_what_follows_from_them(spark, small_dir):
     from pagetrail.operators.beacons import events_of
-    from pagetrail.plans.store import _merged_among_themselves
+    from pagetrail.plans.store import _in_store_order, with_partition
     events = merge.ordered_beacon_events(events_of(beacon_outcomes(
         read_table(spark, small_dir, "beacon_lines")))).selectExpr("*", "current_timestamp() AS written_at")
-    df = _merged_among_themselves(events, buckets=1)
-    assert _plan(df).count("Exchange hashpartitioning") == 1
+    events = with_partition(events)
+    days = {r["date"]: r["count"] for r in events.groupBy("date").count().collect()}
+    df = _in_store_order(events, days, buckets=1)
+    assert _plan(df).replace("BroadcastExchange", "").count("Exchange ") == 1
     shuffled = df._jdf.queryExecution().optimizedPlan().toString().split("RepartitionByExpression")[1]
     assert "row_key" not in shuffled and "attrs" not in shuffled
 
